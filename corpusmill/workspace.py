@@ -16,6 +16,7 @@ works for ``file://``, ``hdfs://`` and ``s3a://`` paths.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -96,3 +97,31 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     _, hdst = _fs(spark, dst)
     if not fs.rename(hsrc, hdst):
         raise OSError(f"could not rename {src} to {dst}")
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short hash of the names, sizes and modification times of the files under ``paths``.
+
+    Used to key a job's persisted state to the exact inputs it was computed
+    from, so a rerun over unchanged inputs resumes and a changed input starts
+    afresh.
+    """
+    digest = hashlib.sha1()
+    for path in sorted(paths):
+        fs, hpath = _fs(spark, path)
+        if not fs.exists(hpath):
+            digest.update(f"{path}:missing".encode())
+            continue
+        it = fs.listFiles(hpath, True)
+        entries = []
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode())
+    return digest.hexdigest()[:16]
+
+
+def keyed_dir(spark: SparkSession, name: str, key: str) -> str:
+    """A stable folder under the checkpoint folder for state identified by ``key``."""
+    return f"{checkpoint_root(spark)}/{name}-{key}"
