@@ -33,6 +33,9 @@ from corpusmill import workspace
 # rows instead of with one aggregate column per feature.
 WIDE_LIMIT = 128
 
+# Largest model table (estimated bytes) sent to every task instead of shuffled.
+BROADCAST_BYTES = 64 * 1024 * 1024
+
 
 def dot(w: Column, x: Column, max_dim: int) -> Column:
     """w . x for arrays of at most ``max_dim`` doubles (missing entries count 0)."""
@@ -194,7 +197,14 @@ def train(spark: SparkSession, points: DataFrame, models: DataFrame, max_dim: in
             F.lit(None).cast("bigint").alias("n_points"),
         )
         commits[0] = _write_snapshot(spark, state_dir, 0, start)
-    total = spark.read.schema(SNAPSHOT_SCHEMA).parquet(commits[0]).agg(F.max("iterations")).first()[0] or 0
+    first = spark.read.schema(SNAPSHOT_SCHEMA).parquet(commits[0]).agg(
+        F.max("iterations").alias("iterations"), F.count(F.lit(1)).alias("n_models"),
+        F.max("dim").alias("dim"),
+    ).first()
+    total = first["iterations"] or 0
+    # The model table is broadcast to the tasks only when its size is known to
+    # be small; otherwise both joins stay shuffled (with skew splitting).
+    small = (first["n_models"] or 0) * ((first["dim"] or 1) + 8) * 8 <= BROADCAST_BYTES
     final_pass = total + 1
 
     pts = _stored_points(spark, state_dir, points)
@@ -205,7 +215,8 @@ def train(spark: SparkSession, points: DataFrame, models: DataFrame, max_dim: in
             break
         prev = spark.read.schema(SNAPSHOT_SCHEMA).parquet(commits[k - 1]).drop("iteration")
         active = prev.where(F.col("iterations") >= k - 1)
-        joined = pts.join(active.select("model_id", "group_id", "dim", "w"), "group_id")
+        model_side = active.select("model_id", "group_id", "dim", "w")
+        joined = pts.join(F.broadcast(model_side) if small else model_side, "group_id")
         margin = dot(F.col("w"), F.col("x"), max_dim)
         scored = joined.select(
             "model_id", "dim", "x",
@@ -218,7 +229,7 @@ def train(spark: SparkSession, points: DataFrame, models: DataFrame, max_dim: in
             scored, ["model_id"], max_dim,
             extra={"loss_before": F.sum("loss"), "n_points": F.count(F.lit(1))},
         )
-        nxt = prev.select(*MODEL_COLUMNS).join(stats, "model_id", "left")
+        nxt = prev.select(*MODEL_COLUMNS).join(F.broadcast(stats) if small else stats, "model_id", "left")
         stepping = (F.lit(k) <= F.col("iterations")) & F.col("gradient").isNotNull()
         new_w = F.when(
             stepping, F.zip_with("w", "gradient", lambda a, g: a - g / F.col("divisor"))

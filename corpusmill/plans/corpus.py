@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill import workspace
 from corpusmill.operators import lines as L
 from corpusmill.operators import matching as M
 from corpusmill.operators import words as W
+from corpusmill.sources.count_files import read_counts, write_counts
 from corpusmill.sources.tables import read_table
+from corpusmill.sources.text import read_lines
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,3 +206,42 @@ def match_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     micros_per_day = 86_400_000_000
     day = F.date_from_unix_date(F.floor(F.unix_micros("written_at") / micros_per_day).cast("int"))
     return _needle_counts(lines.withColumn("day", day), ["day"])
+
+
+# ------------------------------------------------------------ text files
+
+
+def save_word_counts(spark: SparkSession, tables_dir: str, output_dir: str) -> None:
+    """Count single-space words over the corpus and save them as (word,count) text part files.
+
+    Fails if ``output_dir`` already exists.
+    """
+    write_counts(word_count_space(spark, tables_dir), output_dir)
+
+
+def word_count_to_files(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """(word, count): single-space word counts, saved as text part files and read back.
+
+    The files go to ``output_dir`` (a new folder under the checkpoint folder
+    by default); the rows returned are the ones read back from them.
+    """
+    output_dir = output_dir or workspace.fresh_dir(spark, "word-counts")
+    save_word_counts(spark, tables_dir, output_dir)
+    return read_counts(spark, output_dir)
+
+
+def word_count_job(spark: SparkSession, input_path: str, output_path: str,
+                   min_partitions: int | None = None) -> None:
+    """Classic word count: text files in, (word,count) part files out; fails if the output exists."""
+    lines = read_lines(spark, input_path, min_partitions)
+    write_counts(W.word_count(lines, "space"), output_path)
+
+
+def line_match_job(spark: SparkSession, input_path: str, needles: tuple[str, ...] = ("a", "b"),
+                   min_partitions: int | None = None) -> DataFrame:
+    """Classic line matching over text files: (needle, n_lines) for each needle, in one scan."""
+    lines = read_lines(spark, input_path, min_partitions)
+    counts = M.match_counts(lines, list(enumerate(needles)))
+    pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(n).alias("needle")) for i, n in enumerate(needles)])
+    names = spark.range(1).select(F.inline(pairs))
+    return counts.join(names, counts["term_id"] == names["i"]).select("needle", "n_lines")
