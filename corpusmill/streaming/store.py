@@ -1,0 +1,90 @@
+"""Versioned tables updated one batch at a time, exactly once per batch id.
+
+Incremental jobs (upserts, ``foreachBatch`` sinks of streaming queries) keep
+their tables here. A batch writes each changed table to a new folder and
+then commits by creating a marker named after the batch id that lists the
+folder of every table. Markers are created atomically and never replaced,
+so:
+
+* a batch that is replayed after a failure (Structured Streaming replays
+  the last batch on restart) finds its marker and changes nothing;
+* a crash between writing folders and creating the marker leaves the
+  previous version in force; the orphan folders are never read;
+* readers always see one consistent version of every table.
+
+Tables not touched by a batch keep pointing at their previous folder.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from corpusmill import workspace
+
+
+class BatchStore:
+    """A set of named tables under ``root``, versioned by increasing batch id."""
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schemas = schemas
+
+    def _marker(self, batch_id: int) -> str:
+        return f"{self.root}/commits/batch-{batch_id:012d}"
+
+    def committed(self) -> list[int]:
+        names = workspace.list_names(self.spark, f"{self.root}/commits")
+        return sorted(int(n.split("-")[1]) for n in names if n.startswith("batch-"))
+
+    def is_committed(self, batch_id: int) -> bool:
+        return workspace.path_exists(self.spark, self._marker(batch_id))
+
+    def latest(self) -> dict:
+        """The committed version: table folders plus the batch's metadata."""
+        done = self.committed()
+        if not done:
+            return {"tables": {}, "meta": {}, "batch_id": None}
+        text = workspace.read_marker(self.spark, self._marker(done[-1]))
+        return {**json.loads(text), "batch_id": done[-1]}
+
+    def read(self, name: str, version: dict | None = None) -> DataFrame:
+        """Table ``name`` at ``version`` (the latest by default); empty before its first write."""
+        version = version or self.latest()
+        paths = version["tables"].get(name) or []
+        if not paths:
+            return self.spark.createDataFrame([], self.schemas[name])
+        return self.spark.read.schema(self.schemas[name]).parquet(*paths)
+
+    def _write(self, name: str, batch_id: int, frame: DataFrame) -> str:
+        path = f"{self.root}/{name}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        frame.write.mode("errorifexists").parquet(path)
+        return path
+
+    def commit(self, batch_id: int, tables: dict[str, DataFrame] | None = None,
+               appends: dict[str, DataFrame] | None = None, meta: dict | None = None) -> bool:
+        """Write batch ``batch_id``; False if that batch was already committed.
+
+        ``tables`` replace whole tables; ``appends`` add rows to append-only
+        tables (each batch adds one folder). Tables not named keep their
+        previous folders.
+        """
+        if self.is_committed(batch_id):
+            return False
+        previous = self.latest()
+        paths = dict(previous["tables"])
+        for name, frame in (tables or {}).items():
+            paths[name] = [self._write(name, batch_id, frame)]
+        for name, frame in (appends or {}).items():
+            paths[name] = list(paths.get(name) or []) + [self._write(name, batch_id, frame)]
+        body = json.dumps({"tables": paths, "meta": {**previous["meta"], **(meta or {})}})
+        try:
+            workspace.write_marker(self.spark, self._marker(batch_id), body)
+        except Exception:
+            if not self.is_committed(batch_id):
+                raise
+            return False
+        return True
