@@ -29,9 +29,13 @@ from pyspark.sql import functions as F
 
 from corpusmill import workspace
 
+# Above this many features, w . x is a higher-order function over the arrays
+# instead of an unrolled sum of products.
+WIDE_LIMIT = 128
+
 # Above this many features, gradients are summed after exploding features into
 # rows instead of with one aggregate column per feature.
-WIDE_LIMIT = 128
+SUM_COLUMNS_LIMIT = 16
 
 # Largest model table (estimated bytes) sent to every task instead of shuffled.
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -66,26 +70,39 @@ def point_gradients(points: DataFrame, w: Column, max_dim: int) -> DataFrame:
 
 
 def summed_gradient(frame: DataFrame, keys: list[str], max_dim: int,
-                    extra: dict[str, Column] | None = None) -> DataFrame:
-    """(keys..., gradient ARRAY<DOUBLE>, extra...) with gradient = sum of c * x per group.
+                    sums: dict[str, Column] | None = None) -> DataFrame:
+    """(keys..., gradient ARRAY<DOUBLE>, sums...) with gradient = sum of c * x per group.
 
     ``frame`` needs ``c``, ``x`` and ``dim`` (features of the group); the
-    gradient array has ``dim`` entries. ``extra`` adds named aggregates.
+    gradient array has ``dim`` entries. ``sums`` names per-row values that
+    are summed per group alongside the gradient (as doubles).
+
+    Up to ``SUM_COLUMNS_LIMIT`` features there is one aggregate column per
+    feature. Wider points are exploded into one row per feature (and per
+    extra sum) and summed per (group, position): a single pass over the
+    points whose partial aggregation sends at most groups x positions rows
+    per task to the shuffle, and whose generated code stays small.
     """
-    extra = extra or {}
-    named = [expr.alias(name) for name, expr in extra.items()]
-    if max_dim <= WIDE_LIMIT:
-        sums = [F.sum(F.col("c") * F.get(F.col("x"), j)).alias(f"g{j}") for j in range(max_dim)]
-        agg = frame.groupBy(*keys).agg(F.max("dim").alias("dim"), *sums, *named)
+    sums = sums or {}
+    if max_dim <= SUM_COLUMNS_LIMIT:
+        cols = [F.sum(F.col("c") * F.get(F.col("x"), j)).alias(f"g{j}") for j in range(max_dim)]
+        named = [F.sum(expr.cast("double")).alias(name) for name, expr in sums.items()]
+        agg = frame.groupBy(*keys).agg(F.max("dim").alias("dim"), *cols, *named)
         grad = F.slice(F.array(*[F.col(f"g{j}") for j in range(max_dim)]), 1, F.col("dim"))
-        return agg.select(*keys, grad.alias("gradient"), *extra.keys())
-    exploded = frame.select(*keys, "c", F.posexplode("x").alias("j", "v"))
-    per_j = exploded.groupBy(*keys, "j").agg(F.sum(F.col("c") * F.col("v")).alias("g"))
-    arr = per_j.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("j", "g"))).alias("e"))
-    grads = arr.select(*keys, F.transform("e", lambda s: s["g"]).alias("gradient"))
-    if named:
-        grads = grads.join(frame.groupBy(*keys).agg(*named), list(keys))
-    return grads
+        return agg.select(*keys, grad.alias("gradient"), *sums.keys())
+    # Positions 0..E-1 hold the extra sums, E.. the gradient terms.
+    n_extra = len(sums)
+    values = F.transform("x", lambda v: F.col("c") * v)
+    if sums:
+        values = F.concat(F.array(*[expr.cast("double") for expr in sums.values()]), values)
+    exploded = frame.select(*keys, "dim", F.posexplode(values).alias("j", "v"))
+    per_j = exploded.groupBy(*keys, "j").agg(F.sum("v").alias("s"), F.max("dim").alias("dim"))
+    per_key = per_j.groupBy(*keys).agg(
+        F.max("dim").alias("dim"), F.sort_array(F.collect_list(F.struct("j", "s"))).alias("e")
+    )
+    ordered = F.transform("e", lambda t: t["s"])
+    named = [F.get(ordered, i).alias(name) for i, name in enumerate(sums)]
+    return per_key.select(*keys, F.slice(ordered, n_extra + 1, F.col("dim")).alias("gradient"), *named)
 
 
 @dataclass
@@ -217,17 +234,21 @@ def train(spark: SparkSession, points: DataFrame, models: DataFrame, max_dim: in
         active = prev.where(F.col("iterations") >= k - 1)
         model_side = active.select("model_id", "group_id", "dim", "w")
         joined = pts.join(F.broadcast(model_side) if small else model_side, "group_id")
-        margin = dot(F.col("w"), F.col("x"), max_dim)
-        scored = joined.select(
+        # The margin gets its own projection: Catalyst does not merge a
+        # projection into one that would repeat an expensive expression, so
+        # the dot product is generated and evaluated once per point.
+        with_margin = joined.select(
+            "model_id", "dim", "x", "y", dot(F.col("w"), F.col("x"), max_dim).alias("margin")
+        )
+        scored = with_margin.select(
             "model_id", "dim", "x",
-            coefficient(F.col("y"), margin).alias("c"),
-            log_loss(F.col("y"), margin).alias("loss"),
+            coefficient(F.col("y"), F.col("margin")).alias("c"),
+            log_loss(F.col("y"), F.col("margin")).alias("loss"),
         )
-        # Only fixed-width sums and counts: Spark keeps this a hash aggregate
-        # with partial aggregation, never a sort of the points.
+        # Only sums: Spark keeps this a hash aggregate with partial
+        # aggregation, never a sort of the points.
         stats = summed_gradient(
-            scored, ["model_id"], max_dim,
-            extra={"loss_before": F.sum("loss"), "n_points": F.count(F.lit(1))},
+            scored, ["model_id"], max_dim, sums={"loss_before": F.col("loss"), "n_points": F.lit(1)},
         )
         nxt = prev.select(*MODEL_COLUMNS).join(F.broadcast(stats) if small else stats, "model_id", "left")
         stepping = (F.lit(k) <= F.col("iterations")) & F.col("gradient").isNotNull()

@@ -214,7 +214,7 @@ class OnlineLogistic:
         joined = fresh.join(start, "file_id")
         margin = LR.dot(F.col("w"), F.col("x"), self.max_dim)
         scored = joined.select("file_id", "dim", "x", LR.coefficient(F.col("y"), margin).alias("c"))
-        grads = LR.summed_gradient(scored, ["file_id"], self.max_dim, extra={"n": F.count(F.lit(1))})
+        grads = LR.summed_gradient(scored, ["file_id"], self.max_dim, sums={"n": F.lit(1)})
         stepped = start.join(grads, "file_id").select(
             "file_id", "dim", F.zip_with("w", "gradient", lambda a, g: a - g / F.col("n")).alias("w"), "n"
         )
