@@ -54,3 +54,18 @@ def test_classic_printouts(spark, sf001):
     assert text.startswith("Lines with a: ") and ", Lines with b: " in text
     text = C.format_the_and_a(C.the_and_a_report(spark, sf001))
     assert text.splitlines()[0].startswith("Count of the: ")
+
+
+def test_term_batches_match_single_pass(spark, monkeypatch):
+    from corpusmill.operators import matching as M
+
+    lines = spark.createDataFrame(
+        [(1, "abc"), (2, ""), (3, None), (4, "b a"), (5, "ccc")], "line_no BIGINT, line STRING"
+    )
+    terms = [(0, "a"), (1, "b"), (2, ""), (3, None), (4, "cc"), (5, "zz")]
+    one = M.match_counts(lines, terms).collect()
+    pairs = M.matching_pairs(lines, [t for t in terms if t[1] is not None], ["line_no"]).collect()
+    monkeypatch.setattr(M, "MAX_INLINE_TERMS", 4)
+    assert sorted(M.match_counts(lines, terms).collect()) == sorted(one)
+    assert sorted(M.matching_pairs(lines, [t for t in terms if t[1] is not None], ["line_no"]).collect()) == sorted(pairs)
+    assert {r.term_id: r.n_lines for r in one} == {0: 2, 1: 2, 2: 4, 3: 0, 4: 1, 5: 0}
