@@ -112,10 +112,9 @@ def read_points_delimited(spark, path: str, delimiter: str, dim: int, label_styl
                        F.monotonically_increasing_id().alias("line_no"), "line")
     parsed = parse_point_lines(text, delimiter=delimiter, dim=dim, label_style=label_style)
     if strict:
-        parsed = parsed.withColumn(
-            "y",
-            F.when(F.col("reason").isNull(), F.col("y")).otherwise(
-                F.raise_error(F.concat(F.lit("invalid point line ("), F.col("reason"), F.lit("): "), F.col("line")))
-            ).cast("double"),
-        )
+        # The check is a filter, which runs whatever columns the caller
+        # later selects (a projection could be pruned away by a count).
+        failing = F.raise_error(F.concat(F.lit("invalid point line ("), F.col("reason"), F.lit("): "), F.col("line")))
+        checked = parsed.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(failing.cast("boolean")))
+        return checked.select("line_no", "y", "x")
     return valid_points(parsed, ("line_no",))

@@ -42,3 +42,32 @@ def test_parse_and_rejects_cover_every_line(spark, request, which):
     assert valid.intersect(bad).count() == 0
     assert valid.unionByName(bad).subtract(lines).count() == 0
     assert valid.count() + bad.count() == lines.count()
+
+
+def test_point_file_reader_round_trip(spark, sf001, scratch_dir):
+    """Each point file written out as text and read back gives the loader's points."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from corpusmill.sources.points import current_point_lines, read_points_delimited
+    from corpusmill.sources.tables import read_table
+
+    files = P.point_files(spark, sf001).collect()
+    lines = current_point_lines(read_table(spark, sf001, "point_lines")).where(F.col("line").isNotNull())
+    strict = {r.file_id: r for r in P.strict_point_file_check(spark, sf001).collect()}
+    loaded = P.parse_point_lines(spark, sf001)
+    checked = 0
+    for f in files:
+        path = os.path.join(scratch_dir, f"file-{f.file_id}")
+        (lines.where(F.col("file_id") == f.file_id).coalesce(1).sortWithinPartitions("line_no")
+         .select("line").write.option("lineSep", "\n").text(path))
+        got = read_points_delimited(spark, path, f.delimiter, f.dim, f.label_style, strict=False)
+        want = loaded.where(F.col("file_id") == f.file_id)
+        assert sorted((r.y, tuple(r.x)) for r in got.collect()) == sorted((r.y, tuple(r.x)) for r in want.collect())
+        written = lines.where(F.col("file_id") == f.file_id).count()
+        if not strict[f.file_id].ok and want.count() < written:
+            with pytest.raises(Exception):
+                read_points_delimited(spark, path, f.delimiter, f.dim, f.label_style).count()
+        checked += 1
+    assert checked == len(files) > 0
