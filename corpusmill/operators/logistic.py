@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 from corpusmill import workspace
 
 # Above this many features, w . x is a higher-order function over the arrays
-# instead of an unrolled sum of products.
-WIDE_LIMIT = 128
+# instead of an unrolled sum of products (a long unrolled sum costs more to
+# optimize and compile than it saves at run time).
+WIDE_LIMIT = 16
 
 # Above this many features, gradients are summed after exploding features into
 # rows instead of with one aggregate column per feature.
