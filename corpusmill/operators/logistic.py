@@ -22,6 +22,7 @@ a stopped run resume from its last completed iteration.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -178,14 +179,17 @@ SNAPSHOT_SCHEMA = (
 )
 
 
-def train(spark: SparkSession, points: DataFrame, models: DataFrame, max_dim: int,
-          state_dir: str | None = None, stop_after: int | None = None,
+def train(spark: SparkSession, points: DataFrame, models: DataFrame | Callable[[DataFrame], DataFrame],
+          max_dim: int, state_dir: str | None = None, stop_after: int | None = None,
           final_loss: bool = True) -> TrainResult:
     """Fit every model in ``models`` on the points of its group.
 
     ``points``: (group_id, y DOUBLE, x ARRAY<DOUBLE>).
     ``models``: (model_id, group_id, dim, iterations, divisor, w): start weights
     ``w`` with ``dim`` entries, ``iterations`` steps of ``w -= gradient / divisor``.
+    It may also be a function of the stored points returning that table, so
+    that start values derived from the points (counts, say) read the stored
+    copy instead of recomputing the points.
 
     Iteration k reads snapshot k-1, computes each model's summed gradient,
     loss and point count at those weights, and writes snapshot k holding
@@ -205,7 +209,10 @@ def train(spark: SparkSession, points: DataFrame, models: DataFrame, max_dim: in
     """
     state_dir = state_dir or workspace.fresh_dir(spark, "training")
     commits = _commits(spark, state_dir)
+    pts = _stored_points(spark, state_dir, points)
     if 0 not in commits:
+        if callable(models):
+            models = models(pts)
         start = models.select(
             F.col("model_id").cast("bigint"), F.col("group_id").cast("bigint"), F.col("dim").cast("int"),
             F.col("iterations").cast("int"), F.col("divisor").cast("double"),
@@ -225,7 +232,6 @@ def train(spark: SparkSession, points: DataFrame, models: DataFrame, max_dim: in
     small = (first["n_models"] or 0) * ((first["dim"] or 1) + 8) * 8 <= BROADCAST_BYTES
     final_pass = total + 1
 
-    pts = _stored_points(spark, state_dir, points)
     k = max(commits) + 1
     last_pass = final_pass if final_loss else total
     while k <= last_pass:

@@ -173,8 +173,14 @@ def _fit_files(spark: SparkSession, tables_dir: str, iterations: int, start: str
                files: DataFrame | None = None) -> DataFrame:
     files = point_files(spark, tables_dir) if files is None else files
     points = parse_point_lines(spark, tables_dir).join(files.select("file_id"), "file_id", "left_semi")
-    models = _file_models(spark, tables_dir, points, iterations, start, files)
-    result = LR.train(spark, points.withColumnRenamed("file_id", "group_id"), models, max_dim(files))
+
+    def models(stored: DataFrame) -> DataFrame:
+        return _file_models(spark, tables_dir, stored.withColumnRenamed("group_id", "file_id"), iterations, start,
+                            files)
+
+    # Only the final weights are returned, so the closing loss pass is skipped.
+    result = LR.train(spark, points.withColumnRenamed("file_id", "group_id"), models, max_dim(files),
+                      final_loss=False)
     final = LR.final_weights(spark, result).withColumnRenamed("model_id", "file_id")
     return LR.explode_weights(final, ["file_id"])
 
@@ -232,7 +238,7 @@ def train_csv_points_scaled(spark: SparkSession, tables_dir: str, file_id: int |
         [(int(file_id), int(file_id), int(dim), int(iterations), float(divisor), [0.0] * int(dim))],
         "model_id BIGINT, group_id BIGINT, dim INT, iterations INT, divisor DOUBLE, w ARRAY<DOUBLE>",
     )
-    result = LR.train(spark, points, models, int(dim))
+    result = LR.train(spark, points, models, int(dim), final_loss=False)
     return LR.explode_weights(LR.final_weights(spark, result), []).select("feature_index", "weight")
 
 
