@@ -64,12 +64,18 @@ def text_fingerprint(text: str | None, width: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * ones > n).tobytes(), "big")
 
 
+def text_key(text: str | None) -> int:
+    """What Spark's ``xxhash64`` gives for a text, unsigned."""
+    return HASH_SEED if text is None else xxhash.xxh64_intdigest(text.encode("utf-8"), HASH_SEED)
+
+
 def fingerprint(text: Column, width: int = SHINGLE_WORDS) -> Column:
-    """Fingerprints as signed longs."""
+    """``print``, the fingerprint, and ``text_key``, a hash of the whole text, as signed longs."""
 
-    @F.pandas_udf("long")
-    def prints(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([text_fingerprint(t, width) for t in texts], dtype=np.uint64).view(np.int64))
+    @F.pandas_udf("print long, text_key long")
+    def prints(texts: pd.Series) -> pd.DataFrame:
+        both = {"print": [text_fingerprint(t, width) for t in texts], "text_key": [text_key(t) for t in texts]}
+        return pd.DataFrame({k: np.array(v, dtype=np.uint64).view(np.int64) for k, v in both.items()})
 
     return prints(text)
 
@@ -154,10 +160,9 @@ def _forest_of_subtree(depth: int, max_bits: int):
     """For one task: links between the fingerprints that it got, one fewer than a group has members."""
 
     def links(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("turned")
         prints = part["turned"].to_numpy().view(np.uint64)
         order = np.argsort(prints, kind="stable")
-        prints, home, cut = prints[order], part["home"].to_numpy()[order], part["slice"].to_numpy()[order]
+        prints, home = prints[order], part["home"].to_numpy()[order]
         trie = TriePairs(prints, max_bits, max_bits // ORDERS, LEADING)
         heads = prints >> np.uint64(BITS - depth) if depth else np.zeros(len(prints), np.uint64)
         starts = np.concatenate(([0], np.flatnonzero(np.diff(heads)) + 1))
@@ -200,10 +205,8 @@ def group_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def group_documents(docs: DataFrame, max_bits: int = MAX_BITS, width: int = SHINGLE_WORDS, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``id``, ``text_key``, ``print``, ``group`` and ``component_id`` (the group's smallest id) of each document."""
-    marked = written(
-        docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_key"), fingerprint(F.col(text), width).alias("print")),
-        "fingerprints",
-    )
+    marked = written(docs.select(F.col(doc_id).alias("id"), fingerprint(F.col(text), width).alias("made")), "fingerprints")
+    marked = marked.select("id", "made.*")
     each = marked.groupBy("print").agg(F.min("id").alias("least"))
     each = each.join(group_prints(each, max_bits), "print", "left").withColumn("group", F.coalesce("group", "print"))
     least = each.groupBy("group").agg(F.min("least").alias("component_id"))
