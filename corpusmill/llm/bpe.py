@@ -37,6 +37,7 @@ REMEMBERED = 400_000
 #: Characters that Python's split() takes for white space and the text rules don't.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
 SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
+PLAIN = re.compile("([A-Za-z]+)([.,]*)")
 
 
 class WordTrie:
@@ -81,7 +82,7 @@ class WordTrie:
                 return token
         raise ValueError(f"the vocabulary has no token for {word[end - 1]!r}")
 
-    def encode(self, words: list[str]) -> dict[str, list[int]]:
+    def encode(self, words: list[str]) -> dict[str, tuple[int, ...]]:
         """Token ids of each word."""
         found, last, before, ending = {}, [""], "", len(self.word_end)
         for word in sorted(words):
@@ -99,7 +100,7 @@ class WordTrie:
             while at:
                 ids.append(self.vocab[last[at]])
                 at -= len(last[at])
-            found[word], before = ids[::-1], word
+            found[word], before = tuple(reversed(ids)), word
         return found
 
 
@@ -116,8 +117,14 @@ class TextCoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.find_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.token = {i: t for t, i in (model["vocab"] | self.special).items()}
-        self.words: dict[str, list[int]] = {}
-        self.pieces: dict[str, list[int]] = {}
+        # Letters with marks behind them need no library call if these rules just lower their case and part them.
+        self.plain = self.split_piece("Ab.,") == ["ab", ".,"] and self.split_piece("Zy") == ["zy"]
+        self.words: dict[str, tuple[int, ...]] = {}
+        self.pieces: dict[str, tuple[int, ...]] = {}
+
+    def split_piece(self, piece: str) -> list[str]:
+        """Words of a piece of text, as the vocabulary spells them."""
+        return [w for w, _ in self.split(self.normalize(piece))]
 
     def cut(self, text: str) -> list[str]:
         return text.split() if not NOT_SPACE.search(text) else [p for p in SPACE.split(text) if p]
@@ -125,19 +132,25 @@ class TextCoder:
     def learn(self, pieces: set[str]) -> None:
         """Encode pieces of text without white space."""
         if len(self.pieces) > REMEMBERED:
-            self.pieces, self.words = {}, {}
-            return self.learn(pieces)
+            # What this batch has again is likely to be frequent.
+            self.pieces, self.words = {p: self.pieces[p] for p in pieces & self.pieces.keys()}, {}
         split = {}
         for piece in pieces - self.pieces.keys():
-            parts = self.find_special.split(piece) if "<" in piece and self.special else [piece]
-            split[piece] = [
-                w for part in parts if part
-                for w in ([self.special[part]] if part in self.special else [w for w, _ in self.split(self.normalize(part))])
-            ]
+            if self.plain and (found := PLAIN.fullmatch(piece)):
+                split[piece] = [w for w in (found[1].lower(), found[2]) if w]
+            elif "<" in piece and self.special:
+                parts = (part for part in self.find_special.split(piece) if part)
+                split[piece] = [w for part in parts for w in ([self.special[part]] if part in self.special else self.split_piece(part))]
+            else:
+                split[piece] = self.split_piece(piece)
         new = {w for words in split.values() for w in words if isinstance(w, str)} - self.words.keys()
         self.words |= self.trie.encode(list(new))
+        known = self.words
         for piece, words in split.items():
-            self.pieces[piece] = [i for w in words for i in ([w] if isinstance(w, int) else self.words[w])]
+            if len(words) == 1 and isinstance(words[0], str):
+                self.pieces[piece] = known[words[0]]
+            else:
+                self.pieces[piece] = tuple(i for w in words for i in ((w,) if isinstance(w, int) else known[w]))
 
     def encode(self, texts: list[str | None]) -> list[list[int]]:
         """Token ids of each text."""
@@ -160,8 +173,10 @@ def _coder(file: str) -> TextCoder:
 def _text_groups(column: pa.Array, characters: int = 4 << 20) -> Iterator[list]:
     """Values in groups of limited total length, so that long texts don't meet in memory."""
     group, size = [], 0
+    lists = pa.types.is_list(column.type)
     for value in column:
-        group.append(value.as_py())
+        # Numbers go through numpy, which makes Python objects of a whole array at once.
+        group.append(value.values.to_numpy(zero_copy_only=False).tolist() if lists and value.is_valid else value.as_py())
         size += len(group[-1] or ())
         if size >= characters:
             yield group

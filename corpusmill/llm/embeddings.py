@@ -1,6 +1,6 @@
 """Near-duplicate vectors by iterative quantisation and multi-index Hamming tables.
 
-Vectors are centred and turned by a learned rotation whose signs give balanced
+Vectors are scaled to length one, centred and turned by a learned rotation whose signs give balanced
 bits: alternating between the signs and the best rotation towards them shrinks
 the quantisation error. The codes of ``ROTATIONS`` rotations are cut into
 pieces of ``PIECE_BITS`` bits, one Hamming table for each piece. Vectors that
@@ -76,7 +76,7 @@ def _pieces(rotations: dict[int, list[tuple[np.ndarray, np.ndarray]]]):
         out = pd.Series([None] * len(vectors), dtype=object)
         for length, same in vectors.groupby(vectors.map(len)):
             turns = rotations.get(length) or learn_rotations(np.zeros((1, length)), steps=0)
-            out[same.index] = list(codes(np.array(same.tolist(), dtype=np.float64), turns).astype(np.int32))
+            out[same.index] = list(codes(_unit(same), turns).astype(np.int32))
         return out
 
     return pieces
@@ -150,7 +150,7 @@ def link_vectors(df: DataFrame, least: float = LEAST_COSINE, vec_id: str = "vec_
         "vectors",
     )
     sample = classes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE_ROWS).select("vector").toPandas()["vector"]
-    rotations = {n: learn_rotations(np.array(same.tolist())) for n, same in sample.groupby(sample.map(len))} if len(sample) else {}
+    rotations = {n: learn_rotations(_unit(same)) for n, same in sample.groupby(sample.map(len))} if len(sample) else {}
     coded = classes.select("node", "label", "rows", "vector", _pieces(rotations)(F.col("vector")).alias("pieces"))
     items = coded.select("*", F.posexplode("pieces").alias("table", "piece"))
     items = items.withColumn("bucket", F.xxhash64("label", F.size("vector"), "table", "piece")).drop("label", "piece")

@@ -128,7 +128,8 @@ def _runs(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if len(found) > 500_000:
             yield rows()
             found.clear()
-    yield rows()
+    if found:
+        yield rows()
 
 
 def _letters(tree: SuffixTree):
