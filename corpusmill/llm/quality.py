@@ -33,6 +33,8 @@ ROWS_PER_TREE = 256
 SCORE_STEPS = 1000
 #: Share of good documents that lie below the upper end of a statistic's usual range, and above its lower end.
 USUAL = 0.999
+#: By how much of its width a usual range is widened at each end, for good documents unlike those in the sample.
+SLACK = 0.5
 MIN_WORDS = 50
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks")
@@ -174,7 +176,8 @@ def fit(measured: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS)
     x, good = statistics(sample), (sample["quality"] == 1).to_numpy()
     if not good.any():
         return Rules()
-    ranged = Rules(*np.quantile(x[good], [1 - USUAL, USUAL], axis=0))
+    low, high = np.quantile(x[good], [1 - USUAL, USUAL], axis=0)
+    ranged = Rules(low - SLACK * (high - low), high + SLACK * (high - low))
     rules = replace(ranged, forest=grow_forest(ranged.excess(x)))
     steps = (
         known.select("quality", F.ceil(_score(rules)(F.col("counts")) * SCORE_STEPS).alias("step"))
