@@ -25,7 +25,8 @@ def current_lines(text_lines: DataFrame) -> DataFrame:
     winning rule: latest ``ingested_at``, then greatest ``line``.
     """
     winner = F.max(F.struct("ingested_at", "line", "written_at")).alias("w")
-    return text_lines.groupBy(*LINE_KEY).agg(winner).select(
+    # Dealt by key first, the rows are sorted once for the aggregation instead of before and after the shuffle.
+    return text_lines.repartition(*LINE_KEY).groupBy(*LINE_KEY).agg(winner).select(
         "file_id", "line_no", "w.line", "w.written_at", "w.ingested_at"
     )
 

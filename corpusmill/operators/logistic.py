@@ -8,8 +8,7 @@ iteration subtracts ``gradient / divisor``. A label of 0 contributes nothing.
 ``train`` fits any number of models in one pass per iteration. Points carry
 a ``group_id`` (the file they came from, or a generated set); models name the
 group they train on. Each iteration joins the points with the current model
-table on ``group_id`` and sums ``c * x[j]`` per model with one aggregate
-column per feature. The aggregation is partial per task, so a group holding
+table on ``group_id`` and sums ``c * x[j]`` per model and feature. The aggregation is partial per task, so a group holding
 a third of all points still reaches the reducer as one row per task; the
 model table is small and Spark broadcasts it when its size allows, falling
 back to a shuffled join with skew splitting otherwise.
@@ -30,28 +29,15 @@ from pyspark.sql import functions as F
 
 from corpusmill import workspace
 
-# Above this many features, w . x is a higher-order function over the arrays
-# instead of an unrolled sum of products (a long unrolled sum costs more to
-# optimize and compile than it saves at run time).
-WIDE_LIMIT = 16
-
-# Above this many features, gradients are summed after exploding features into
-# rows instead of with one aggregate column per feature.
-SUM_COLUMNS_LIMIT = 16
-
 # Largest model table (estimated bytes) sent to every task instead of shuffled.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def dot(w: Column, x: Column, max_dim: int) -> Column:
-    """w . x for arrays of at most ``max_dim`` doubles (missing entries count 0)."""
-    if max_dim <= WIDE_LIMIT:
-        terms = [F.coalesce(F.get(w, j) * F.get(x, j), F.lit(0.0)) for j in range(max_dim)]
-        total = terms[0]
-        for term in terms[1:]:
-            total = total + term
-        return total
-    return F.aggregate(F.zip_with(x, w, lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
+def dot(w: Column, x: Column) -> Column:
+    """w . x for two arrays of doubles; arrays of different lengths are an error."""
+    total = F.aggregate(F.zip_with(x, w, lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
+    unequal = F.raise_error(F.lit("weights and features differ in length")).cast("double")
+    return F.when(F.size(w) != F.size(x), unequal).otherwise(total)
 
 
 def coefficient(y: Column, margin: Column) -> Column:
@@ -65,33 +51,25 @@ def log_loss(y: Column, margin: Column) -> Column:
     return F.when(z > 0, z + F.log1p(F.exp(-z))).otherwise(F.log1p(F.exp(z)))
 
 
-def point_gradients(points: DataFrame, w: Column, max_dim: int) -> DataFrame:
+def point_gradients(points: DataFrame, w: Column) -> DataFrame:
     """Adds ``c`` and ``gradient`` (c * x) for weights ``w`` (a column or literal array)."""
-    c = coefficient(F.col("y"), dot(w, F.col("x"), max_dim))
+    c = coefficient(F.col("y"), dot(w, F.col("x")))
     return points.withColumn("c", c).withColumn("gradient", F.transform("x", lambda v: v * F.col("c")))
 
 
-def summed_gradient(frame: DataFrame, keys: list[str], max_dim: int,
-                    sums: dict[str, Column] | None = None) -> DataFrame:
+def summed_gradient(frame: DataFrame, keys: list[str], sums: dict[str, Column] | None = None) -> DataFrame:
     """(keys..., gradient ARRAY<DOUBLE>, sums...) with gradient = sum of c * x per group.
 
     ``frame`` needs ``c``, ``x`` and ``dim`` (features of the group); the
     gradient array has ``dim`` entries. ``sums`` names per-row values that
     are summed per group alongside the gradient (as doubles).
 
-    Up to ``SUM_COLUMNS_LIMIT`` features there is one aggregate column per
-    feature. Wider points are exploded into one row per feature (and per
-    extra sum) and summed per (group, position): a single pass over the
-    points whose partial aggregation sends at most groups x positions rows
-    per task to the shuffle, and whose generated code stays small.
+    Points are exploded into one row per feature (and per extra sum) and
+    summed per (group, position): a single pass over the points whose partial
+    aggregation sends at most groups x positions rows per task to the shuffle,
+    and whose generated code stays small at any number of features.
     """
     sums = sums or {}
-    if max_dim <= SUM_COLUMNS_LIMIT:
-        cols = [F.sum(F.col("c") * F.get(F.col("x"), j)).alias(f"g{j}") for j in range(max_dim)]
-        named = [F.sum(expr.cast("double")).alias(name) for name, expr in sums.items()]
-        agg = frame.groupBy(*keys).agg(F.max("dim").alias("dim"), *cols, *named)
-        grad = F.slice(F.array(*[F.col(f"g{j}") for j in range(max_dim)]), 1, F.col("dim"))
-        return agg.select(*keys, grad.alias("gradient"), *sums.keys())
     # Positions 0..E-1 hold the extra sums, E.. the gradient terms.
     n_extra = len(sums)
     values = F.transform("x", lambda v: F.col("c") * v)
@@ -245,7 +223,7 @@ def train(spark: SparkSession, points: DataFrame, models: DataFrame | Callable[[
         # projection into one that would repeat an expensive expression, so
         # the dot product is generated and evaluated once per point.
         with_margin = joined.select(
-            "model_id", "dim", "x", "y", dot(F.col("w"), F.col("x"), max_dim).alias("margin")
+            "model_id", "dim", "x", "y", dot(F.col("w"), F.col("x")).alias("margin")
         )
         scored = with_margin.select(
             "model_id", "dim", "x",
@@ -255,7 +233,7 @@ def train(spark: SparkSession, points: DataFrame, models: DataFrame | Callable[[
         # Only sums: Spark keeps this a hash aggregate with partial
         # aggregation, never a sort of the points.
         stats = summed_gradient(
-            scored, ["model_id"], max_dim, sums={"loss_before": F.col("loss"), "n_points": F.lit(1)},
+            scored, ["model_id"], sums={"loss_before": F.col("loss"), "n_points": F.lit(1)},
         )
         nxt = prev.select(*MODEL_COLUMNS).join(F.broadcast(stats) if small else stats, "model_id", "left")
         stepping = (F.lit(k) <= F.col("iterations")) & F.col("gradient").isNotNull()
@@ -269,7 +247,7 @@ def train(spark: SparkSession, points: DataFrame, models: DataFrame | Callable[[
             "loss_before",
             F.col("n_points").cast("bigint").alias("n_points"),
         )
-        commits[k] = _write_snapshot(spark, state_dir, k, stepped.coalesce(1))
+        commits[k] = _write_snapshot(spark, state_dir, k, stepped)
         k += 1
     return TrainResult(state_dir, total, [commits[i] for i in sorted(commits)], final_loss)
 

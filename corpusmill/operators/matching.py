@@ -52,6 +52,8 @@ def match_counts(lines: DataFrame, terms: Sequence[tuple[int, str | None]], by:
 
 def _match_counts(lines: DataFrame, terms: list[tuple[int, str | None]], by: Sequence[str]) -> DataFrame:
     line = F.col("line")
+    if not terms:
+        return lines.limit(0).select(*by, F.lit(0).cast("bigint").alias("term_id"), F.lit(0).cast("bigint").alias("n_lines"), F.lit(0).cast("bigint").alias("n_total"))
     aggs = [F.count_if(_contains(line, t)).alias(f"m{i}") for i, (_, t) in enumerate(terms)]
     aggs.append(F.count(F.lit(1)).alias("n_total"))
     wide = lines.groupBy(*by).agg(*aggs)

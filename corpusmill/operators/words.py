@@ -128,7 +128,7 @@ def line_token_stats(lines: DataFrame, tokenizer: str = "whitespace") -> DataFra
     no tokens (n_tokens 0, n_chars null).
     """
     arr = split_tokens(F.col("line"), tokenizer)
-    n_tokens = F.coalesce(F.size(arr), F.lit(0))
+    n_tokens = F.when(F.col("line").isNull(), 0).otherwise(F.size(arr))
     only_empty = (F.size(arr) == 1) & (F.get(arr, 0) == "")
     return lines.select(
         "*",

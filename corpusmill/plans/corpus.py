@@ -108,9 +108,10 @@ def lookup_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def the_and_a_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(word, count) of the tokens 'the' and 'a' under whitespace-run tokens."""
-    words = spark.createDataFrame([(0, "the"), (1, "a")], "term_id BIGINT, term STRING")
-    counts = W.lookup_counts(_lines(spark, tables_dir), words, "whitespace")
-    return counts.select(F.col("term").alias("word"), "count")
+    tokens = W.tokenize(_lines(spark, tables_dir), [], "whitespace", with_pos=False)
+    # Two sums in one pass: only one row per task is shuffled.
+    counts = tokens.agg(*[F.count_if(F.col("word") == w).alias(w) for w in ("the", "a")])
+    return counts.select(F.inline(F.array(*[F.struct(F.lit(w).alias("word"), F.col(w).alias("count")) for w in ("the", "a")])))
 
 
 def format_the_and_a(report: DataFrame) -> str:

@@ -129,21 +129,23 @@ def _points_with_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_point_lines(spark, tables_dir).join(files, "file_id")
 
 
-def point_gradients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(file_id, line_no, c, gradient) of every valid point at the probe weights."""
+def point_gradients(spark: SparkSession, tables_dir: str, weights: list[float] | None = None) -> DataFrame:
+    """(file_id, line_no, c, gradient) of every valid point at ``weights``, one for each feature of every file.
+
+    Without ``weights``, each file is probed with 0.1, 0.2, ... for its features.
+    """
     pts = _points_with_dim(spark, tables_dir)
-    out = LR.point_gradients(pts, probe_weights(F.col("dim")), LR.WIDE_LIMIT + 1)
+    w = probe_weights(F.col("dim")) if weights is None else F.array(*[F.lit(float(v)) for v in weights])
+    out = LR.point_gradients(pts, w)
     return out.select("file_id", "line_no", "c", "gradient")
 
 
 def gradient_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(file_id, feature_index, gradient): the summed gradient of each file at the probe weights."""
-    files = point_files(spark, tables_dir)
-    width = max_dim(files)
     pts = _points_with_dim(spark, tables_dir)
     scored = pts.select("file_id", "dim", "x",
-                        LR.coefficient(F.col("y"), LR.dot(probe_weights(F.col("dim")), F.col("x"), width)).alias("c"))
-    sums = LR.summed_gradient(scored, ["file_id"], width)
+                        LR.coefficient(F.col("y"), LR.dot(probe_weights(F.col("dim")), F.col("x"))).alias("c"))
+    sums = LR.summed_gradient(scored, ["file_id"])
     return LR.explode_weights(sums, ["file_id"], "gradient", "gradient")
 
 

@@ -13,7 +13,7 @@ sketch per group and task instead of the words themselves:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.operators import lines as L
@@ -38,17 +38,22 @@ def _tokens(spark: SparkSession, tables_dir: str, keys: list[str]) -> DataFrame:
     return W.tokenize(lines, keys, "whitespace", with_pos=False)
 
 
+def _counted(word: str) -> Column:
+    """A word as sketches see it: they ignore empty strings, and the empty word counts too."""
+    return F.concat(F.lit("w"), word)
+
+
 def approx_distinct_words_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(file_id, est_distinct): estimated distinct whitespace tokens of each file with tokens."""
     tokens = _tokens(spark, tables_dir, ["file_id"])
-    sketch = F.hll_sketch_agg("word", PER_FILE_LG_K)
+    sketch = F.hll_sketch_agg(_counted("word"), PER_FILE_LG_K)
     return tokens.groupBy("file_id").agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("est_distinct"))
 
 
 def approx_distinct_words_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(est_distinct): estimated distinct whitespace tokens of the whole corpus."""
     tokens = _tokens(spark, tables_dir, [])
-    sketch = F.hll_sketch_agg("word", TOTAL_LG_K)
+    sketch = F.hll_sketch_agg(_counted("word"), TOTAL_LG_K)
     return tokens.agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("est_distinct"))
 
 

@@ -2,9 +2,9 @@
 
 Each public function takes ``(spark, tables_dir)`` and returns the table the
 job maintains, read from its store once all input has been processed.
-Without an explicit ``state_dir`` the job's state folder is keyed by a
-fingerprint of its inputs, so running it again resumes from its stored
-progress (and changes nothing once everything is processed).
+Without an explicit ``state_dir`` the job's state folder is named after the
+path of its inputs, so running it again takes in what has arrived since (and
+changes nothing if nothing has).
 
 Streams read the input tables with Structured Streaming (a Parquet file
 source); every micro-batch goes through ``foreachBatch`` into a versioned
@@ -13,6 +13,8 @@ store, and the stream's checkpoint records which files were consumed.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ DAY_US = 86_400_000_000
 def _state(spark: SparkSession, tables_dir: str, job: str, names: list[str], state_dir: str | None) -> str:
     if state_dir:
         return state_dir
-    key = workspace.fingerprint(spark, [table_path(tables_dir, n) for n in names])
+    key = hashlib.sha1("\n".join(table_path(tables_dir, n) for n in names).encode()).hexdigest()[:16]
     return workspace.keyed_dir(spark, job, key)
 
 
@@ -44,8 +46,15 @@ def ingest_periods(frame: DataFrame, days: int = 7) -> list[int]:
     return sorted(r[0] for r in frame.select(_period(days).alias("p")).distinct().collect())
 
 
-def _in_period(frame: DataFrame, period: int, days: int) -> DataFrame:
-    return frame.where(_period(days) == period)
+def merge_arrivals(job: CurrentLineCounts | RetrainOnChange, rows: DataFrame, days: int) -> None:
+    """Merge the rows that arrived after the last merged one, in order, one ``days``-long period at a time."""
+    last = job.store.read("lines").agg(F.max(F.unix_micros("ingested_at"))).first()[0]
+    if last is not None:
+        rows = rows.where(F.col("ingested_at") > F.timestamp_micros(F.lit(last)))
+    done = job.store.committed()
+    bound = lambda period: F.timestamp_micros(F.lit(period * days * DAY_US))
+    for batch_id, period in enumerate(ingest_periods(rows, days), done[-1] + 1 if done else 0):
+        job.merge(rows.where((F.col("ingested_at") >= bound(period)) & (F.col("ingested_at") < bound(period + 1))), batch_id)
 
 
 def space_words(lines: DataFrame) -> DataFrame:
@@ -57,14 +66,12 @@ def word_count_upsert(spark: SparkSession, tables_dir: str, state_dir: str | Non
     """(word, count): a stored single-space word count merged one period of arrivals at a time.
 
     Batches are consecutive ``batch_days``-long ranges of ``ingested_at``,
-    merged in order; batch ids are the period numbers, so re-merging a
-    period changes nothing.
+    merged in order. The next run goes on after the last merged arrival.
     """
     root = _state(spark, tables_dir, "word-count-upsert", ["text_lines"], state_dir)
     counter = CurrentLineCounts(spark, root, space_words, ["word"], "word STRING")
     rows = read_table(spark, tables_dir, "text_lines")
-    for period in ingest_periods(rows, batch_days):
-        counter.merge(_in_period(rows, period, batch_days), period)
+    merge_arrivals(counter, rows, batch_days)
     return counter.counts()
 
 
@@ -73,6 +80,7 @@ def word_count_stream(spark: SparkSession, tables_dir: str, state_dir: str | Non
     """(word, count): single-space word counts kept current while text lines stream in."""
     root = _state(spark, tables_dir, "word-count-stream", ["text_lines"], state_dir)
     counter = CurrentLineCounts(spark, f"{root}/store", space_words, ["word"], "word STRING")
+    workspace.check_unchanged(spark, root, [table_path(tables_dir, "text_lines")])
     stream = stream_table(spark, tables_dir, "text_lines", max_files_per_trigger)
     run_to_end(stream, counter.merge, f"{root}/checkpoint")
     return counter.counts()
@@ -91,6 +99,7 @@ def match_counts_stream(spark: SparkSession, tables_dir: str, state_dir: str | N
         return M.matching_pairs(lines, terms, [])
 
     counter = CurrentLineCounts(spark, f"{root}/store", emit, ["term_id"], "term_id BIGINT")
+    workspace.check_unchanged(spark, root, [table_path(tables_dir, "text_lines")])
     stream = stream_table(spark, tables_dir, "text_lines", max_files_per_trigger)
     run_to_end(stream, counter.merge, f"{root}/checkpoint")
     counts = counter.counts()
@@ -104,10 +113,10 @@ def hourly_word_count_stream(spark: SparkSession, tables_dir: str, state_dir: st
     """(window_start, word, count): whitespace words per UTC hour written, late rows set aside."""
     root = _state(spark, tables_dir, "hourly-word-count-stream", ["text_lines"], state_dir)
     hourly = HourlyWordCounts(spark, f"{root}/store")
+    workspace.check_unchanged(spark, root, [table_path(tables_dir, "text_lines")])
     stream = stream_table(spark, tables_dir, "text_lines", max_files_per_trigger)
     run_to_end(stream, hourly.merge, f"{root}/checkpoint")
-    hourly.finish()
-    return hourly.emitted().where(F.col("count") > 0)
+    return hourly.windows().where(F.col("count") > 0)
 
 
 def hourly_late_rows(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -121,6 +130,7 @@ def point_lines_stream_validate(spark: SparkSession, tables_dir: str, state_dir:
     """(file_id, line_no, y, x): valid points appended as point lines stream in, each key once."""
     root = _state(spark, tables_dir, "point-lines-stream", ["point_lines", "point_files"], state_dir)
     validator = FirstArrivalPoints(spark, f"{root}/store", point_files(spark, tables_dir))
+    workspace.check_unchanged(spark, root, [table_path(tables_dir, "point_lines")])
     stream = stream_table(spark, tables_dir, "point_lines", max_files_per_trigger)
     run_to_end(stream, validator.merge, f"{root}/checkpoint")
     return validator.points()
@@ -132,6 +142,7 @@ def online_logistic_stream(spark: SparkSession, tables_dir: str, state_dir: str
     root = _state(spark, tables_dir, "online-logistic-stream", ["point_lines", "point_files"], state_dir)
     files = point_files(spark, tables_dir)
     online = OnlineLogistic(spark, f"{root}/store", files, max_dim(files))
+    workspace.check_unchanged(spark, root, [table_path(tables_dir, "point_lines")])
     stream = stream_table(spark, tables_dir, "point_lines", max_files_per_trigger)
     run_to_end(stream, online.merge, f"{root}/checkpoint")
     models = online.models()
@@ -151,6 +162,5 @@ def retrain_on_new_points(spark: SparkSession, tables_dir: str, state_dir: str |
     files = point_files(spark, tables_dir)
     keeper = RetrainOnChange(spark, root, files, max_dim(files))
     rows = read_table(spark, tables_dir, "point_lines")
-    for period in ingest_periods(rows, batch_days):
-        keeper.merge(_in_period(rows, period, batch_days), period)
+    merge_arrivals(keeper, rows, batch_days)
     return keeper.models()

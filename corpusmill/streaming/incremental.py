@@ -33,8 +33,9 @@ class HourlyWordCounts:
     ``written_at`` when its earliest delivery arrived no later than the end
     of that hour plus the grace period. Lines arriving later, and lines
     without ``written_at``, go to the ``late`` table instead. A window is
-    appended to ``emitted`` once the deliveries seen have passed its deadline
-    (and at ``finish``), so each window is emitted once, complete.
+    appended to ``emitted`` once the deliveries seen have passed its deadline,
+    so each window is emitted once, complete. ``windows`` adds those that are
+    still open, as they stand.
     """
 
     SCHEMAS = {
@@ -116,14 +117,12 @@ class HourlyWordCounts:
         newest = closing.agg(F.max(start_us)).first()[0]
         return closing, (newest if newest is not None else through)
 
-    def finish(self) -> None:
-        """Emit every window not emitted yet (the input has ended)."""
+    def windows(self) -> DataFrame:
+        """All windows so far: those emitted, and the open ones with the rows that have arrived."""
         version = self.store.latest()
-        done = self.store.committed()
-        batch_id = (done[-1] + 1) if done else 0
         counts = self.store.read("counts", version)
-        emitted, through = self._closing(counts, version["meta"].get("emitted_through_us"), None, everything=True)
-        self.store.commit(batch_id, appends={"emitted": emitted}, meta={"emitted_through_us": through})
+        still_open, _ = self._closing(counts, version["meta"].get("emitted_through_us"), None, everything=True)
+        return self.store.read("emitted", version).unionByName(still_open)
 
     def emitted(self) -> DataFrame:
         return self.store.read("emitted")
@@ -212,9 +211,9 @@ class OnlineLogistic:
             "file_id", "dim", F.coalesce("w", F.array_repeat(F.lit(0.0), F.col("dim"))).alias("w")
         )
         joined = fresh.join(start, "file_id")
-        margin = LR.dot(F.col("w"), F.col("x"), self.max_dim)
+        margin = LR.dot(F.col("w"), F.col("x"))
         scored = joined.select("file_id", "dim", "x", LR.coefficient(F.col("y"), margin).alias("c"))
-        grads = LR.summed_gradient(scored, ["file_id"], self.max_dim, sums={"n": F.lit(1)})
+        grads = LR.summed_gradient(scored, ["file_id"], sums={"n": F.lit(1)})
         stepped = start.join(grads, "file_id").select(
             "file_id", "dim", F.zip_with("w", "gradient", lambda a, g: a - g / F.col("n")).alias("w"), "n"
         )

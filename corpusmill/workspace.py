@@ -17,6 +17,7 @@ works for ``file://``, ``hdfs://`` and ``s3a://`` paths.
 from __future__ import annotations
 
 import hashlib
+import json
 import tempfile
 import uuid
 
@@ -71,13 +72,24 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file (fails if it already exists)."""
+    """Create a small marker file (fails if it already exists).
+
+    The text is written under another name first, so a stop at any moment
+    leaves either the whole marker or none.
+    """
     fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, False)
+    _, draft = _fs(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    # Unlike FileSystem's, this rename never replaces a file.
+    hadoop.FileContext.getFileContext(hpath.toUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(
+        fs.makeQualified(draft), fs.makeQualified(hpath), options
+    )
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
@@ -122,6 +134,25 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return digest.hexdigest()[:16]
 
 
+def check_unchanged(spark: SparkSession, root: str, paths: list[str]) -> None:
+    """Fail if a file under ``paths`` that an earlier run noted in ``root`` has changed or gone; note the files there now."""
+    now = {}
+    for path in paths:
+        fs, hpath = _fs(spark, path)
+        it = fs.listFiles(hpath, True)
+        while it.hasNext():
+            st = it.next()
+            if not str(st.getPath().getName()).startswith(("_", ".")):  # Spark reads no such files
+                now[st.getPath().toString()] = f"{st.getLen()}:{st.getModificationTime()}"
+    notes = list_names(spark, f"{root}/inputs")
+    before = json.loads(read_marker(spark, f"{root}/inputs/{notes[-1]}")) if notes else {}
+    changed = sorted(name for name, state in before.items() if now.get(name) != state)
+    if changed:
+        raise ValueError(f"input files changed after they were read, start with a new state folder: {changed[:3]}")
+    if now != before:
+        write_marker(spark, f"{root}/inputs/{len(notes):06d}", json.dumps(now))
+
+
 def keyed_dir(spark: SparkSession, name: str, key: str) -> str:
     """A stable folder under the checkpoint folder for state identified by ``key``."""
     return f"{checkpoint_root(spark)}/{name}-{key}"

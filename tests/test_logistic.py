@@ -186,3 +186,11 @@ def test_request_validation_statuses(spark, odd):
     allowed = {"bad_iterations", "bad_divisor", "bad_start", "unknown_file", "dim_mismatch", "no_points",
                "bad_generator", "ok"}
     assert {r.status for r in val.collect()} <= allowed
+
+
+@pytest.mark.parametrize("dim", [3, 64])
+def test_unequal_lengths_are_an_error(spark, dim):
+    rows = spark.createDataFrame([([1.0] * dim, [2.0] * dim), ([1.0] * dim, [2.0] * (dim - 1))], "w array<double>, x array<double>")
+    assert rows.limit(1).select(LR.dot(F.col("w"), F.col("x"))).first()[0] == 2.0 * dim
+    with pytest.raises(Exception, match="differ in length"):
+        rows.select(LR.dot(F.col("w"), F.col("x"))).collect()

@@ -103,4 +103,45 @@ def test_online_stream_first_step(spark, sf001, scratch_dir):
     got = got.sort_values(["file_id", "feature_index"])
     want = want.sort_values(["file_id", "feature_index"])
     assert list(got.file_id) == list(want.file_id)
-    assert np.all(np.isfinite(got.weight.to_numpy()))
+    np.testing.assert_allclose(got.weight.to_numpy(), want.weight.to_numpy(), rtol=1e-9)
+
+
+JOBS = {
+    "text_lines": [ST.word_count_upsert, ST.hourly_word_count_stream],
+    "point_lines": [ST.retrain_on_new_points],
+}
+
+
+@pytest.mark.parametrize("table, job", [(t, j) for t, jobs in JOBS.items() for j in jobs])
+def test_rows_that_arrive_between_runs_count(spark, sf0001, scratch_dir, table, job):
+    """Two runs, the second with later arrivals of the same week, equal one run over everything."""
+    rows = read_table(spark, sf0001, table)
+    middle = rows.agg(F.expr("percentile_approx(unix_micros(ingested_at), 0.5)")).first()[0]
+    early = F.unix_micros("ingested_at") <= middle
+    grown, whole = os.path.join(scratch_dir, "grown"), os.path.join(scratch_dir, "whole")
+    for folder in (grown, whole):
+        read_table(spark, sf0001, "point_files").write.parquet(os.path.join(folder, "point_files.parquet"))
+    rows.write.parquet(os.path.join(whole, f"{table}.parquet"))
+    rows.where(early).write.parquet(os.path.join(grown, f"{table}.parquet"))
+    job(spark, grown, os.path.join(scratch_dir, "a")).count()
+    rows.where(~early).write.mode("append").parquet(os.path.join(grown, f"{table}.parquet"))
+    got, want = job(spark, grown, os.path.join(scratch_dir, "a")), job(spark, whole, os.path.join(scratch_dir, "b"))
+    key = lambda r: tuple(round(v, 9) if isinstance(v, float) else str(v) for v in r)
+    assert sorted(map(key, got.collect()), key=str) == sorted(map(key, want.collect()), key=str)
+
+
+def test_changed_input_is_an_error(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "t.parquet")
+    spark.range(3).write.parquet(path)
+    workspace.check_unchanged(spark, scratch_dir + "/state", [path])
+    workspace.check_unchanged(spark, scratch_dir + "/state", [path])
+    spark.range(5).write.mode("overwrite").parquet(path)
+    with pytest.raises(ValueError, match="changed"):
+        workspace.check_unchanged(spark, scratch_dir + "/state", [path])
+
+
+def test_markers_are_never_replaced(spark, scratch_dir):
+    workspace.write_marker(spark, f"{scratch_dir}/m/one", "first")
+    with pytest.raises(Exception):
+        workspace.write_marker(spark, f"{scratch_dir}/m/one", "second")
+    assert workspace.read_marker(spark, f"{scratch_dir}/m/one") == "first"
