@@ -8,6 +8,10 @@ the aggregation, so a line on a million pages sends one small sketch per task
 to the shuffle. Where the estimate is too near the threshold to decide, the
 sites are counted exactly.
 
+The few lines that may be shared are stored before they meet the documents
+again. Spark then sees the size of both sides of each join and can split the
+rows of a very frequent line between tasks.
+
 Odd input: lines are compared as whole strings; lines without a word are never
 boilerplate. Documents without a site count as one site together. A null text
 stays null and a text may become empty. Ids may be null (they come last) and
@@ -19,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.llm.tables import packed, unpacked
+from corpusmill.llm.tables import packed, unpacked, written
 
 MIN_SITES = 5
 SKETCH_BITS = 12
@@ -50,13 +54,15 @@ def shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, text: str = "text"
     lines = _lines(docs, text, site, doc_id)
     sketched = lines.groupBy("line_key").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"), F.min("doc").alias("keeper"),
-    ).where(F.col("sites") >= min_sites * (1 - SKETCH_ERROR) - 0.5)
+    )
+    sketched = written(sketched.where(F.col("sites") >= min_sites * (1 - SKETCH_ERROR) - 0.5), "line-sites")
     clear = F.col("sites") > min_sites * (1 + SKETCH_ERROR) + 0.5
     near = sketched.where(~clear)
     exact = (
         lines.join(near.select("line_key"), "line_key", "left_semi")
-        .groupBy("line_key", "site").agg(F.lit(1).alias("one"))
-        .groupBy("line_key").agg(F.count("one").alias("exact_sites"))
+        # Grouped as one value, the pairs are dealt anew after a first aggregation in each task.
+        .select(F.struct("line_key", "site").alias("pair")).distinct()
+        .groupBy("pair.line_key").agg(F.count(F.lit(1)).alias("exact_sites"))
         .where(F.col("exact_sites") >= min_sites)
     )
     return (
@@ -69,8 +75,9 @@ def shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, text: str = "text"
 def drop_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, text: str = "text", site: str = "source", doc_id: str = "doc_id") -> DataFrame:
     """``docs`` with shared lines taken out of ``text``, and ``removed_lines``, how many went."""
     lines = _lines(docs, text, site, doc_id)
+    shared = written(shared_lines(docs, min_sites, text, site, doc_id), "shared-lines")
     removed = (
-        lines.join(shared_lines(docs, min_sites, text, site, doc_id), "line_key")
+        lines.join(shared, "line_key")
         .where(F.col("doc") != F.col("keeper"))
         .groupBy("doc").agg(F.collect_set("line_key").alias("gone"))
         .select(F.col("doc.id").alias("gone_id"), F.col("doc.text_key").alias("gone_key"), "gone")
