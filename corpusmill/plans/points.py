@@ -41,9 +41,15 @@ def parse_point_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.valid_points(parsed_lines(spark, tables_dir))
 
 
-def point_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(file_id, line_no, line, reason) for every point line that cannot be loaded."""
-    return P.rejected_lines(parsed_lines(spark, tables_dir))
+def point_line_rejects(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """(file_id, line_no, line, reason) for every point line that cannot be loaded.
+
+    The lines are written to a quarantine table at ``quarantine_path`` (a new
+    folder by default) and read back from there.
+    """
+    path = quarantine_path or workspace.fresh_dir(spark, "point-rejects")
+    write_rejects(parsed_lines(spark, tables_dir), path)
+    return spark.read.parquet(path)
 
 
 def write_rejects(parsed: DataFrame, path: str) -> None:
@@ -197,13 +203,16 @@ def fit_logistic_scaled_per_file(spark: SparkSession, tables_dir: str, iteration
     return _fit_files(spark, tables_dir, iterations, "zero")
 
 
-def train_tsv_points(spark: SparkSession, tables_dir: str, iterations: int = 3) -> DataFrame:
+def train_tsv_points(spark: SparkSession, tables_dir: str, iterations: int = 3,
+                     quarantine_path: str | None = None) -> DataFrame:
     """Classic tab-separated training: 6-feature tab files, 3 unit steps from the seed-42 start.
 
-    Invalid lines are quarantined (see ``point_line_rejects``) rather than
-    failing the job.
+    Invalid lines don't fail the job; they go to a quarantine table at
+    ``quarantine_path`` (a new folder by default).
     """
     files = point_files(spark, tables_dir).where((F.col("delimiter") == "\t") & (F.col("dim") == 6))
+    parsed = parsed_lines(spark, tables_dir).join(files.select("file_id"), "file_id", "left_semi")
+    write_rejects(parsed, quarantine_path or workspace.fresh_dir(spark, "point-rejects"))
     return _fit_files(spark, tables_dir, iterations, "random", files)
 
 
@@ -235,9 +244,31 @@ def train_csv_points_scaled(spark: SparkSession, tables_dir: str, file_id: int |
     )
     if quarantine_path:
         write_rejects(parsed, quarantine_path)
-    points = P.valid_points(parsed).select(F.col("file_id").alias("group_id"), "y", "x")
+    return _fit_one(spark, parsed, int(dim), iterations, divisor)
+
+
+def train_point_file(spark: SparkSession, path: str, delimiter: str, dim: int, iterations: int = 3,
+                     divisor: float = 1.0, label_style: str | None = None,
+                     quarantine_path: str | None = None) -> DataFrame:
+    """(feature_index, weight): a delimited point file or folder at ``path``, zero start, step gradient / divisor.
+
+    A divisor of 0 is rejected. Invalid lines are left out; they go to
+    ``quarantine_path`` when given. A file without valid points keeps the zero
+    start.
+    """
+    if divisor == 0:
+        raise ValueError("divisor must not be 0")
+    parsed = P.parse_point_file(spark, path, delimiter, dim, label_style)
+    if quarantine_path:
+        write_rejects(parsed, quarantine_path)
+    return _fit_one(spark, parsed, dim, iterations, divisor)
+
+
+def _fit_one(spark: SparkSession, parsed: DataFrame, dim: int, iterations: int, divisor: float) -> DataFrame:
+    """(feature_index, weight): one model on all valid points of ``parsed``, from a zero start."""
+    points = P.valid_points(parsed).select(F.lit(0).cast("bigint").alias("group_id"), "y", "x")
     models = spark.createDataFrame(
-        [(int(file_id), int(file_id), int(dim), int(iterations), float(divisor), [0.0] * int(dim))],
+        [(0, 0, int(dim), int(iterations), float(divisor), [0.0] * int(dim))],
         "model_id BIGINT, group_id BIGINT, dim INT, iterations INT, divisor DOUBLE, w ARRAY<DOUBLE>",
     )
     result = LR.train(spark, points, models, int(dim), final_loss=False)

@@ -98,19 +98,27 @@ def rejected_lines(parsed: DataFrame, keys: tuple[str, ...] = ("file_id", "line_
     return parsed.where(F.col("reason").isNotNull()).select(*keys, "line", "reason")
 
 
+def parse_point_file(spark, path: str, delimiter: str, dim: int, label_style: str | None = None) -> DataFrame:
+    """All lines of a headerless delimited point file (or folder), parsed as by ``parse_point_lines``.
+
+    Lines end at LF, CR or CRLF. ``line_no`` grows in the order in which Spark
+    reads the lines, with gaps; ``file_id`` is 0.
+    """
+    text = spark.read.text(path).withColumnRenamed("value", "line")
+    text = text.select(F.lit(0).cast("bigint").alias("file_id"),
+                       F.monotonically_increasing_id().alias("line_no"), "line")
+    return parse_point_lines(text, delimiter=delimiter, dim=dim, label_style=label_style)
+
+
 def read_points_delimited(spark, path: str, delimiter: str, dim: int, label_style: str | None = None,
                           strict: bool = True) -> DataFrame:
     """Load a headerless delimited point file (or folder) into (line_no, y, x).
 
-    ``line_no`` is the row's position in the file order Spark reads. With
-    ``strict`` the first invalid line fails the job, as a plain text loader
-    would; otherwise invalid lines are dropped here and can be listed with
-    ``parse_point_lines``.
+    With ``strict`` the first invalid line fails the job, as a plain text
+    loader would; otherwise invalid lines are dropped here and can be listed
+    with ``parse_point_file``.
     """
-    text = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
-    text = text.select(F.lit(0).cast("bigint").alias("file_id"),
-                       F.monotonically_increasing_id().alias("line_no"), "line")
-    parsed = parse_point_lines(text, delimiter=delimiter, dim=dim, label_style=label_style)
+    parsed = parse_point_file(spark, path, delimiter, dim, label_style)
     if strict:
         # The check is a filter, which runs whatever columns the caller
         # later selects (a projection could be pruned away by a count).

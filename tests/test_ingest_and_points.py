@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import numpy as np
 import pytest
 
 from corpusmill.plans import ingest as I
@@ -71,3 +74,26 @@ def test_point_file_reader_round_trip(spark, sf001, scratch_dir):
                 read_points_delimited(spark, path, f.delimiter, f.dim, f.label_style).count()
         checked += 1
     assert checked == len(files) > 0
+
+
+def test_training_from_a_file_path(spark, scratch_dir):
+    # Made-up points; two lines are invalid on purpose, and one line ends in a lone CR.
+    path, bad = os.path.join(scratch_dir, "points.csv"), os.path.join(scratch_dir, "bad")
+    with open(path, "wb") as file:
+        file.write(b"1,0.5,2\n-1,1,-1\r1,2,x\n1,-0.5,1\r\n1,2\n")
+    x, y, w = np.array([[0.5, 2], [1, -1], [-0.5, 1]]), np.array([1, -1, 1]), np.zeros(2)
+    for _ in range(4):
+        w -= ((1 / (1 + np.exp(-y * (x @ w))) - 1) * y) @ x / 3
+    found = P.train_point_file(spark, path, ",", 2, iterations=4, divisor=3.0, quarantine_path=bad)
+    assert [r.weight for r in found.orderBy("feature_index").collect()] == pytest.approx(list(w))
+    assert sorted((r.line, r.reason) for r in spark.read.parquet(bad).collect()) == [("1,2", "field_count"), ("1,2,x", "not_a_number")]
+    with pytest.raises(ValueError):
+        P.train_point_file(spark, path, ",", 2, divisor=0.0)
+
+
+def test_invalid_lines_are_quarantined_when_training(spark, sf0001, scratch_dir):
+    path = os.path.join(scratch_dir, "bad")
+    P.train_tsv_points(spark, sf0001, iterations=1, quarantine_path=path)
+    files = P.point_files(spark, sf0001).where("delimiter = '\t' AND dim = 6").select("file_id")
+    expected = P.point_line_rejects(spark, sf0001).join(files, "file_id", "left_semi")
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == sorted(map(tuple, expected.collect()))
