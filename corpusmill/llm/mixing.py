@@ -35,8 +35,10 @@ SEED = 11
 
 def count_words(text: Column) -> Column:
     """Words between ASCII white space; 0 for null."""
-    spaced = F.trim(F.translate(text, "\t\n\u000b\f\r", "     "))
-    return F.when(F.coalesce(F.length(spaced), F.lit(0)) == 0, 0).otherwise(F.size(F.split(spaced, " +"))).cast("long")
+    begun = F.ltrim(text, F.lit(" \t\n\u000b\f\r"))
+    # A letter for each word and the space after it.
+    marks = F.regexp_replace(begun, r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*", "x")
+    return F.coalesce(F.length(marks), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: float = MOST) -> DataFrame:
