@@ -43,6 +43,10 @@ LEAST_SHARE = 1e-6
 LEAST_GAIN = 10.0
 SMOOTHING = 2.0
 CHARACTERS = 0x110000 + 1
+CODE_BITS = 21
+#: Letters that a task counts at a time, and chances that it remembers.
+LETTERS = 2_000_000
+REMEMBERED = 1_000_000
 BLOCK_DOCS = 8_000
 START, STOP, END = "\n", " ", "end"
 
@@ -52,21 +56,35 @@ def split_words(text: str | None) -> list[str]:
     return [w.decode("utf-8") for w in (text or "").encode("utf-8").lower().split()]
 
 
-def letter_runs(words: Iterator[tuple[str, int]], depth: int = DEPTH) -> Counter:
-    """How often each (context, next symbol) stands in ``words``, pairs of a word and its count."""
-    found: Counter = Counter()
-    for word, count in words:
-        whole = START + word + STOP
-        for at in range(1, len(whole)):
-            for start in range(max(0, at - depth), at + 1):
-                found[whole[start:at], whole[at]] += count
-    return found
+def letter_runs(words: list[str], counts: np.ndarray, depth: int = DEPTH) -> pd.DataFrame:
+    """How often (``n``) each ``run``, a context and its next symbol, stands in ``words``, which have ``counts``.
+
+    A run gets its number from that of the run without its first letter, so
+    each length takes one sort of numbers.
+    """
+    letters = "".join(START + word + STOP for word in words)
+    codes = np.frombuffer(letters.encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    at = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    times = np.repeat(np.asarray(counts, dtype=np.int64), sizes)
+    ends, number, found = np.flatnonzero(at > 0), 0, []
+    for before in range(depth + 1):
+        if before:
+            inside = at[ends] >= before
+            ends, number = ends[inside], number[inside]
+        _, first, number = np.unique((number << CODE_BITS) | codes[ends - before], return_index=True, return_inverse=True)
+        n = np.zeros(len(first), dtype=np.int64)
+        np.add.at(n, number, times[ends])
+        runs = [letters[end - before:end + 1] for end in ends[first].tolist()]
+        found.append(pd.DataFrame({"run": runs, "n": n}))
+    return pd.concat(found)
 
 
 class SuffixTree:
     """States by context: log10 chances of next symbols, the factor for others, and the next shorter state."""
 
     def __init__(self, runs: pd.DataFrame, least_gain: float = LEAST_GAIN):
+        self.known: dict[str, float] = {}
         self.states: dict[str | None, tuple[dict[str, float], float, str | None]] = {None: ({}, -log10(CHARACTERS), None)}
         by_context: dict[str, dict[str, int]] = {}
         for context, symbol, n in zip(runs["context"], runs["symbol"], runs["n"]):
@@ -99,8 +117,16 @@ class SuffixTree:
 
     def word(self, word: str, depth: int = DEPTH) -> float:
         """log10 of the chance of a word and the space after it."""
-        whole = START + word + STOP
-        return sum(self.chance(self.longest(whole[max(0, at - depth):at]), whole[at]) for at in range(1, len(whole)))
+        whole, total = START + word + STOP, 0.0
+        for at in range(1, len(whole)):
+            run = whole[max(0, at - depth):at + 1]
+            chance = self.known.get(run)
+            if chance is None:
+                if len(self.known) > REMEMBERED:
+                    self.known.clear()
+                chance = self.known[run] = self.chance(self.longest(run[:-1]), run[-1])
+            total += chance
+        return total
 
 
 def _block_words(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -118,18 +144,16 @@ def _block_words(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _runs(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    found: Counter = Counter()
-
-    def rows() -> pd.DataFrame:
-        return pd.DataFrame({"context": [k[0] for k in found], "symbol": [k[1] for k in found], "n": list(found.values())})
-
+    held, letters = [], 0
     for part in parts:
-        found.update(letter_runs(zip(part["word"], part["n"])))
-        if len(found) > 500_000:
-            yield rows()
-            found.clear()
-    if found:
-        yield rows()
+        held.append(part)
+        letters += int(part["word"].str.len().sum())
+        if letters > LETTERS:
+            whole, held, letters = pd.concat(held), [], 0
+            yield letter_runs(whole["word"].tolist(), whole["n"].to_numpy())
+    if letters:
+        whole = pd.concat(held)
+        yield letter_runs(whole["word"].tolist(), whole["n"].to_numpy())
 
 
 def _letters(tree: SuffixTree):
@@ -170,8 +194,10 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", doc_id: s
     texts = rows.where(~F.col("held_out")).count()
     tokens, different = total[0] + texts, total[1] + (texts > 0)
 
-    runs = counts.where("n > 0").mapInPandas(_runs, "context string, symbol string, n long").groupBy("context", "symbol").agg(F.sum("n").alias("n"))
-    common = runs.where(F.col("n") >= LEAST_SHARE * total[2]).toPandas()
+    runs = counts.where("n > 0").mapInPandas(_runs, "run string, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    common = runs.where(F.col("n") >= LEAST_SHARE * total[2]).select(
+        F.expr("left(run, length(run) - 1)").alias("context"), F.expr("right(run, 1)").alias("symbol"), "n",
+    ).toPandas()
     ends = pd.DataFrame({"context": ["", START], "symbol": END, "n": texts})
     tree = SuffixTree(pd.concat([common, ends]) if texts else common)
     spelled = written(counts.mapInPandas(_letters(tree), "word string, n long, letters double"), "word-letters")

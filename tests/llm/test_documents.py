@@ -184,6 +184,20 @@ def test_licence_automaton_equals_brute_force():
         assert length == max(n for n in range(1, min(9, at + 1) + 1) if tuple(text[at - n + 1:at + 1]) in runs)
 
 
+def test_letter_runs_equal_brute_force():
+    rng = random.Random(3)
+    # A made-up alphabet with letters of one to four bytes.
+    words = list({"".join(rng.choices("abé文😀", k=rng.randint(1, 12))) for _ in range(300)})
+    expected = Counter()
+    for n, word in enumerate(words, 1):
+        whole = suffix_tree.START + word + suffix_tree.STOP
+        for end in range(1, len(whole)):
+            for start in range(max(0, end - 4), end + 1):
+                expected[whole[start:end + 1]] += n
+    found = suffix_tree.letter_runs(words, range(1, len(words) + 1), depth=4)
+    assert len(found) == len(expected) and dict(zip(found["run"], found["n"])) == expected
+
+
 def test_text_scores(spark):
     texts = ["The cat sat", "the dog sat", "the cat ran", None, "the bird"]
     rows = suffix_tree.score_texts(documents(spark, texts), F.col("doc_id") == 4).orderBy("id").collect()
