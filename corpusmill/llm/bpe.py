@@ -27,17 +27,22 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 #: Different pieces and words that a worker remembers before it starts anew.
 REMEMBERED = 400_000
-#: Characters that Python's split() takes for white space and the text rules don't.
-NOT_SPACE = re.compile("[\x1c-\x1f]")
-SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
-PLAIN = re.compile("([A-Za-z]+)([.,]*)")
+#: Characters that are split at as white space although the text rules don't take them for it.
+NOT_SPACE = "[\x1c-\x1f]"
+SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+#: Pieces that go through the text rules at a time.
+RULES_BLOCK = 2_000
+#: Characters, or token ids, in hand at a time.
+GROUP_SIZE = 8 << 20
 
 
 class WordTrie:
@@ -76,15 +81,21 @@ class WordTrie:
 
     def last_token(self, word: str, end: int, last: list[str], suffix: str = "") -> str:
         """The last token of ``word[:end]``, given those of all shorter beginnings."""
+        vocab, fits = self.vocab, self.fits
         for start in range(max(0, end - self.longest), end):
             token = word[start:end] + suffix
-            if token in self.vocab and (start == 0 or self.stays(last[start], token)):
-                return token
+            if token in vocab:
+                if not start:
+                    return token
+                known = fits.get((last[start], token))
+                if known or (known is None and self.stays(last[start], token)):
+                    return token
         raise ValueError(f"the vocabulary has no token for {word[end - 1]!r}")
 
     def encode(self, words: list[str]) -> dict[str, tuple[int, ...]]:
         """Token ids of each word."""
         found, last, before, ending = {}, [""], "", len(self.word_end)
+        vocab, last_token = self.vocab, self.last_token
         for word in sorted(words):
             shared = 0
             for a, b in zip(before, word):
@@ -93,14 +104,14 @@ class WordTrie:
                 shared += 1
             del last[shared + 1:]
             for end in range(len(last), len(word)):
-                last.append(self.last_token(word, end, last))
-            token, at = self.last_token(word, len(word), last, self.word_end), len(word)
-            ids = [self.vocab[token]]
-            at -= len(token) - ending
+                last.append(last_token(word, end, last))
+            token = last_token(word, len(word), last, self.word_end)
+            ids, at = [vocab[token]], len(word) - len(token) + ending
             while at:
-                ids.append(self.vocab[last[at]])
+                ids.append(vocab[last[at]])
                 at -= len(last[at])
-            found[word], before = tuple(reversed(ids)), word
+            ids.reverse()
+            found[word], before = tuple(ids), word
         return found
 
 
@@ -116,52 +127,74 @@ class TextCoder:
         self.normalize, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.find_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self.token = {i: t for t, i in (model["vocab"] | self.special).items()}
-        # Letters with marks behind them need no library call if these rules just lower their case and part them.
-        self.plain = self.split_piece("Ab.,") == ["ab", ".,"] and self.split_piece("Zy") == ["zy"]
+        tokens = {i: t for t, i in (model["vocab"] | self.special).items()}
+        self.tokens = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.string())
         self.words: dict[str, tuple[int, ...]] = {}
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.pieces: dict[str, tuple[int, ...]] = {"": ()}
 
-    def split_piece(self, piece: str) -> list[str]:
-        """Words of a piece of text, as the vocabulary spells them."""
-        return [w for w, _ in self.split(self.normalize(piece))]
+    def split_pieces(self, pieces: list[str]) -> tuple[list[str], list[int]]:
+        """Words of the pieces, as the vocabulary spells them, and the piece of each word.
 
-    def cut(self, text: str) -> list[str]:
-        return text.split() if not NOT_SPACE.search(text) else [p for p in SPACE.split(text) if p]
+        The rules never join what white space parts, so they take many pieces at once.
+        """
+        text = self.normalize(" ".join(pieces))
+        ends = np.cumsum([len(p) + 1 for p in text.split(" ")])
+        found = self.split(text)
+        return [w for w, _ in found], np.searchsorted(ends, [at for _, (at, _) in found], side="right").tolist()
 
-    def learn(self, pieces: set[str]) -> None:
+    def learn(self, pieces: list[str]) -> None:
         """Encode pieces of text without white space."""
         if len(self.pieces) > REMEMBERED:
             # What this batch has again is likely to be frequent.
-            self.pieces, self.words = {p: self.pieces[p] for p in pieces & self.pieces.keys()}, {}
-        split = {}
-        for piece in pieces - self.pieces.keys():
-            if self.plain and (found := PLAIN.fullmatch(piece)):
-                split[piece] = [w for w in (found[1].lower(), found[2]) if w]
-            elif "<" in piece and self.special:
-                parts = (part for part in self.find_special.split(piece) if part)
-                split[piece] = [w for part in parts for w in ([self.special[part]] if part in self.special else self.split_piece(part))]
-            else:
-                split[piece] = self.split_piece(piece)
-        new = {w for words in split.values() for w in words if isinstance(w, str)} - self.words.keys()
-        self.words |= self.trie.encode(list(new))
+            self.pieces = {p: self.pieces[p] for p in pieces if p in self.pieces} | {"": ()}
+        if len(self.words) > REMEMBERED:
+            self.words = {}
+        new = [p for p in pieces if p not in self.pieces]
+        marked = [p for p in new if "<" in p and self.find_special.search(p)] if self.special else []
+        if marked:
+            parts = {p: [part for part in self.find_special.split(p) if part] for p in marked}
+            self.learn(list({part for found in parts.values() for part in found if part not in self.special}))
+            for piece, found in parts.items():
+                self.pieces[piece] = tuple(chain.from_iterable(
+                    (self.special[part],) if part in self.special else self.pieces[part] for part in found
+                ))
+            new = [p for p in new if p not in parts]
+        split = [(block, *self.split_pieces(block)) for at in range(0, len(new), RULES_BLOCK) if (block := new[at:at + RULES_BLOCK])]
         known = self.words
-        for piece, words in split.items():
-            if len(words) == 1 and isinstance(words[0], str):
-                self.pieces[piece] = known[words[0]]
-            else:
-                self.pieces[piece] = tuple(i for w in words for i in ((w,) if isinstance(w, int) else known[w]))
-
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
+        known |= self.trie.encode(list({w for _, words, _ in split for w in words} - known.keys()))
+        for block, words, places in split:
+            ids = [()] * len(block)
+            for word, place in zip(words, places):
+                ids[place] += known[word]
+            self.pieces.update(zip(block, ids))
+
+    def cut(self, texts: pa.Array) -> pa.ListArray:
+        """The pieces between white space of each text, some of them empty."""
+        if pc.any(pc.match_substring_regex(texts, NOT_SPACE)).as_py():
+            return pa.array([SPACE.split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+        return pc.utf8_split_whitespace(texts)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """Token ids of each text."""
-        cut = [self.cut(t or "") for t in texts]
-        self.learn(set(chain.from_iterable(cut)))
-        get = self.pieces.__getitem__
-        return [list(chain.from_iterable(map(get, pieces))) for pieces in cut]
-
-    def decode(self, ids: list[int] | None) -> str:
+        cut = self.cut(pc.fill_null(texts.cast(pa.string()), ""))
+        pieces = cut.flatten().dictionary_encode()
+        different, places = pieces.dictionary.to_pylist(), pieces.indices.to_numpy()
+        self.learn(different)
+        ids = [self.pieces[p] for p in different]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        each = _lists(sizes, pa.array(list(chain.from_iterable(ids)), pa.int32()))
+        ends = np.concatenate(([0], np.cumsum(sizes[places])))
+        borders = cut.offsets.to_numpy()
+        return pa.ListArray.from_arrays(pa.array(ends[borders - borders[0]], pa.int32()), each.take(pieces.indices).flatten())
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
         """The tokens' own strings, joined by single spaces."""
-        return " ".join(map(self.token.__getitem__, ids or ()))
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        return pc.binary_join(_lists(sizes, self.tokens.take(ids.flatten())), " ")
+
+
+def _lists(sizes: np.ndarray, values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), values)
 
 
 @lru_cache(maxsize=2)
@@ -170,19 +203,15 @@ def _coder(file: str) -> TextCoder:
     return TextCoder(file)
 
 
-def _text_groups(column: pa.Array, characters: int = 4 << 20) -> Iterator[list]:
-    """Values in groups of limited total length, so that long texts don't meet in memory."""
-    group, size = [], 0
-    lists = pa.types.is_list(column.type)
-    for value in column:
-        # Numbers go through numpy, which makes Python objects of a whole array at once.
-        group.append(value.values.to_numpy(zero_copy_only=False).tolist() if lists and value.is_valid else value.as_py())
-        size += len(group[-1] or ())
-        if size >= characters:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
+def _groups(column: pa.Array) -> Iterator[pa.Array]:
+    """Slices of limited total length, so that long texts don't meet in memory."""
+    length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+    ends, at = np.cumsum(pc.fill_null(length(column), 0).to_numpy(), dtype=np.int64), 0
+    while at < len(column):
+        before = ends[at - 1] if at else 0
+        end = max(at + 1, int(np.searchsorted(ends, before + GROUP_SIZE, side="right")))
+        yield column.slice(at, end - at)
+        at = end
 
 
 def _with_column(df: DataFrame, name: str, data_type: str, source: str, make) -> DataFrame:
@@ -194,7 +223,7 @@ def _with_column(df: DataFrame, name: str, data_type: str, source: str, make) ->
         for part in parts:
             at, values = 0, part.column(source)
             rest = part.select([f.name for f in kept])
-            for group in _text_groups(values):
+            for group in _groups(values):
                 made = make(group)
                 yield pa.RecordBatch.from_arrays(
                     [*rest.slice(at, len(group)).columns, made], names=[*rest.schema.names, name]
@@ -212,22 +241,10 @@ def read_vocabulary(path: str) -> str:
 def encode(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``df`` with ``ids``, the token ids of ``text``; ``vocabulary`` is the path of the JSON file."""
     file = df.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
-
-    def make(texts: list[str | None]) -> pa.Array:
-        found = _coder(file.value).encode(texts)
-        ends = [0]
-        for tokens in found:
-            ends.append(ends[-1] + len(tokens))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(list(chain.from_iterable(found)), pa.int32()))
-
-    return _with_column(df, ids, "array<int>", text, make)
+    return _with_column(df, ids, "array<int>", text, lambda texts: _coder(file.value).encode(texts))
 
 
 def decode(df: DataFrame, vocabulary: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """``df`` with ``text``, the decoded token ids."""
     file = df.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
-
-    def make(tokens: list[list[int] | None]) -> pa.Array:
-        return pa.array([_coder(file.value).decode(t) for t in tokens], pa.string())
-
-    return _with_column(df, text, "string", ids, make)
+    return _with_column(df, text, "string", ids, lambda tokens: _coder(file.value).decode(tokens))
