@@ -108,6 +108,13 @@ def word_line_frequency(lines: DataFrame, tokenizer: str = "whitespace") -> Data
     )
 
 
+def word_index(lines: DataFrame, tokenizer: str = "whitespace") -> DataFrame:
+    """(word, file_id, line_nos): in ascending order, the lines of a file that contain the word."""
+    distinct_tokens = F.array_distinct(split_tokens(F.col("line"), tokenizer))
+    places = lines.select("file_id", "line_no", F.explode(distinct_tokens).alias("word"))
+    return places.groupBy("word", "file_id").agg(F.array_sort(F.collect_list("line_no")).alias("line_nos"))
+
+
 def tokenizer_comparison(lines: DataFrame) -> DataFrame:
     """(word, count_space, count_whitespace): both tokenizers' counts side by side.
 

@@ -7,10 +7,13 @@ holding the line's latest text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill import workspace
+from corpusmill.operators import entries as E
 from corpusmill.operators import lines as L
 from corpusmill.operators import matching as M
 from corpusmill.operators import words as W
@@ -70,6 +73,15 @@ def word_count_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.word_count(lines, "space", by=["kind"])
 
 
+def _utc_day(written_at: str = "written_at") -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_micros(written_at) / 86_400_000_000).cast("int"))
+
+
+def word_count_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(day, word, count) with single-space tokens per UTC day written; lines without a time fall under null day."""
+    return W.word_count(_lines(spark, tables_dir).withColumn("day", _utc_day()), "space", by=["day"])
+
+
 def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """(rank, word, count): the k most frequent whitespace-run words, '' left out."""
     return W.top_words(word_count_whitespace(spark, tables_dir), k)
@@ -106,12 +118,41 @@ def lookup_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.lookup_counts(_lines(spark, tables_dir), terms, "whitespace")
 
 
+def word_index(spark: SparkSession, tables_dir: str, index_path: str | None = None) -> DataFrame:
+    """(word, file_id, line_nos): the lines of each file that hold a whitespace-run token.
+
+    The index is written to ``index_path`` (a new folder by default) and read
+    back from there. Each of its files is sorted by word, so a search for a word
+    skips most row groups.
+    """
+    path = index_path or workspace.fresh_dir(spark, "word-index")
+    index = W.word_index(_lines(spark, tables_dir), "whitespace")
+    index.sortWithinPartitions("word", "file_id").write.mode("errorifexists").parquet(path)
+    return spark.read.schema(index.schema).parquet(path)
+
+
+def log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(file_id, line_no, logged_at, level, worker, n_lines, text): log lines with the lines that continue them."""
+    logs = _kinds(spark, tables_dir).where(F.col("kind") == "log").select("file_id")
+    return E.log_entries(_lines(spark, tables_dir).join(logs, "file_id", "left_semi"))
+
+
+def _reported(report: DataFrame, name: str, text: Callable[[DataFrame], str]) -> DataFrame:
+    """Print a small report; its rows are stored first, so they are worked out once."""
+    path = workspace.fresh_dir(report.sparkSession, name)
+    report.write.parquet(path)
+    stored = report.sparkSession.read.schema(report.schema).parquet(path)
+    print(text(stored))
+    return stored
+
+
 def the_and_a_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(word, count) of the tokens 'the' and 'a' under whitespace-run tokens."""
+    """(word, count) of the tokens 'the' and 'a' under whitespace-run tokens, also printed."""
     tokens = W.tokenize(_lines(spark, tables_dir), [], "whitespace", with_pos=False)
     # Two sums in one pass: only one row per task is shuffled.
     counts = tokens.agg(*[F.count_if(F.col("word") == w).alias(w) for w in ("the", "a")])
-    return counts.select(F.inline(F.array(*[F.struct(F.lit(w).alias("word"), F.col(w).alias("count")) for w in ("the", "a")])))
+    rows = F.array(*[F.struct(F.lit(w).alias("word"), F.col(w).alias("count")) for w in ("the", "a")])
+    return _reported(counts.select(F.inline(rows)), "the-and-a", format_the_and_a)
 
 
 def format_the_and_a(report: DataFrame) -> str:
@@ -191,8 +232,23 @@ def _needle_counts(lines: DataFrame, by: list[str]) -> DataFrame:
 
 
 def lines_with_a_and_b(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(needle, n_lines): corpus lines containing 'a' and lines containing 'b'."""
-    return _needle_counts(_lines(spark, tables_dir), []).select("needle", "n_lines")
+    """(needle, n_lines): corpus lines containing 'a' and lines containing 'b', also printed."""
+    counts = _needle_counts(_lines(spark, tables_dir), []).select("needle", "n_lines")
+    return _reported(counts, "line-matches", format_lines_with_a_and_b)
+
+
+def line_match_report_per_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(kind, needle, n_lines): lines with 'a' and with 'b' per kind of file, also printed.
+
+    Every catalogued kind has both rows; lines of uncatalogued files fall under
+    null kind.
+    """
+    kinds = _kinds(spark, tables_dir)
+    counts = _needle_counts(_lines(spark, tables_dir).join(kinds, "file_id", "left"), ["kind"])
+    needles = F.explode(F.array(*[F.lit(n) for _, n in NEEDLES])).alias("needle")
+    none = kinds.select("kind").distinct().select("kind", needles, F.lit(0).cast("bigint").alias("n_lines"))
+    report = counts.select("kind", "needle", "n_lines").unionByName(none).groupBy("kind", "needle").agg(F.sum("n_lines").alias("n_lines"))
+    return _reported(report, "line-matches-per-kind", format_line_matches_per_kind)
 
 
 def format_lines_with_a_and_b(report: DataFrame) -> str:
@@ -201,12 +257,17 @@ def format_lines_with_a_and_b(report: DataFrame) -> str:
     return f"Lines with a: {counts.get('a', 0)}, Lines with b: {counts.get('b', 0)}"
 
 
+def format_line_matches_per_kind(report: DataFrame) -> str:
+    """One line per kind: 'log: Lines with a: N, Lines with b: M'."""
+    counts: dict[str | None, dict[str, int]] = {}
+    for r in report.orderBy("kind").collect():
+        counts.setdefault(r["kind"], {})[r["needle"]] = r["n_lines"]
+    return "\n".join(f"{kind or 'unknown'}: Lines with a: {n['a']}, Lines with b: {n['b']}" for kind, n in counts.items())
+
+
 def match_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(day, needle, n_lines, n_total): lines with 'a' and 'b' per UTC day written."""
-    lines = _lines(spark, tables_dir)
-    micros_per_day = 86_400_000_000
-    day = F.date_from_unix_date(F.floor(F.unix_micros("written_at") / micros_per_day).cast("int"))
-    return _needle_counts(lines.withColumn("day", day), ["day"])
+    return _needle_counts(_lines(spark, tables_dir).withColumn("day", _utc_day()), ["day"])
 
 
 # ------------------------------------------------------------ text files

@@ -179,3 +179,35 @@ SELECT day, n.needle, count(*) FILTER (WHERE contains(line, n.needle))::BIGINT A
 FROM d CROSS JOIN (VALUES ('a'), ('b')) AS n(needle)
 GROUP BY day, n.needle
 """
+
+WORD_COUNT_BY_DAY = _with(CURRENT_LINES_CTE) + f"""
+SELECT day, word, count(*)::BIGINT AS count
+FROM (SELECT CAST(timezone('UTC', written_at) AS DATE) AS day, unnest({space_tokens()}) AS word FROM cur)
+GROUP BY day, word
+"""
+
+LINE_MATCH_REPORT_PER_KIND = _with(CURRENT_LINES_CTE) + """
+, k AS (SELECT kind, line FROM cur LEFT JOIN corpus_files USING (file_id) UNION ALL SELECT kind, NULL FROM corpus_files)
+SELECT kind, needle, count(*) FILTER (WHERE contains(line, needle))::BIGINT AS n_lines
+FROM k CROSS JOIN (VALUES ('a'), ('b')) AS n(needle) GROUP BY kind, needle
+"""
+
+WORD_INDEX = _with(CURRENT_LINES_CTE, WS_TOKENS_CTE) + """
+SELECT word, file_id, list(DISTINCT line_no ORDER BY line_no) AS line_nos FROM tok GROUP BY word, file_id
+"""
+
+LOG_ENTRIES = _with(CURRENT_LINES_CTE) + r"""
+, parsed AS (
+  SELECT file_id, line_no, line,
+    regexp_extract(line, '^ *([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}) ([A-Z]+) \[([^\]]+)\]',
+                   ['stamp', 'level', 'worker']) AS p
+  FROM cur JOIN corpus_files USING (file_id) WHERE kind = 'log')
+, dated AS (SELECT *, try_strptime(p.stamp, '%Y-%m-%d %H:%M:%S,%g') AS stamped FROM parsed)
+, numbered AS (
+  SELECT *, count(stamped) OVER (PARTITION BY file_id ORDER BY line_no) AS entry FROM dated)
+SELECT file_id, min(line_no) AS line_no, timezone('UTC', min_by(stamped, line_no)) AS logged_at,
+       min_by(p.level, line_no) FILTER (WHERE stamped IS NOT NULL) AS level,
+       min_by(p.worker, line_no) FILTER (WHERE stamped IS NOT NULL) AS worker,
+       count(*)::BIGINT AS n_lines, string_agg(line, chr(10) ORDER BY line_no) AS text
+FROM numbered GROUP BY file_id, entry
+"""

@@ -8,7 +8,7 @@ rejected with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusmill import workspace
@@ -203,6 +203,49 @@ def fit_logistic_scaled_per_file(spark: SparkSession, tables_dir: str, iteration
     return _fit_files(spark, tables_dir, iterations, "zero")
 
 
+def choose_step_divisor(spark: SparkSession, tables_dir: str, multiples: tuple[float, ...] = (0.1, 1.0, 10.0, 100.0),
+                        folds: int = 5, iterations: int = 10) -> DataFrame:
+    """(file_id, multiple, n_points, held_out_loss, best): how well each step divisor predicts points it didn't train on.
+
+    A divisor is a multiple of the number of training points. Each one is tried
+    ``folds`` times per file, with another part of the lines held out; ``best``
+    marks the smallest multiple with the least loss. All trials train at once.
+    """
+    fold = F.pmod(F.col("line_no"), F.lit(folds))
+    trial = lambda k: F.col("file_id") * folds + k
+    points = parse_point_lines(spark, tables_dir).select("file_id", fold.alias("fold"), "y", "x")
+    path = workspace.fresh_dir(spark, "folded-points")
+    points.write.parquet(path)
+    points = spark.read.schema(points.schema).parquet(path)
+    others = F.explode(F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda k: k != F.col("fold"))).alias("held")
+    training = points.select("file_id", "y", "x", others).select(trial(F.col("held")).alias("group_id"), "y", "x")
+
+    files = point_files(spark, tables_dir).select("file_id", "dim")
+    sizes = points.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_points"), *[F.count_if(F.col("fold") != k).alias(f"n{k}") for k in range(folds)])
+    trials = F.array(*[
+        F.struct(F.lit(k).alias("k"), F.lit(i).alias("i"), (F.lit(m) * F.greatest(f"n{k}", F.lit(1))).alias("divisor"))
+        for k in range(folds) for i, m in enumerate(multiples)
+    ])
+    models = sizes.join(files, "file_id").select("file_id", "dim", F.inline(trials)).select(
+        (trial(F.col("k")) * len(multiples) + F.col("i")).alias("model_id"), trial(F.col("k")).alias("group_id"), "dim",
+        F.lit(iterations).alias("iterations"), "divisor", F.array_repeat(F.lit(0.0), F.col("dim")).alias("w"),
+    )
+    result = LR.train(spark, training, models, max_dim(files), final_loss=False)
+    trained = LR.final_weights(spark, result).withColumn("i", F.pmod("model_id", F.lit(len(multiples))))
+    losses = (
+        points.withColumn("group_id", trial(F.col("fold"))).join(trained, "group_id")
+        .select("file_id", "i", "y", LR.dot(F.col("w"), F.col("x")).alias("margin"))
+        .groupBy("file_id", "i").agg(F.count(F.lit(1)).alias("n_points"), F.sum(LR.log_loss(F.col("y"), F.col("margin"))).alias("held_out_loss"))
+    )
+    multiple = F.get(F.array(*map(F.lit, multiples)), F.col("i").cast("int"))
+    file = Window.partitionBy("file_id")
+    good = F.col("held_out_loss") <= F.min("held_out_loss").over(file) * (1 + 1e-9)
+    return losses.select("file_id", multiple.alias("multiple"), "n_points", "held_out_loss", good.alias("good")).select(
+        "file_id", "multiple", "n_points", "held_out_loss",
+        F.col("multiple").eqNullSafe(F.min(F.when(F.col("good"), F.col("multiple"))).over(file)).alias("best"),
+    )
+
+
 def train_tsv_points(spark: SparkSession, tables_dir: str, iterations: int = 3,
                      quarantine_path: str | None = None) -> DataFrame:
     """Classic tab-separated training: 6-feature tab files, 3 unit steps from the seed-42 start.

@@ -31,6 +31,10 @@ CASES = [
     ("match_counts_per_file", C.match_counts_per_file, Q.MATCH_COUNTS_PER_FILE),
     ("lines_with_a_and_b", C.lines_with_a_and_b, Q.LINES_WITH_A_AND_B),
     ("match_counts_by_day", C.match_counts_by_day, Q.MATCH_COUNTS_BY_DAY),
+    ("word_count_by_day", C.word_count_by_day, Q.WORD_COUNT_BY_DAY),
+    ("line_match_report_per_kind", C.line_match_report_per_kind, Q.LINE_MATCH_REPORT_PER_KIND),
+    ("word_index", C.word_index, Q.WORD_INDEX),
+    ("log_entries", C.log_entries, Q.LOG_ENTRIES),
 ]
 
 
@@ -49,11 +53,29 @@ def test_line_term_counts_flat(spark, request, which):
     assert_same(flat, tables, Q.LINE_TERM_COUNTS_FLAT)
 
 
-def test_classic_printouts(spark, sf001):
-    text = C.format_lines_with_a_and_b(C.lines_with_a_and_b(spark, sf001))
-    assert text.startswith("Lines with a: ") and ", Lines with b: " in text
-    text = C.format_the_and_a(C.the_and_a_report(spark, sf001))
-    assert text.splitlines()[0].startswith("Count of the: ")
+def test_reports_are_printed(spark, sf001, capsys):
+    counts = {r.needle: r.n_lines for r in C.lines_with_a_and_b(spark, sf001).collect()}
+    assert f"Lines with a: {counts['a']}, Lines with b: {counts['b']}" in capsys.readouterr().out
+    counts = {r.word: r["count"] for r in C.the_and_a_report(spark, sf001).collect()}
+    assert f"Count of the: {counts['the']}\nCount of a: {counts['a']}" in capsys.readouterr().out
+    C.line_match_report_per_kind(spark, sf001)
+    assert "log: Lines with a: " in capsys.readouterr().out
+
+
+def test_log_entries_span_blocks(spark, monkeypatch):
+    from corpusmill.operators import entries
+
+    monkeypatch.setattr(entries, "BLOCK_LINES", 2)
+    # Log lines made up for the test.
+    texts = ["lost", " 2026-03-01 00:00:01,500 WARN [w 1] slow", None, "more", "", "2026-02-30 00:00:00,000 INFO [w] no such day",
+             "2026-03-01 00:00:02,000 INFO [w-2] done"]
+    lines = spark.createDataFrame([(1, 3 * i, t) for i, t in enumerate(texts)], "file_id BIGINT, line_no BIGINT, line STRING")
+    found = entries.log_entries(lines).orderBy("line_no").selectExpr("line_no", "unix_millis(logged_at) AS at", "level", "worker", "n_lines", "text")
+    assert [tuple(r) for r in found.collect()] == [
+        (0, None, None, None, 1, "lost"),
+        (3, 1772323201500, "WARN", "w 1", 5, "\n".join([texts[1], "more", "", texts[5]])),
+        (18, 1772323202000, "INFO", "w-2", 1, texts[6]),
+    ]
 
 
 def test_term_batches_match_single_pass(spark, monkeypatch):

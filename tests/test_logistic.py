@@ -102,6 +102,28 @@ def test_per_file_fits_match_replay(spark, request, which):
         np.testing.assert_allclose(got, want, rtol=1e-9, atol=1e-12)
 
 
+def test_step_divisor_is_chosen_on_held_out_points(spark, odd):
+    rows = P.parse_point_lines(spark, odd).collect()
+    found = {(r.file_id, r.multiple): r for r in P.choose_step_divisor(spark, odd).collect()}
+    files = {r.file_id for r in rows}
+    assert set(found) == {(f, m) for f in files for m in (0.1, 1.0, 10.0, 100.0)}
+    for file_id in files:
+        points = [r for r in rows if r.file_id == file_id]
+        x, y = np.array([r.x for r in points]), np.array([r.y for r in points])
+        fold, losses = np.array([r.line_no % 5 for r in points]), {}
+        for multiple in (0.1, 1.0, 10.0, 100.0):
+            losses[multiple] = 0.0
+            for held in range(5):
+                out = fold == held
+                with np.errstate(over="ignore"):
+                    w = replay(x[~out], y[~out], np.zeros(x.shape[1]), 10, multiple * max((~out).sum(), 1))[-1][0]
+                losses[multiple] += np.logaddexp(0, -y[out] * (x[out] @ w)).sum()
+            assert found[file_id, multiple].held_out_loss == pytest.approx(losses[multiple], rel=1e-6)
+            assert found[file_id, multiple].n_points == len(points)
+        best = min(m for m in losses if losses[m] <= min(losses.values()) * (1 + 1e-9))
+        assert [m for m in losses if found[file_id, m].best] == [best]
+
+
 def test_tsv_training_covers_only_tab_files(spark, sf001):
     files = P.point_files(spark, sf001)
     tab6 = {r.file_id for r in files.where((F.col("delimiter") == "\t") & (F.col("dim") == 6)).collect()}
