@@ -35,14 +35,14 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 #: Different pieces and words that a worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Characters that are split at as white space although the text rules don't take them for it.
 NOT_SPACE = "[\x1c-\x1f]"
 SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 #: Pieces that go through the text rules at a time.
 RULES_BLOCK = 2_000
 #: Characters, or token ids, in hand at a time.
-GROUP_SIZE = 8 << 20
+GROUP_SIZE = 4 << 20
 
 
 class WordTrie:
@@ -52,7 +52,12 @@ class WordTrie:
         self.vocab, self.word_end = vocab, word_end
         self.rank = {pair: i for i, pair in enumerate(merges)}
         self.parts = {a + b: (a, b) for a, b in merges}
-        self.longest = max(map(len, vocab))
+        # The length of the longest token with the same last letters; tokens of one or two letters aren't listed.
+        self.longest: dict[str, int] = {}
+        for token in vocab:
+            for letters in {3, 3 + len(word_end)}:
+                if len(token) >= letters:
+                    self.longest[token[-letters:]] = max(len(token), self.longest.get(token[-letters:], 0))
         self.fits: dict[tuple[str, str], bool] = {}
 
     def edge(self, token: str, side: int) -> list[tuple[str, float]]:
@@ -74,7 +79,7 @@ class WordTrie:
                 (rank := self.rank.get((a, b))) is not None and rank < a_until and rank <= b_until
                 for a, a_until in self.edge(left, 1) for b, b_until in starts
             )
-            if len(self.fits) > 4 * REMEMBERED:
+            if len(self.fits) > 2 * REMEMBERED:
                 self.fits.clear()
             self.fits[left, right] = known
         return known
@@ -82,7 +87,8 @@ class WordTrie:
     def last_token(self, word: str, end: int, last: list[str], suffix: str = "") -> str:
         """The last token of ``word[:end]``, given those of all shorter beginnings."""
         vocab, fits = self.vocab, self.fits
-        for start in range(max(0, end - self.longest), end):
+        longest = self.longest.get(word[max(0, end - 3):end] + suffix, 2)
+        for start in range(max(0, end - longest), end):
             token = word[start:end] + suffix
             if token in vocab:
                 if not start:
