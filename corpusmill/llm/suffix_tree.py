@@ -1,24 +1,17 @@
 """Scoring texts with a probabilistic suffix tree.
 
-The model writes a text word by word, and a word letter by letter up to the
-space that ends it; an end mark closes the text. The next letter depends on the
-longest known context: up to ``DEPTH`` symbols back, no further than the start
-of the word. A context gets a state of its own only if its next letters differ
-enough from those of the shorter context (a likelihood-ratio test). A state's
-distribution is smoothed with that of the next shorter state, down to equal
-chances for all characters. A whole word is the last and longest context: its
-own count, smoothed with the chance that the tree gives to its letters. A word
-that training texts don't have counts as one event, "an unknown word", as it
-does in plain word frequencies; its chance is what the tree gives to all letter
-strings that aren't known words.
-
-Letter counts come from the word counts of all training texts. What a task must
-hold is bounded: a run of letters counts only if it makes up ``LEAST_SHARE`` of
-all letters or more, so there are at most ``1 / LEAST_SHARE`` runs of a length.
-
-Word counts have no such bound and are never sent to all tasks. Documents are
-dealt into blocks, each block asks for its different words once, and the
-answers meet the block's texts again.
+The model writes a text letter by letter: its words with one space between them,
+then an end mark. The next letter depends on the longest known context, up to
+``DEPTH`` letters back, across spaces into the words before. A context gets a
+state of its own only if its next letters differ enough from those of the
+shorter context (a likelihood-ratio test). A state's distribution is smoothed
+with that of the next shorter state, down to equal chances for all characters.
+
+Neither the runs of letters nor the states have a bound, so no task and no
+driver holds them all. Documents are dealt into blocks, and each block asks once
+for its different words and runs. Runs meet in one task with all others whose
+contexts end alike, which is all that the test and the smoothing of longer
+contexts need. The answers then meet the block's texts again.
 
 Odd input: null and empty texts consist of the end mark. A null id counts as
 training text if ``held_out`` is null for it. Without training texts all
@@ -29,7 +22,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from math import log, log10
+from math import log10
 
 import numpy as np
 import pandas as pd
@@ -39,16 +32,17 @@ from pyspark.sql import functions as F
 from corpusmill.llm.tables import written
 
 DEPTH = 6
-LEAST_SHARE = 1e-6
+#: Contexts up to this length are judged on short runs, longer ones on whole runs.
+SHORT = 3
 LEAST_GAIN = 10.0
 SMOOTHING = 2.0
 CHARACTERS = 0x110000 + 1
 CODE_BITS = 21
-#: Letters that a task counts at a time, and chances that it remembers.
-LETTERS = 2_000_000
-REMEMBERED = 1_000_000
 BLOCK_DOCS = 8_000
-START, STOP, END = "\n", " ", "end"
+#: Runs that a task judges at a time, about.
+TASK_RUNS = 1_000_000
+#: Stands before and after each text; no word has it.
+EDGE = "\n"
 
 
 def split_words(text: str | None) -> list[str]:
@@ -56,123 +50,135 @@ def split_words(text: str | None) -> list[str]:
     return [w.decode("utf-8") for w in (text or "").encode("utf-8").lower().split()]
 
 
-def letter_runs(words: list[str], counts: np.ndarray, depth: int = DEPTH) -> pd.DataFrame:
-    """How often (``n``) each ``run``, a context and its next symbol, stands in ``words``, which have ``counts``.
+def _codes(letters: str) -> np.ndarray:
+    return np.frombuffer(letters.encode("utf-32-le"), dtype=np.uint32)
 
-    A run gets its number from that of the run without its first letter, so
-    each length takes one sort of numbers.
+
+class BlockRuns:
+    """The runs of ``depth`` letters and the next one at all places of some texts.
+
+    Runs are numbered in the order of their letters, so equal texts give equal
+    numbers, in whatever order they come.
+    """
+
+    def __init__(self, texts: list[list[str]], depth: int = DEPTH):
+        bodies = [" ".join(words) for words in texts]
+        self.depth, self.sizes = depth, np.array([len(b) + 1 for b in bodies], dtype=np.int64)
+        codes = _codes(EDGE * depth + "".join(body + EDGE * depth for body in bodies))
+        seen = np.zeros(CHARACTERS, dtype=bool)
+        seen[codes] = True
+        self.letters = np.flatnonzero(seen).astype(np.uint32)
+        codes = (np.cumsum(seen, dtype=np.int32) - 1)[codes]
+        #: Numbers that grew too large were replaced by their places in these tables.
+        self.tables: dict[int, np.ndarray] = {}
+        base, most, places = len(self.letters), 1, len(codes) - depth
+        number = np.zeros(places, dtype=np.int64)
+        for back in range(depth, -1, -1):
+            if most * base >= 1 << 62:
+                self.tables[back], number = np.unique(number, return_inverse=True)
+                most = len(self.tables[back])
+            number *= base
+            number += codes[depth - back:depth - back + places]
+            most *= base
+        # A text's places end with its end mark; the other marks before the next text are none.
+        self.starts = np.cumsum(self.sizes + depth - 1) - (self.sizes + depth - 1)
+        self.number = number
+
+    def of(self, text: int) -> np.ndarray:
+        return self.number[self.starts[text]:self.starts[text] + self.sizes[text]]
+
+    def different(self, texts: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The different numbers in ``texts``, in order, and how often each stands there."""
+        return np.unique(np.concatenate([self.of(t) for t in texts] or [self.number[:0]]), return_counts=True)
+
+    def spelled(self, numbers: np.ndarray) -> list[str]:
+        width, base = self.depth + 1, len(self.letters)
+        codes = np.empty((len(numbers), width), dtype=np.uint32)
+        for back in range(width):
+            codes[:, self.depth - back] = self.letters[numbers % base]
+            numbers = numbers // base
+            if back in self.tables:
+                numbers = self.tables[back][numbers]
+        letters = codes.tobytes().decode("utf-32-le")
+        return [letters[at:at + width] for at in range(0, len(letters), width)]
+
+
+def next_chances(runs: list[str], n: np.ndarray, before: np.ndarray, shortest: int) -> np.ndarray:
+    """Chance of each run's last letter after the others, which are its context.
+
+    ``n`` tells how often training texts have each run, ``before`` the chance
+    after the context's last ``shortest - 1`` letters. ``runs`` are different,
+    and all those with the same last ``shortest`` letters of context are there.
     """
-    letters = "".join(START + word + STOP for word in words)
-    codes = np.frombuffer(letters.encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
-    at = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    times = np.repeat(np.asarray(counts, dtype=np.int64), sizes)
-    ends, number, found = np.flatnonzero(at > 0), 0, []
-    for before in range(depth + 1):
-        if before:
-            inside = at[ends] >= before
-            ends, number = ends[inside], number[inside]
-        _, first, number = np.unique((number << CODE_BITS) | codes[ends - before], return_index=True, return_inverse=True)
-        n = np.zeros(len(first), dtype=np.int64)
-        np.add.at(n, number, times[ends])
-        runs = [letters[end - before:end + 1] for end in ends[first].tolist()]
-        found.append(pd.DataFrame({"run": runs, "n": n}))
-    return pd.concat(found)
-
-
-class SuffixTree:
-    """States by context: log10 chances of next symbols, the factor for others, and the next shorter state."""
-
-    def __init__(self, runs: pd.DataFrame, least_gain: float = LEAST_GAIN):
-        self.known: dict[str, float] = {}
-        self.states: dict[str | None, tuple[dict[str, float], float, str | None]] = {None: ({}, -log10(CHARACTERS), None)}
-        by_context: dict[str, dict[str, int]] = {}
-        for context, symbol, n in zip(runs["context"], runs["symbol"], runs["n"]):
-            by_context.setdefault(context, {})[symbol] = n
-        for context in sorted(by_context, key=lambda c: (len(c), c)):
-            counts, shorter = by_context[context], self.longest(context)
-            total = sum(counts.values())
-            before = {s: 10 ** self.chance(shorter, s) for s in counts}
-            gain = sum(n * log(n / total / before[s]) for s, n in counts.items())
-            if gain >= least_gain or not context:
-                chances = {s: log10((n + SMOOTHING * before[s]) / (total + SMOOTHING)) for s, n in counts.items()}
-                self.states[context] = (chances, log10(SMOOTHING / (total + SMOOTHING)), shorter)
-
-    def longest(self, context: str) -> str | None:
-        """The longest suffix of ``context`` that has a state."""
-        for start in range(len(context) + 1):
-            if context[start:] in self.states:
-                return context[start:]
-        return None
-
-    def chance(self, state: str | None, symbol: str) -> float:
-        """log10 of the chance of ``symbol`` in ``state``."""
-        total = 0.0
-        while state is not None:
-            chances, other, shorter = self.states[state]
-            if symbol in chances:
-                return total + chances[symbol]
-            total, state = total + other, shorter
-        return total + self.states[None][1]
-
-    def word(self, word: str, depth: int = DEPTH) -> float:
-        """log10 of the chance of a word and the space after it."""
-        whole, total = START + word + STOP, 0.0
-        for at in range(1, len(whole)):
-            run = whole[max(0, at - depth):at + 1]
-            chance = self.known.get(run)
-            if chance is None:
-                if len(self.known) > REMEMBERED:
-                    self.known.clear()
-                chance = self.known[run] = self.chance(self.longest(run[:-1]), run[-1])
-            total += chance
-        return total
-
-
-def _block_words(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The different words of each block, with how often training texts have them."""
-    for part in parts:
-        for block, docs in part.groupby("block"):
-            trained, asked = Counter(), set()
-            for text, held_out in zip(docs["text"], docs["held_out"]):
-                if held_out:
-                    asked.update(split_words(text))
-                else:
-                    trained.update(split_words(text))
-            words = [*trained, *(asked - trained.keys())]
-            yield pd.DataFrame({"block": block, "word": words, "n": [trained[w] for w in words]})
-
-
-def _runs(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    held, letters = [], 0
-    for part in parts:
-        held.append(part)
-        letters += int(part["word"].str.len().sum())
-        if letters > LETTERS:
-            whole, held, letters = pd.concat(held), [], 0
-            yield letter_runs(whole["word"].tolist(), whole["n"].to_numpy())
-    if letters:
-        whole = pd.concat(held)
-        yield letter_runs(whole["word"].tolist(), whole["n"].to_numpy())
-
-
-def _letters(tree: SuffixTree):
-    def score(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            yield part.assign(letters=[tree.word(w) for w in part["word"]])
-
-    return score
-
-
-def _text_scores(docs: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-    """Sums over each text's words."""
-    place = {w: i for i, w in enumerate(words["word"])}
-    count, chance = words["n"].to_numpy(), words["chance"].to_numpy()
+    codes = _codes("".join(runs)).reshape(len(runs), -1).astype(np.int64)
+    last, context, chance = codes[:, -1], np.zeros(len(runs), dtype=np.int64), before
+    for length in range(1, codes.shape[1]):
+        _, context = np.unique((context << CODE_BITS) | codes[:, -1 - length], return_inverse=True)
+        if length < shortest:
+            continue
+        _, first, run = np.unique((context << CODE_BITS) | last, return_index=True, return_inverse=True)
+        count, shorter, owner = np.bincount(run, n), chance[first], context[first]
+        total = np.bincount(owner, count)[owner]
+        share = np.where(count > 0, count / np.maximum(total, 1), shorter)
+        state = np.bincount(owner, count * np.log(share / shorter)) >= LEAST_GAIN
+        chance = np.where(state[owner], (count + SMOOTHING * shorter) / (total + SMOOTHING), shorter)[run]
+    return chance
+
+
+def _judged(shortest: int):
+    def judge(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = [part for part in parts if len(part)]
+        if held:
+            runs = pd.concat(held)
+            chance = next_chances(runs["run"].tolist(), runs["n"].to_numpy(), runs["chance"].to_numpy(), shortest)
+            yield pd.DataFrame({"run": runs["run"], "chance": chance})
+
+    return judge
+
+
+def run_chances(runs: DataFrame) -> DataFrame:
+    """``run`` and ``chance`` of its last letter, from different runs of ``DEPTH + 1`` letters with their counts ``n``."""
+    size, total = runs.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    ending = lambda length: F.expr(f"right(run, {length})")
+    alone = runs.groupBy(ending(1).alias("ending")).agg(((F.sum("n") + SMOOTHING / CHARACTERS) / (total + SMOOTHING)).alias("chance"))
+    short = runs.groupBy(ending(SHORT + 1).alias("run")).agg(F.sum("n").alias("n")).withColumn("ending", ending(1)).join(alone, "ending")
+    short = short.repartition(F.expr("left(right(run, 2), 1)")).select("run", "n", "chance").mapInPandas(_judged(1), "run string, chance double")
+    long = runs.withColumn("ending", ending(SHORT + 1)).join(short.withColumnRenamed("run", "ending"), "ending")
+    long = long.repartition(1 + size // TASK_RUNS, F.expr(f"left(right(run, {SHORT + 2}), {SHORT + 1})"))
+    return long.select("run", "n", "chance").mapInPandas(_judged(SHORT + 1), "run string, chance double")
+
+
+def _asked(docs: pd.DataFrame) -> pd.DataFrame:
+    """A block's different words and runs in order, with how often its training texts have them."""
+    texts, held_out = [split_words(t) for t in docs["text"]], docs["held_out"].tolist()
+    trained = Counter(w for words, held in zip(texts, held_out) if not held for w in words)
+    words = sorted({w for words in texts for w in words})
+    runs = BlockRuns(texts)
+    numbers, _ = runs.different(range(len(texts)))
+    known, times = runs.different([i for i, held in enumerate(held_out) if not held])
+    n = np.zeros(len(numbers), dtype=np.int64)
+    n[np.searchsorted(numbers, known)] = times
+    return pd.concat([
+        pd.DataFrame({"block": docs["block"].iloc[0], "is_word": True, "place": range(len(words)), "run": words, "n": [trained[w] for w in words]}),
+        pd.DataFrame({"block": docs["block"].iloc[0], "is_word": False, "place": range(len(numbers)), "run": runs.spelled(numbers), "n": n}),
+    ])
+
+
+def _text_scores(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+    """Sums over each text's words and letters; answers are word counts and log10 chances of runs."""
+    texts = [split_words(t) for t in docs["text"]]
+    is_word, at, values = (answers[c].to_numpy() for c in ("is_word", "place", "answer"))
+    count, chance = np.zeros(int(is_word.sum())), np.zeros(int((~is_word).sum()))
+    count[at[is_word]], chance[at[~is_word]] = values[is_word], values[~is_word]
+    place = {w: i for i, w in enumerate(sorted({w for words in texts for w in words}))}
+    runs = BlockRuns(texts)
+    numbers, _ = runs.different(range(len(texts)))
     smoothed, rows = np.log10(count + 1.0), []
-    for text in docs["text"]:
-        found = np.array([place[w] for w in split_words(text)], dtype=np.int64)
-        rows.append((len(found), int((count[found] > 0).sum()), float(smoothed[found].sum()), float(chance[found].sum())))
-    made = pd.DataFrame(rows, columns=["words", "known", "base", "chance"])
+    for i, words in enumerate(texts):
+        found = np.array([place[w] for w in words], dtype=np.int64)
+        score = float(chance[np.searchsorted(numbers, runs.of(i))].sum())
+        rows.append((len(found), int((count[found] > 0).sum()), float(smoothed[found].sum()), score))
+    made = pd.DataFrame(rows, columns=["words", "known", "base", "score"])
     return pd.concat([docs[["id", "held_out"]].reset_index(drop=True), made], axis=1)
 
 
@@ -181,41 +187,30 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", doc_id: s
 
     Returns ``id``, ``held_out``, ``n_tokens`` (words and the end mark),
     ``n_known`` (those that training texts have), ``train_tokens``,
-    ``base_score`` (log10 chance by add-one word frequencies) and ``score``
-    (log10 chance by the tree).
+    ``base_score`` (log10 chance by add-one word frequencies, with one chance
+    for all unknown words) and ``score`` (log10 chance of all letters by the
+    tree, those of unknown words too).
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     blocks = 1 + docs.count() // BLOCK_DOCS
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
-    dealt = rows.select("block", "text", "held_out").repartition(blocks, "block")
-    asked = written(dealt.mapInPandas(_block_words, "block int, word string, n long").groupBy("block", "word").agg(F.sum("n").alias("n")), "block-words")
-    counts = written(asked.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1)), F.coalesce(F.sum(F.col("n") * (F.length("word") + 1)), F.lit(0))).first()
+    asked = rows.select("block", "text", "held_out").groupBy("block").applyInPandas(_asked, "block int, is_word boolean, place int, run string, n long")
+    asked = written(asked, "block-runs")
+    counts = written(asked.groupBy("is_word", "run").agg(F.sum("n").alias("n")), "run-counts")
+    total = counts.where("is_word").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
     texts = rows.where(~F.col("held_out")).count()
     tokens, different = total[0] + texts, total[1] + (texts > 0)
 
-    runs = counts.where("n > 0").mapInPandas(_runs, "run string, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    common = runs.where(F.col("n") >= LEAST_SHARE * total[2]).select(
-        F.expr("left(run, length(run) - 1)").alias("context"), F.expr("right(run, 1)").alias("symbol"), "n",
-    ).toPandas()
-    ends = pd.DataFrame({"context": ["", START], "symbol": END, "n": texts})
-    tree = SuffixTree(pd.concat([common, ends]) if texts else common)
-    spelled = written(counts.mapInPandas(_letters(tree), "word string, n long, letters double"), "word-letters")
-    end = 10 ** tree.chance(tree.longest(START), END)
-    known = spelled.where("n > 0").agg(F.coalesce(F.sum(F.pow(F.lit(10.0), "letters")), F.lit(0.0))).first()[0] + (end if texts else 0)
-    weight = max(1, different)
-    # Rounding must not take the last chance from unknown words.
-    unknown = log10(weight * max(1 - known, 1e-12) / (tokens + weight))
-    chance = F.when(F.col("n") > 0, F.log10((F.col("n") + weight * F.pow(F.lit(10.0), "letters")) / (tokens + weight))).otherwise(unknown)
-
-    answers = asked.select("block", "word").join(spelled.select("word", "n", chance.alias("chance")), "word")
+    known = counts.where("is_word").select("is_word", "run", F.col("n").cast("double").alias("answer"))
+    chances = run_chances(counts.where("NOT is_word").select("run", "n"))
+    found = known.unionByName(chances.select(F.lit(False).alias("is_word"), "run", F.log10("chance").alias("answer")))
+    answers = asked.drop("n").join(found, ["is_word", "run"]).select("block", "is_word", "place", "answer")
     summed = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
-        _text_scores, f"id {dict(docs.dtypes)[doc_id]}, held_out boolean, words long, known long, base double, chance double"
+        _text_scores, f"id {dict(docs.dtypes)[doc_id]}, held_out boolean, words long, known long, base double, score double"
     )
     n_tokens = F.col("words") + 1
     return summed.select(
         "id", "held_out", n_tokens.alias("n_tokens"), (F.col("known") + int(texts > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + log10(texts + 1) - n_tokens * log10(tokens + different + 1)).alias("base_score"),
-        (F.col("chance") + (log10((texts + weight * end) / (tokens + weight)) if texts else unknown)).alias("score"),
+        (F.col("base") + log10(texts + 1) - n_tokens * log10(tokens + different + 1)).alias("base_score"), "score",
     )

@@ -186,16 +186,54 @@ def test_licence_automaton_equals_brute_force():
 
 def test_letter_runs_equal_brute_force():
     rng = random.Random(3)
-    # A made-up alphabet with letters of one to four bytes.
-    words = list({"".join(rng.choices("abé文😀", k=rng.randint(1, 12))) for _ in range(300)})
-    expected = Counter()
-    for n, word in enumerate(words, 1):
-        whole = suffix_tree.START + word + suffix_tree.STOP
-        for end in range(1, len(whole)):
-            for start in range(max(0, end - 4), end + 1):
-                expected[whole[start:end + 1]] += n
-    found = suffix_tree.letter_runs(words, range(1, len(words) + 1), depth=4)
-    assert len(found) == len(expected) and dict(zip(found["run"], found["n"])) == expected
+    # Made-up texts with letters of one to four bytes; the second alphabet is too large to number runs without tables.
+    for alphabet in ("abé文😀\0", [chr(0x4E00 + i) for i in range(3000)]):
+        texts = [["".join(rng.choices(alphabet, k=rng.randint(1, 12))) for _ in range(i % 40)] for i in range(200)]
+        expected = Counter()
+        for words in texts:
+            whole = suffix_tree.EDGE * 6 + " ".join(words) + suffix_tree.EDGE
+            expected.update(whole[end - 6:end + 1] for end in range(6, len(whole)))
+        runs = suffix_tree.BlockRuns(texts)
+        numbers, n = runs.different(range(len(texts)))
+        found = runs.spelled(numbers)
+        assert found == sorted(expected) and dict(zip(found, n.tolist())) == expected
+
+
+def tree_score(trained, text):
+    """Log10 chance of ``text``, context by context."""
+    from math import log, log10
+    whole = lambda t: suffix_tree.EDGE * 6 + " ".join((t or "").lower().split()) + suffix_tree.EDGE
+    after = {}
+    for t in map(whole, trained):
+        for end in range(6, len(t)):
+            for length in range(7):
+                after.setdefault(t[end - length:end], Counter())[t[end]] += 1
+
+    def chance(context, letter):
+        shorter = chance(context[1:], letter) if context else 1 / suffix_tree.CHARACTERS
+        counts = after.get(context, Counter())
+        total = sum(counts.values())
+        gain = sum(n * log(n / total / chance(context[1:], s)) for s, n in counts.items()) if context else suffix_tree.LEAST_GAIN
+        return (counts[letter] + 2 * shorter) / (total + 2) if gain >= suffix_tree.LEAST_GAIN else shorter
+
+    text = whole(text)
+    return sum(log10(chance(text[end - 6:end], text[end])) for end in range(6, len(text)))
+
+
+def test_tree_reads_across_words(spark):
+    trained = ["red fox ran home", "red fox sat", "blue owl sat", None, "a red fox"] * 4
+    asked = ["red fox sat", "fox sat red", "new red owl"]
+    rows = suffix_tree.score_texts(documents(spark, trained + asked), F.col("doc_id") >= len(trained)).orderBy("id").collect()
+    scores = [r.score for r in rows[len(trained):]]
+    assert scores == pytest.approx([tree_score(trained, t) for t in asked])
+    assert scores[0] > scores[1] + 1
+
+
+def test_tree_keeps_rare_contexts_of_large_corpora(spark):
+    # A made-up word in a script that has less than a millionth of the letters.
+    texts = ["word " * 1_000_000, "щукажук", "щукажук", "щукажук", "щукаж", "жакущ"]
+    rows = suffix_tree.score_texts(documents(spark, texts), F.col("doc_id") >= 4).orderBy("id").collect()
+    assert rows[4].score > rows[5].score + 5
 
 
 def test_text_scores(spark):
