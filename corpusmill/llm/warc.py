@@ -1,6 +1,7 @@
 """Writing pages to WARC archives and reading archives, damaged ones too.
 
-``write_archives`` writes one record per row. Spark's text writer makes the
+``write_archives`` writes one record per row, each in a gzip member of its own,
+so that damage to one leaves the others readable. Spark's text writer makes the
 files, so a lost or repeated task never leaves half an archive. Of records with
 equal payloads only one keeps it; the others are ``revisit`` records that name
 it.
@@ -8,7 +9,8 @@ it.
 ``read_archives`` checks every record: version line, headers, block length, end
 mark and digests. Where a check fails, it goes on to the next version line (or
 gzip member) that starts a valid record, and returns the bytes between as a row
-with ``problem`` set, so nothing is lost without a trace.
+with ``problem`` set, so nothing is lost without a trace. Of a damaged gzip member
+it returns the records that can still be unpacked.
 
 Odd input: a null payload is archived as an empty one, a null id as ``none``, a
 null target is left out. Rows that repeat the id that keeps a payload keep it
@@ -17,12 +19,14 @@ too. An empty table gives an archive without records.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import zlib
 from collections.abc import Iterator
 from tempfile import SpooledTemporaryFile
 
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +37,8 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 END = "\r\n\r\n"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 MEMBER = b"\x1f\x8b\x08"
+#: An empty gzip member. The text writer needs something between rows, and this adds nothing to what is unpacked.
+BETWEEN = bytes.fromhex("1f8b08000000000000ff03000000000000000000")
 CHUNK = 1 << 20
 MOST_HEADER = 1 << 16
 MOST_RECORD = 1 << 30
@@ -51,6 +57,10 @@ def _headers(*pairs: tuple[str, Column]) -> Column:
     return F.concat(*[F.coalesce(F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n")), F.lit("")) for name, value in pairs])
 
 
+def _compressed(records: pd.Series) -> pd.Series:
+    return records.map(lambda record: gzip.compress(record, 6, mtime=0))
+
+
 def write_archives(pages: DataFrame, path: str, record_id: str = "page_id", target: str = "url", payload: str = "html", revisit_bytes: int = REVISIT_BYTES) -> None:
     """Write ``pages`` to gzip-compressed archives in the new folder ``path``.
 
@@ -82,8 +92,10 @@ def write_archives(pages: DataFrame, path: str, record_id: str = "page_id", targ
         ("Content-Type", F.lit("application/http; msgtype=response")),
         ("Content-Length", F.octet_length("block")),
     )
-    records = kept.select(F.concat(F.lit("WARC/1.1\r\n"), head, F.lit("\r\n"), "block"))
-    records.write.option("lineSep", END).option("compression", "gzip").text(path)
+    records = kept.select(F.concat(F.lit("WARC/1.1\r\n"), head, F.lit("\r\n"), "block", F.lit(END)).cast("binary").alias("record"))
+    # The writer passes a string's bytes on as they are; the encoding is that of the separator.
+    members = records.select(F.pandas_udf(_compressed, "binary")("record").cast("string"))
+    members.write.option("encoding", "ISO-8859-1").option("lineSep", BETWEEN.decode("latin-1")).text(path)
 
 
 class Window:
@@ -175,22 +187,46 @@ def salvage(source: Window) -> Iterator[dict]:
 
 
 def _member(source: Window, at: int, out) -> int:
-    """Unpack the gzip member at ``at`` into ``out``; returns where it ends."""
+    """Unpack the gzip member at ``at`` into ``out``; returns where it ends.
+
+    Before a ValueError, ``out`` gets all that can be unpacked.
+    """
     unpack = zlib.decompressobj(31)
     while not unpack.eof:
         piece = source.get(at, CHUNK)
         if not piece:
+            out.write(unpack.flush())
             raise ValueError("gzip member without an end")
+        before = unpack.copy()
         try:
             out.write(unpack.decompress(piece))
         except zlib.error as failure:
+            _unpack_until_failure(before, piece, out)
             raise ValueError("damaged gzip member") from failure
         at += len(piece) - len(unpack.unused_data)
     return at
 
 
+def _unpack_until_failure(unpack, piece: bytes, out) -> None:
+    """Unpack ``piece``, which is damaged, in ever smaller steps up to the damage."""
+    step = len(piece)
+    while step > 1:
+        step = (step + 15) // 16
+        for at in range(0, len(piece), step):
+            before = unpack.copy()
+            try:
+                out.write(unpack.decompress(piece[at:at + step]))
+            except zlib.error:
+                unpack, piece = before, piece[at:at + step]
+                break
+
+
 def salvage_members(source: Window) -> Iterator[dict]:
-    """Records and gaps of a compressed archive; offset and length are those of the gzip member."""
+    """Records and gaps of a compressed archive; offset and length are those of the gzip member.
+
+    Records from a damaged member come before the gap that stands for the rest
+    of it. Their length is null, since the gap's length covers the whole member.
+    """
     at = 0
     gap, problem = None, None
     while at < source.size:
@@ -198,13 +234,24 @@ def salvage_members(source: Window) -> Iterator[dict]:
             try:
                 end = _member(source, at, plain)
             except ValueError as failure:
+                for part in salvage(Window(plain, plain.tell())):
+                    if "problem" in part:
+                        continue
+                    if gap is not None and gap < at:
+                        yield {"offset": gap, "length": at - gap, "problem": problem}
+                    gap, problem = at, str(failure)
+                    yield part | {"offset": at, "length": None}
                 if gap is None:
                     gap, problem = at, str(failure)
                 at = source.find(MEMBER, at + 1)
+                if source.get(at, len(BETWEEN)) == BETWEEN:
+                    at += len(BETWEEN)
                 continue
             if gap is not None:
                 yield {"offset": gap, "length": at - gap, "problem": problem}
                 gap = None
+            if source.get(end, len(BETWEEN)) == BETWEEN:
+                end += len(BETWEEN)
             for part in salvage(Window(plain, plain.tell())):
                 yield part | {"offset": at, "length": end - at}
             at = end

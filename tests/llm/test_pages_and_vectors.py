@@ -31,7 +31,7 @@ def test_archives_read_back(spark, scratch_dir):
 
 def test_damaged_archives_lose_only_what_is_damaged(spark, scratch_dir):
     path = archive(spark, scratch_dir, [(i, "u", f"page {i} " * 50, None) for i in range(6)])
-    plain = b"".join(gzip.open(os.path.join(path, f)).read() for f in sorted(os.listdir(path)) if f.endswith(".gz"))
+    plain = b"".join(gzip.open(os.path.join(path, f)).read() for f in sorted(os.listdir(path)) if f.startswith("part-"))
     records = [b"WARC/1.1\r\n" + r for r in plain.split(b"WARC/1.1\r\n")[1:]]
     # Deliberately corrupted for the test: a changed byte, a lost end, bytes between records.
     broken = records[:]
@@ -52,6 +52,34 @@ def test_damaged_archives_lose_only_what_is_damaged(spark, scratch_dir):
         assert [r for r in mine if r.problem] and sum(r.length for r in mine) == size
 
 
+def test_written_archives_survive_damage(spark, scratch_dir):
+    # Random pages, so that all records have about the same size when compressed.
+    draw = np.random.default_rng(5)
+    rows = [(i, "u", draw.bytes(3000).hex(), None) for i in range(8)]
+    path = os.path.join(scratch_dir, "one")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string, digest string").coalesce(1), path)
+    data = b"".join(open(os.path.join(path, f), "rb").read() for f in sorted(os.listdir(path)) if f.startswith("part-"))
+    plain = gzip.decompress(data)
+    assert plain.count(b"WARC/1.1\r\n") == 8
+    # Deliberately corrupted for the test: a byte in the middle, a lost end, and both for an archive in one member.
+    middle, single = len(data) * 5 // 16, gzip.compress(plain)
+    half = len(single) // 2
+    damaged = {
+        "a.warc.gz": data[:middle] + bytes([data[middle] ^ 255]) + data[middle + 1:], "b.warc.gz": data[:-60],
+        "c.warc.gz": single[:half] + b"\xff" * 40 + single[half + 40:], "d.warc.gz": single[:-60],
+    }
+    folder = os.path.join(scratch_dir, "damaged")
+    os.mkdir(folder)
+    for name, content in damaged.items():
+        with open(os.path.join(folder, name), "wb") as file:
+            file.write(content)
+    found = warc.read_archives(spark, folder).collect()
+    for name, least in (("a.warc.gz", 7), ("b.warc.gz", 7), ("c.warc.gz", 3), ("d.warc.gz", 7)):
+        mine = [r for r in found if r.archive.endswith(name)]
+        assert len({r.record_id for r in mine if r.problem is None}) >= least, name
+        assert [r for r in mine if r.problem] and sum(r.length or 0 for r in mine) == len(damaged[name])
+
+
 def test_vector_links_equal_brute_force(spark, monkeypatch):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(12, 16))
