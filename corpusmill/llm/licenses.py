@@ -4,15 +4,17 @@ The automaton holds every run of words of all templates. A text is read once,
 word by word, and the automaton keeps the longest run that ends there: that
 gives the matching statistics, in time proportional to the text. Long matches
 that follow each other in a text and in one template are chained to a span, and
-a span that covers enough of its template labels the text. Short phrases are
-found by the same reading, at each place where the run ends with the phrase.
+a span that covers enough of its template labels the text. Short phrases and
+names of licences are found by the same reading, at each place where the run
+ends with them. Where spans overlap, the one that covers most words stays.
 
 Odd input: null and empty texts have no words and no label. Texts are read
-whole, however long; only one open chain per template is kept in memory.
+whole, however long; a chain stays open only for as long as a gap may be.
 """
 
 from __future__ import annotations
 
+from bisect import bisect
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -42,6 +44,9 @@ TEMPLATES = [
     ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
 ]
 
+#: Labels and names that count only where they stand whole, since each word of them matters.
+NAMES: list[tuple[str, str]] = []
+
 #: Words of a template that a match needs, at most; the gap between chained matches; and the share of a template to cover.
 MATCH_WORDS, GAP_WORDS, COVERED = 4, 8, 0.8
 
@@ -126,60 +131,81 @@ class SuffixAutomaton:
 
 
 class LicenceFinder:
-    def __init__(self, phrases: dict[str, str] = PHRASES, templates: list[tuple[str, str]] = TEMPLATES):
-        self.labels = [*phrases.values(), *[label for label, _ in templates]]
-        self.sizes = [len(split_words(t)) for t in [*phrases, *[text for _, text in templates]]]
-        self.phrases = len(phrases)
-        self.automaton = SuffixAutomaton([split_words(t) for t in [*phrases, *[text for _, text in templates]]])
-        # Phrases that end a state's runs (its link has the shorter ones), and places in templates that a chain can use.
+    def __init__(self, phrases: dict[str, str] = PHRASES, templates: list[tuple[str, str]] = TEMPLATES, names: list[tuple[str, str]] = NAMES):
+        self.labels = [*phrases.values(), *[label for label, _ in [*names, *templates]]]
+        wordings = [split_words(text) for text in [*phrases, *[text for _, text in [*names, *templates]]]]
+        self.sizes = [len(words) for words in wordings]
+        self.phrases, exact = len(phrases), len(phrases) + len(names)
+        self.automaton = SuffixAutomaton(wordings)
+        # Phrases and names that end a state's runs (its link has the shorter ones), and places in templates that a chain can use.
         states = self.automaton.states
-        self.whole = [[t for t, end in s.ends if t < self.phrases and end == self.sizes[t] <= s.length] for s in states]
+        self.whole = [[t for t, end in s.ends if t < exact and end == self.sizes[t] <= s.length] for s in states]
         for i in sorted(range(1, len(states)), key=lambda i: states[i].length):
             self.whole[i] = sorted({*self.whole[i], *self.whole[states[i].link]})
-        self.places = [[(t, end) for t, end in s.ends if t >= self.phrases] for s in self.automaton.states]
+        self.places = [[(t, end) for t, end in s.ends if t >= exact] for s in self.automaton.states]
 
     def scan(self, text: str | None) -> tuple[int, list[tuple], list[tuple]]:
-        """Number of words, phrases with their places, and covered spans of templates."""
+        """Number of words, phrases with their places, and all covered spans in order."""
         words = split_words(text)
         found: dict[int, list[int]] = {}
-        chains: dict[int, list[int]] = {}
-        spans: dict[str, tuple[float, int, int]] = {}
+        chains: dict[int, dict[int, list[int]]] = {}
+        #: Words covered and last word, by template and first word.
+        spans: dict[tuple[int, int], tuple[int, int]] = {}
         for at, length, state in self.automaton.matches(words):
             for t in self.whole[state]:
                 if length >= self.sizes[t]:
                     start = at - self.sizes[t] + 1
+                    if t >= self.phrases:
+                        spans[t, start] = (self.sizes[t], at)
+                        continue
                     seen = found.setdefault(t, [0, start, start])
                     seen[0], seen[2] = seen[0] + 1, start
             if length < 2:
                 continue
             for t, end in self.places[state]:
                 if length >= min(MATCH_WORDS, self.sizes[t]):
-                    self._chain(chains, spans, t, at, end, length)
+                    first, _, _, covered = self._chain(chains.setdefault(t, {}), at, end, length)
+                    if covered >= COVERED * self.sizes[t] and covered > spans.get((t, first), (0,))[0]:
+                        spans[t, first] = (covered, at)
         return (
             len(words),
             [(self.labels[t], n, first, last) for t, (n, first, last) in sorted(found.items())],
-            [(label, first, last, covered) for label, (covered, first, last) in sorted(spans.items())],
+            self._apart(spans),
         )
 
-    def _chain(self, chains: dict, spans: dict, t: int, at: int, end: int, length: int) -> None:
-        """Go on with the open chain of template ``t`` (first and last word, template end, words covered), or start one."""
-        first, last, template_end, covered = chains.get(t, (0, -GAP_WORDS - 2, 0, 0))
-        new = min(length, at - last, end - template_end)
-        if new > 0 and at - length - last <= GAP_WORDS:
-            chain = [first, at, end, covered + new]
-        elif length >= covered:
-            chain = [at - length + 1, at, end, length]
-        else:
-            return
-        chains[t] = chain
-        share = chain[3] / self.sizes[t]
-        if share >= COVERED and share > spans.get(self.labels[t], (0,))[0]:
-            spans[self.labels[t]] = (share, chain[0], chain[1])
-
-
-def find_licences(text: Column, phrases: dict[str, str] = PHRASES, templates: list[tuple[str, str]] = TEMPLATES) -> Column:
+    def _chain(self, chains: dict[int, list[int]], at: int, end: int, length: int) -> list[int]:
+        """The chain (first and last word, template end, words covered) that the match at ``at`` goes on with or starts.
+
+        ``chains`` has a template's open chains by how far its words are shifted against the text's.
+        """
+        chain = chains.get(end - at)
+        if chain and chain[1] == at - 1:
+            chain[1:] = at, end, chain[3] + 1
+            return chain
+        best = [at - length + 1, at, end, length]
+        for shift, (first, last, template_end, covered) in list(chains.items()):
+            if at - length - last > GAP_WORDS:
+                del chains[shift]
+            elif template_end < end and last < at:
+                covered += min(length, at - last, end - template_end)
+                if covered > best[3]:
+                    best = [first, at, end, covered]
+        chains[end - at] = best
+        return best
+
+    def _apart(self, spans: dict[tuple[int, int], tuple[int, int]]) -> list[tuple]:
+        """Label, first and last word and share covered of the spans that no span with more covered words overlaps."""
+        kept: list[tuple] = []
+        for (t, first), (covered, last) in sorted(spans.items(), key=lambda s: (-s[1][0], s[1][1] - s[0][1], s[0])):
+            place = bisect(kept, first, key=lambda k: k[1])
+            if (not place or kept[place - 1][2] < first) and (place == len(kept) or kept[place][1] > last):
+                kept.insert(place, (self.labels[t], first, last, covered / self.sizes[t]))
+        return kept
+
+
+def find_licences(text: Column, phrases: dict[str, str] = PHRASES, templates: list[tuple[str, str]] = TEMPLATES, names: list[tuple[str, str]] = NAMES) -> Column:
     """A struct with ``n_words``, ``phrases`` (label, places, first and last start) and ``spans`` (label, words, share covered)."""
-    finder = LicenceFinder(phrases, templates)
+    finder = LicenceFinder(phrases, templates, names)
 
     @F.pandas_udf(RESULT)
     def scan(texts: pd.Series) -> pd.DataFrame:

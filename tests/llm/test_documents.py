@@ -174,6 +174,17 @@ def test_licence_phrases_and_texts():
     assert finder.scan(None) == (0, [], [])
 
 
+def test_all_licence_texts_of_a_document():
+    words = licenses.TEMPLATES[1][1].split()
+    changed = words[:20] + ["changed"] + words[21:]
+    text = words[:29] + ["x"] * 50 + changed + ["x"] * 50 + words + words
+    spans = licenses.LicenceFinder().scan(" ".join(text))[2]
+    size = len(words)
+    starts = [79, 129 + size, 129 + 2 * size]
+    assert [s[:3] for s in spans] == [("mit", start, start + size - 1) for start in starts]
+    assert spans[0][3] == (size - 1) / size
+
+
 def test_licence_automaton_equals_brute_force():
     draw = random.Random(3)
     words = lambda n: [draw.choice([b"a", b"b", b"c"]) for _ in range(n)]
