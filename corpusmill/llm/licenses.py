@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from bisect import bisect
 from dataclasses import dataclass, field
+from itertools import product
 
 import pandas as pd
 from pyspark.sql import Column
@@ -39,13 +40,30 @@ TEMPLATES = [
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that "
             "the following conditions are met"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by-sa", "licensed under cc by sa 4 0"),
-    ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
 ]
 
+
+def _creative_commons() -> list[tuple[str, str]]:
+    """Labels and names of the Creative Commons licences: short, long, and in links."""
+    spelled = {
+        "by": ["attribution"], "nc": ["noncommercial", "non commercial"], "sa": ["sharealike", "share alike"],
+        "nd": ["noderivatives", "no derivatives", "noderivs", "no derivs", "no derivative works"],
+    }
+    names = [("cc0", "cc0"), ("cc0", "creative commons zero"), ("cc0", "creativecommons org publicdomain zero")]
+    for kind in ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd"):
+        label = "cc-" + kind.replace(" ", "-")
+        # Plain "cc by" also stands in letters ("cc by mail"), so it needs a version or the word licence.
+        ends = [" 1 0", " 2 0", " 2 5", " 3 0", " 4 0", " license", " licence"] if kind == "by" else [""]
+        names += [(label, f"cc {kind}{end}") for end in ends]
+        names += [(label, f"creativecommons org licenses {kind}"), (label, f"creative commons {kind}{ends[-1]}")]
+        for parts in product(*[spelled[part] for part in kind.split()]):
+            long = " ".join(parts)
+            names += [(label, f"creative commons {long}"), (label, f"{long} 4 0 international"), (label, f"{long} 3 0 unported")]
+    return names
+
+
 #: Labels and names that count only where they stand whole, since each word of them matters.
-NAMES: list[tuple[str, str]] = []
+NAMES = _creative_commons()
 
 #: Words of a template that a match needs, at most; the gap between chained matches; and the share of a template to cover.
 MATCH_WORDS, GAP_WORDS, COVERED = 4, 8, 0.8

@@ -174,6 +174,19 @@ def test_licence_phrases_and_texts():
     assert finder.scan(None) == (0, [], [])
 
 
+def test_creative_commons_names():
+    finder = licenses.LicenceFinder()
+    for text, label in {
+        "Licensed under CC BY 4.0": "cc-by", "CC BY-NC-SA 4.0": "cc-by-nc-sa", "available under the CC BY-NC 4.0 license": "cc-by-nc",
+        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "Licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "Creative Commons Attribution-Non-Commercial-No Derivatives": "cc-by-nc-nd",
+        "https://creativecommons.org/licenses/by-sa/3.0/": "cc-by-sa",
+    }.items():
+        assert [(s[0], s[3]) for s in finder.scan(text)[2]] == [(label, 1.0)], text
+    assert not finder.scan("sent to you and cc by mail")[2]
+
+
 def test_all_licence_texts_of_a_document():
     words = licenses.TEMPLATES[1][1].split()
     changed = words[:20] + ["changed"] + words[21:]
