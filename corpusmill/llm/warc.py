@@ -14,7 +14,9 @@ it returns the records that can still be unpacked.
 
 Odd input: a null payload is archived as an empty one, a null id as ``none``, a
 null target is left out. Rows that repeat the id that keeps a payload keep it
-too. An empty table gives an archive without records.
+too. An empty table gives an archive without records. Records of more than
+``MOST_RECORD`` bytes are checked piece by piece and come back with their size and
+a null payload, since a row can't hold them.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ import gzip
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from tempfile import SpooledTemporaryFile
 
 import pandas as pd
@@ -40,7 +42,7 @@ MEMBER = b"\x1f\x8b\x08"
 #: An empty gzip member. The text writer needs something between rows, and this adds nothing to what is unpacked.
 BETWEEN = bytes.fromhex("1f8b08000000000000ff03000000000000000000")
 CHUNK = 1 << 20
-MOST_HEADER = 1 << 16
+HEADER = 1 << 16
 MOST_RECORD = 1 << 30
 
 SCHEMA = (
@@ -110,6 +112,10 @@ class Window:
             self.start, self.held = at, self.file.read(max(n, CHUNK))
         return self.held[at - self.start:at - self.start + n]
 
+    def pieces(self, at: int, end: int) -> Iterator[bytes]:
+        for start in range(at, end, CHUNK):
+            yield self.get(start, min(CHUNK, end - start))
+
     def find(self, pattern: bytes, at: int) -> int:
         """The next place of ``pattern`` from ``at`` on, or the file's end."""
         while at < self.size:
@@ -126,41 +132,55 @@ def _fields(raw: bytes) -> dict[str, str]:
     return {name.strip().lower().decode("latin-1"): value.strip().decode("utf-8", "replace") for name, _, value in pairs}
 
 
-def _matches(digest: str, data: bytes) -> bool:
+def _matches(digest: str, pieces: Iterable[bytes]) -> bool:
     """Whether a labelled hexadecimal SHA-1 fits; other kinds of digests aren't checked."""
     kind, _, value = digest.partition(":")
-    return kind.lower() != "sha1" or len(value) != 40 or hashlib.sha1(data).hexdigest() == value.lower()
+    if kind.lower() != "sha1" or len(value) != 40:
+        return True
+    found = hashlib.sha1()
+    for piece in pieces:
+        found.update(piece)
+    return found.hexdigest() == value.lower()
 
 
 def read_record(source: Window, at: int) -> tuple[int, dict]:
     """The record at ``at`` and where it ends; ValueError says which check failed."""
-    head = source.get(at, MOST_HEADER)
+    read = HEADER
+    head = source.get(at, read)
     version = VERSION.match(head)
     if not version:
         raise ValueError("no version line")
-    end = head.find(b"\r\n\r\n")
-    if end < 0:
-        raise ValueError("headers without an end")
+    while (end := head.find(b"\r\n\r\n")) < 0:
+        if at + read >= source.size:
+            raise ValueError("headers without an end")
+        read *= 4
+        head = source.get(at, read)
     fields = _fields(head[version.end():end])
     if not fields.get("content-length", "").isdigit():
         raise ValueError("no block length")
     length, start = int(fields["content-length"]), at + end + 4
-    if length > min(MOST_RECORD, source.size - start):
+    stop = start + length
+    if stop > source.size:
         raise ValueError("block length beyond the end of the archive")
-    data = source.get(start, length + 4)
-    block = data[:length]
-    if data[length:] != b"\r\n\r\n":
+    large = length > MOST_RECORD
+    block = b"" if large else source.get(start, length + 4)[:length]
+    if source.get(stop, 4) != b"\r\n\r\n":
         raise ValueError("no end mark after the block")
-    if not _matches(fields.get("warc-block-digest", ""), block):
+    if not _matches(fields.get("warc-block-digest", ""), source.pieces(start, stop) if large else [block]):
         raise ValueError("block digest differs")
-    http, _, payload = block.partition(b"\r\n\r\n") if fields.get("content-type", "").startswith("application/http") else (b"", b"", block)
-    kind, size = fields.get("warc-type"), len(payload)
+    http, body = b"", start
+    if fields.get("content-type", "").startswith("application/http"):
+        found = source.find(b"\r\n\r\n", start) - start if large else block.find(b"\r\n\r\n")
+        blank = start + found if 0 <= found < length else stop
+        http, body = source.get(start, blank - start), min(blank + 4, stop)
+    payload = None if large else block[body - start:]
+    kind, size = fields.get("warc-type"), stop - body
     if kind == "revisit":
         told = _fields(http).get("content-length", "")
         payload, size = None, int(told) if told.isdigit() else None
-    elif not _matches(fields.get("warc-payload-digest", ""), payload):
+    elif not _matches(fields.get("warc-payload-digest", ""), source.pieces(body, stop) if large else [payload]):
         raise ValueError("payload digest differs")
-    return start + length + 4, {
+    return stop + 4, {
         "record_type": kind, "record_id": fields.get("warc-record-id"), "refers_to": fields.get("warc-refers-to"),
         "target_uri": fields.get("warc-target-uri"), "payload_digest": fields.get("warc-payload-digest", "").rpartition(":")[2] or None,
         "payload_bytes": size, "payload": payload,

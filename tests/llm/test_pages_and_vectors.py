@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
+import io
 import os
 
 import numpy as np
@@ -80,6 +82,24 @@ def test_written_archives_survive_damage(spark, scratch_dir):
         assert [r for r in mine if r.problem] and sum(r.length or 0 for r in mine) == len(damaged[name])
 
 
+def test_large_records_are_checked_in_pieces(monkeypatch):
+    monkeypatch.setattr(warc, "MOST_RECORD", 5_000_000)
+    payload, http = b"0123456789" * 600_000, b"HTTP/1.1 200 OK\r\n\r\n"
+    sha1 = lambda data: b"sha1:" + hashlib.sha1(data).hexdigest().encode()
+
+    def record(body, note=b""):
+        head = [b"WARC/1.1", b"WARC-Type: response", b"Content-Type: application/http", b"Note: " + note, b"Content-Length: %d" % len(http + body),
+                b"WARC-Payload-Digest: " + sha1(body), b"WARC-Block-Digest: " + sha1(http + body)]
+        return b"\r\n".join(head) + b"\r\n\r\n" + http + body + b"\r\n\r\n"
+
+    # The last record is deliberately corrupted for the test.
+    data = record(payload) + record(b"small", b"x" * 300_000) + record(payload).replace(b"90123", b"90124", 1)
+    rows = list(warc.salvage(warc.Window(io.BytesIO(data), len(data))))
+    assert [(r.get("problem"), r.get("payload_bytes"), r.get("payload")) for r in rows] == [
+        (None, len(payload), None), (None, 5, b"small"), ("block digest differs", None, None),
+    ]
+
+
 def test_vector_links_equal_brute_force(spark, monkeypatch):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(12, 16))
