@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.llm import boilerplate, bpe, embeddings, licenses, mixing, quality, simhash, suffix_tree, warc
+from corpusmill.llm import boilerplate, bpe, embeddings, licenses, mixing, quality, search, simhash, suffix_tree, warc
 from corpusmill.llm.tables import written
 from corpusmill.sources.tables import read_table
 from corpusmill.workspace import fresh_dir
@@ -99,3 +99,9 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 chance of each document under a suffix tree, learned from six sevenths of the documents."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
     return suffix_tree.score_texts(read_table(spark, tables_dir, "documents"), held_out).withColumnRenamed("id", "doc_id")
+
+
+def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    docs, items = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return search.search(docs, items).withColumnRenamed("id", "doc_id")
