@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.llm import boilerplate, bpe, embeddings, licenses, mixing, quality, search, simhash, suffix_tree, warc
+from corpusmill.llm import boilerplate, bpe, embeddings, licenses, mixing, passages, quality, search, simhash, suffix_tree, warc
 from corpusmill.llm.tables import written
 from corpusmill.sources.tables import read_table
 from corpusmill.workspace import fresh_dir
@@ -101,6 +101,15 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suffix_tree.score_texts(read_table(spark, tables_dir, "documents"), held_out).withColumnRenamed("id", "doc_id")
 
 
+def score_quality(spark: SparkSession, tables_dir: str, least: float = 0.3) -> DataFrame:
+    """How likely each document is of good quality, by a model that never saw the labels of a fifth of them."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = passages.fit(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), passages.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= least).cast("int"))
+
+
 def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that fit each benchmark item best."""
     docs, items = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")

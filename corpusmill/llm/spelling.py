@@ -245,6 +245,7 @@ def group_spellings(words: DataFrame, factor: int = FACTOR) -> DataFrame:
     The form of a word is its most frequent near word (of equal ones the first
     in code point order), if that is at least ``factor`` (over 1) times as frequent.
     """
+    words = written(words.select("word", "n"), "counted-words")
     near = words.join(near_counts(words), "word", "left")
     enough = F.col("form_n") >= factor * F.col("n")
     judged = written(
