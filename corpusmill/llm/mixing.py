@@ -93,21 +93,25 @@ def _settle(units: Column, unit_type: str) -> Column:
         draw = F.pmod(F.xxhash64(F.lit(SEED), old["key"], new["key"]), F.lit(1 << 52)) / float(1 << 52)
 
         def move(m: Column) -> Column:
-            gain = F.when(m["draw"] * (m["to_old"] + m["to_new"]) < m["to_new"], m["to_old"]).otherwise(-m["to_new"])
-            return _let(gain, lambda g: settled(g, m))
+            up = m["draw"] * (m["to_old"] + m["to_new"]) < m["to_new"]
+            return _let(F.struct(up.alias("up"), F.when(up, m["to_old"]).otherwise(-m["to_new"]).alias("gain")), moved_by)
 
-        def settled(g: Column, m: Column) -> Column:
+        def moved_by(g: Column) -> Column:
             # The unit whose own room set the amount ends at 0 or 1 exactly.
-            old_whole = F.when(g >= 0, (1 - old["part"]) * old["size"] <= new["part"] * new["size"]).otherwise(
+            old_whole = F.when(g["up"], (1 - old["part"]) * old["size"] <= new["part"] * new["size"]).otherwise(
                 old["part"] * old["size"] <= (1 - new["part"]) * new["size"]
             )
-            up = (g >= 0).cast("int")
             return F.when(
-                old_whole,
-                F.struct(moved(new, new["part"] - g / new["size"]).alias("left"), F.concat(state["done"], F.array(decided(old, up))).alias("done")),
+                old_whole, settled(moved(new, new["part"] - g["gain"] / new["size"]), decided(old, g["up"]))
+            ).otherwise(settled(moved(old, old["part"] + g["gain"] / old["size"]), decided(new, ~g["up"])))
+
+        def settled(rest: Column, whole: Column) -> Column:
+            """The state after ``whole`` is decided; so is ``rest`` if its part came out whole, too."""
+            return _let(rest, lambda r: F.when(
+                (r["part"] > 0) & (r["part"] < 1), F.struct(r.alias("left"), F.concat(state["done"], F.array(whole)).alias("done"))
             ).otherwise(
-                F.struct(moved(old, old["part"] + g / old["size"]).alias("left"), F.concat(state["done"], F.array(decided(new, 1 - up))).alias("done"))
-            )
+                F.struct(F.lit(None).cast(unit_type).alias("left"), F.concat(state["done"], F.array(whole, decided(r, r["part"] >= 1))).alias("done"))
+            ))
 
         both = _let(F.struct(to_old.alias("to_old"), to_new.alias("to_new"), draw.alias("draw")), move)
         return F.when(old.isNull(), F.struct(new.alias("left"), state["done"].alias("done"))).otherwise(both)

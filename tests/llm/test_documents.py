@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -145,6 +146,15 @@ def test_quality_rules_part_held_out_documents(spark):
     assert docs.where(quality.judge(F.col("counts"), alone)).count() == 120
 
 
+def test_rare_mix_of_usual_values_has_a_short_path():
+    draw = np.random.default_rng(2)
+    low = draw.uniform(0, 1, 3000)
+    usual = np.column_stack([low, low + draw.normal(0, 0.02, 3000)])
+    forest = quality.grow_forest(usual)
+    # Each value lies well inside its usual range, only the two don't go together.
+    assert forest.scores(np.array([[0.25, 0.75], [0.8, 0.3]])).min() > np.quantile(forest.scores(usual), 0.99)
+
+
 def test_mix_meets_targets(spark):
     texts = ["w " * (1 + i % 40) for i in range(600)] + [None, ""]
     docs = documents(spark, texts, ["a", "b", None][:1] * 300 + ["b"] * 200 + [None] * 102)
@@ -163,6 +173,34 @@ def test_mix_meets_targets(spark):
     assert mixing.mix(documents(spark, [None, ""])).count() == 2
 
 
+def targets_by_rounds(sizes, weights=(5, 2, 1), share=1.5, most=2.0):
+    """Share out by weight; whoever gets too much stops at its bound, and the rest is shared out again."""
+    order = sorted((s for s in sizes if s is not None)) + [None] * (None in sizes)
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    target, left, total = {}, set(sizes), share * sum(sizes.values())
+    while left:
+        level = (total - sum(target.values())) / sum(weight[s] for s in left)
+        full = {s for s in left if weight[s] * level > most * sizes[s]}
+        target |= {s: most * sizes[s] for s in full} if full else {s: weight[s] * level for s in left}
+        left -= full or left
+    return target
+
+
+@pytest.mark.parametrize("lengths", [[10], [8, 16], [5, 5, 5, 7], range(1, 41)])
+def test_mix_meets_targets_with_equal_sizes(spark, lengths):
+    lengths = list(lengths)
+    texts = ["w " * lengths[i % len(lengths)] for i in range(1000)]
+    docs = documents(spark, texts + texts[:300], ["a"] * 1000 + ["b"] * 200 + [None] * 100)
+    rows = mixing.mix(docs).collect()
+    sizes, taken = Counter(), Counter()
+    for r in rows:
+        sizes[r.source] += r["size"]
+        taken[r.source] += r["size"] * r.copies
+    expected = targets_by_rounds(sizes)
+    assert {r.source: r.target for r in rows} == pytest.approx(expected)
+    assert all(abs(taken[s] - expected[s]) <= max(lengths) for s in sizes)
+
+
 def test_licence_phrases_and_texts():
     finder = licenses.LicenceFinder()
     n, phrases, spans = finder.scan("The MIT License. mit\nlicense! GNU General Public License v3; mit licenses")
