@@ -1,15 +1,16 @@
 """Quality rules: text statistics judged by an isolation forest.
 
 ``measure`` counts what the rules look at in each whole text. ``fit`` turns the
-counts into statistics, notes how far each lies outside the usual range of good
-documents, and grows an isolation forest on these distances: random splits
+counts into statistics and grows an isolation forest on them: random splits
 isolate an unusual document after few steps, so a short mean path marks an
-anomaly. Every labelled document then helps to set the score above which a text
-is rejected. ``judge`` applies the fixed rules and the forest.
+anomaly, also where no single statistic is unusual. Every labelled document then
+helps to set the score above which a text is rejected. ``judge`` applies the
+fixed rules and the forest.
 
-Ranges and forest come from at most ``SAMPLE_ROWS`` labelled documents, those
-with the smallest hash of their id. Measuring, calibrating and judging cover all
-rows.
+The forest grows on about ``SAMPLE_ROWS`` labelled good documents at most, those
+with the smallest hashes, and a few bad ones: as rare as they are there, they
+are isolated early, and splits also fall where only they lie. Measuring,
+calibrating and judging cover all rows.
 
 Odd input: a null or empty text has no words and fails the fixed rules. Labels
 that are null are ignored, and so are labels without a document. Repeated rows
@@ -19,7 +20,7 @@ are judged alike. Without labelled good documents only the fixed rules apply.
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -28,13 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SAMPLE_ROWS = 20_000
-TREES = 100
-ROWS_PER_TREE = 256
+#: Bad documents in the sample for each good one, and how many there are at least.
+BAD_SHARE = 0.0075
+LEAST_BAD = 2
+TREES = 300
+ROWS_PER_TREE = 1024
 SCORE_STEPS = 1000
-#: Share of good documents that lie below the upper end of a statistic's usual range, and above its lower end.
-USUAL = 0.999
-#: By how much of its width a usual range is widened at each end, for good documents unlike those in the sample.
-SLACK = 0.5
 MIN_WORDS = 50
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks")
@@ -85,13 +85,13 @@ def measure(text: Column) -> Column:
 
 
 def statistics(counts: pd.DataFrame) -> np.ndarray:
-    """What the forest splits on: shares and means that don't depend on the length of a text."""
+    """What the forest splits on: logarithms of shares and means, which don't depend on the length of a text."""
     c = {k: counts[k].to_numpy(dtype=float) for k in COUNTS}
     words, chars, lines = (np.maximum(c[k], 1) for k in ("n_words", "word_chars", "n_lines"))
-    return np.column_stack([
+    return np.log(0.001 + np.column_stack([
         c["word_chars"] / words, c["n_symbols"] / words, c["n_dup_lines"] / lines,
         c["n_repeat_words"] / words, c["n_capitals"] / chars, c["n_marks"] / words,
-    ])
+    ]))
 
 
 @dataclass(frozen=True)
@@ -145,22 +145,16 @@ def grow_forest(x: np.ndarray, trees: int = TREES, rows: int = ROWS_PER_TREE, se
 
 @dataclass(frozen=True)
 class Rules:
-    """What good texts usually measure, a forest, and the highest score that is kept; no forest: only the fixed rules."""
+    """A forest and the highest score that is kept; no forest: only the fixed rules."""
 
-    low: np.ndarray | None = None
-    high: np.ndarray | None = None
     forest: Forest | None = None
     limit: float = 1.0
 
-    def excess(self, x: np.ndarray) -> np.ndarray:
-        """How far each statistic lies outside the usual range; 0 inside."""
-        return np.maximum(x - self.high, 0) + np.maximum(self.low - x, 0)
 
-
-def _score(rules: Rules):
+def _score(forest: Forest):
     @F.pandas_udf("double")
     def score(counts: pd.DataFrame) -> pd.Series:
-        return pd.Series(rules.forest.scores(rules.excess(statistics(counts))))
+        return pd.Series(forest.scores(statistics(counts)))
 
     return score
 
@@ -169,25 +163,27 @@ def fit(measured: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS)
     """Rules fitted to ``measured`` (doc_id, counts) and ``labels`` (doc_id, quality 0 or 1)."""
     marks = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality")).distinct()
     known = measured.select("doc_id", "counts").join(marks, "doc_id").where(~failed(F.col("counts")))
-    sample = (
-        known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality", "counts").limit(sample_rows)
-        .select("quality", "counts.*").toPandas()
-    )
-    x, good = statistics(sample), (sample["quality"] == 1).to_numpy()
-    if not good.any():
+    good, bad = known.agg(F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)).first()
+    if not good:
         return Rules()
-    low, high = np.quantile(x[good], [1 - USUAL, USUAL], axis=0)
-    ranged = Rules(low - SLACK * (high - low), high + SLACK * (high - low))
-    rules = replace(ranged, forest=grow_forest(ranged.excess(x)))
+    share = min(1.0, sample_rows / good)
+    few = max(round(share * good * BAD_SHARE), LEAST_BAD)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    # More bad documents than needed, so that there are enough whatever their hashes.
+    limit = F.when(F.col("quality") == 1, share).otherwise(min(1.0, (20 + 2 * few) / max(bad, 1)))
+    sample = known.where(draw < limit).select("quality", draw.alias("draw"), "counts.*").toPandas()
+    sample = sample.sort_values(list(sample.columns))
+    sample = pd.concat([sample[sample["quality"] == 1], sample[sample["quality"] == 0][:few]])
+    forest = grow_forest(statistics(sample))
     steps = (
-        known.select("quality", F.ceil(_score(rules)(F.col("counts")) * SCORE_STEPS).alias("step"))
+        known.select("quality", F.ceil(_score(forest)(F.col("counts")) * SCORE_STEPS).alias("step"))
         .groupBy("step").agg(F.sum(F.col("quality")).alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
         .orderBy("step").toPandas()
     )
-    return replace(rules, limit=choose_limit(steps))
+    return Rules(forest, choose_limit(steps))
 
 
-def choose_limit(steps: pd.DataFrame, good_weight: float = 10.0) -> float:
+def choose_limit(steps: pd.DataFrame, good_weight: float = 20.0) -> float:
     """The score limit with the least weighted error over all labelled documents.
 
     Losing a good share of documents counts ``good_weight`` times as much as
@@ -216,4 +212,4 @@ def judge(counts: Column, rules: Rules) -> Column:
     """Whether a text with these counts is kept."""
     if rules.forest is None:
         return ~failed(counts)
-    return ~failed(counts) & (_score(rules)(counts) <= rules.limit)
+    return ~failed(counts) & (_score(rules.forest)(counts) <= rules.limit)
