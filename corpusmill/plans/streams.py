@@ -1,14 +1,15 @@
 """Incremental and streaming jobs over arriving text lines and point lines.
 
 Each public function takes ``(spark, tables_dir)`` and returns the table the
-job maintains, read from its store once all input has been processed.
+job maintains, read once all input has been processed.
 Without an explicit ``state_dir`` the job's state folder is named after the
 path of its inputs, so running it again takes in what has arrived since (and
 changes nothing if nothing has).
 
-Streams read the input tables with Structured Streaming (a Parquet file
-source); every micro-batch goes through ``foreachBatch`` into a versioned
-store, and the stream's checkpoint records which files were consumed.
+Structured Streaming reads the input tables (a Parquet file source); every
+micro-batch goes through ``foreachBatch`` into a partition of its own, and the
+stream's checkpoint records which files were consumed. Files can come in any
+order.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ from corpusmill.streaming.current_counts import CurrentLineCounts
 from corpusmill.streaming.incremental import FirstArrivalPoints, HourlyWordCounts, OnlineLogistic, RetrainOnChange
 from corpusmill.streaming.sources import run_to_end, stream_table
 
-DAY_US = 86_400_000_000
-
 
 def _state(spark: SparkSession, tables_dir: str, job: str, names: list[str], state_dir: str | None) -> str:
     if state_dir:
@@ -37,52 +36,32 @@ def _state(spark: SparkSession, tables_dir: str, job: str, names: list[str], sta
     return workspace.keyed_dir(spark, job, key)
 
 
-def _period(days: int):
-    return F.floor(F.unix_micros("ingested_at") / (DAY_US * days)).cast("bigint")
-
-
-def ingest_periods(frame: DataFrame, days: int = 7) -> list[int]:
-    """The distinct ``days``-long UTC periods of ``ingested_at``, as numbers: one small value per period."""
-    return sorted(r[0] for r in frame.select(_period(days).alias("p")).distinct().collect())
-
-
-def merge_arrivals(job: CurrentLineCounts | RetrainOnChange, rows: DataFrame, days: int) -> None:
-    """Merge the rows that arrived after the last merged one, in order, one ``days``-long period at a time."""
-    last = job.store.read("lines").agg(F.max(F.unix_micros("ingested_at"))).first()[0]
-    if last is not None:
-        rows = rows.where(F.col("ingested_at") > F.timestamp_micros(F.lit(last)))
-    done = job.store.committed()
-    bound = lambda period: F.timestamp_micros(F.lit(period * days * DAY_US))
-    for batch_id, period in enumerate(ingest_periods(rows, days), done[-1] + 1 if done else 0):
-        job.merge(rows.where((F.col("ingested_at") >= bound(period)) & (F.col("ingested_at") < bound(period + 1))), batch_id)
-
-
 def space_words(lines: DataFrame) -> DataFrame:
     return W.tokenize(lines, [], "space", with_pos=False)
 
 
-def word_count_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                      batch_days: int = 7) -> DataFrame:
-    """(word, count): a stored single-space word count merged one period of arrivals at a time.
+def _take_in(spark: SparkSession, tables_dir: str, name: str, root: str, merge, max_files_per_trigger: int | None) -> None:
+    """Run ``merge`` over the files of table ``name`` that have arrived since the last run."""
+    workspace.check_unchanged(spark, root, [table_path(tables_dir, name)])
+    run_to_end(stream_table(spark, tables_dir, name, max_files_per_trigger), merge, f"{root}/checkpoint")
+
 
-    Batches are consecutive ``batch_days``-long ranges of ``ingested_at``,
-    merged in order. The next run goes on after the last merged arrival.
-    """
+def word_count_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """(word, count): a stored single-space word count into which each run merges all that has arrived since the last one."""
     root = _state(spark, tables_dir, "word-count-upsert", ["text_lines"], state_dir)
-    counter = CurrentLineCounts(spark, root, space_words, ["word"], "word STRING")
-    rows = read_table(spark, tables_dir, "text_lines")
-    merge_arrivals(counter, rows, batch_days)
-    return counter.counts()
+    return _kept_word_counts(spark, tables_dir, root, None)
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """(word, count): single-space word counts kept current while text lines stream in."""
     root = _state(spark, tables_dir, "word-count-stream", ["text_lines"], state_dir)
-    counter = CurrentLineCounts(spark, f"{root}/store", space_words, ["word"], "word STRING")
-    workspace.check_unchanged(spark, root, [table_path(tables_dir, "text_lines")])
-    stream = stream_table(spark, tables_dir, "text_lines", max_files_per_trigger)
-    run_to_end(stream, counter.merge, f"{root}/checkpoint")
+    return _kept_word_counts(spark, tables_dir, root, max_files_per_trigger)
+
+
+def _kept_word_counts(spark: SparkSession, tables_dir: str, root: str, max_files_per_trigger: int | None) -> DataFrame:
+    counter = CurrentLineCounts(spark, f"{root}/tables", space_words, ["word"], "word STRING")
+    _take_in(spark, tables_dir, "text_lines", root, counter.merge, max_files_per_trigger)
     return counter.counts()
 
 
@@ -98,10 +77,8 @@ def match_counts_stream(spark: SparkSession, tables_dir: str, state_dir: str | N
     def emit(lines: DataFrame) -> DataFrame:
         return M.matching_pairs(lines, terms, [])
 
-    counter = CurrentLineCounts(spark, f"{root}/store", emit, ["term_id"], "term_id BIGINT")
-    workspace.check_unchanged(spark, root, [table_path(tables_dir, "text_lines")])
-    stream = stream_table(spark, tables_dir, "text_lines", max_files_per_trigger)
-    run_to_end(stream, counter.merge, f"{root}/checkpoint")
+    counter = CurrentLineCounts(spark, f"{root}/tables", emit, ["term_id"], "term_id BIGINT")
+    _take_in(spark, tables_dir, "text_lines", root, counter.merge, max_files_per_trigger)
     counts = counter.counts()
     return terms_df.join(counts, "term_id", "left").select(
         "term_id", "term", F.coalesce("count", F.lit(0)).cast("bigint").alias("n_lines")
@@ -112,27 +89,23 @@ def hourly_word_count_stream(spark: SparkSession, tables_dir: str, state_dir: st
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """(window_start, word, count): whitespace words per UTC hour written, late rows set aside."""
     root = _state(spark, tables_dir, "hourly-word-count-stream", ["text_lines"], state_dir)
-    hourly = HourlyWordCounts(spark, f"{root}/store")
-    workspace.check_unchanged(spark, root, [table_path(tables_dir, "text_lines")])
-    stream = stream_table(spark, tables_dir, "text_lines", max_files_per_trigger)
-    run_to_end(stream, hourly.merge, f"{root}/checkpoint")
+    hourly = HourlyWordCounts(spark, f"{root}/tables")
+    _take_in(spark, tables_dir, "text_lines", root, hourly.merge, max_files_per_trigger)
     return hourly.windows().where(F.col("count") > 0)
 
 
 def hourly_late_rows(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The side table of lines that arrived too late for their hour (run the stream first)."""
     root = _state(spark, tables_dir, "hourly-word-count-stream", ["text_lines"], state_dir)
-    return HourlyWordCounts(spark, f"{root}/store").late()
+    return HourlyWordCounts(spark, f"{root}/tables").late()
 
 
 def point_lines_stream_validate(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """(file_id, line_no, y, x): valid points appended as point lines stream in, each key once."""
     root = _state(spark, tables_dir, "point-lines-stream", ["point_lines", "point_files"], state_dir)
-    validator = FirstArrivalPoints(spark, f"{root}/store", point_files(spark, tables_dir))
-    workspace.check_unchanged(spark, root, [table_path(tables_dir, "point_lines")])
-    stream = stream_table(spark, tables_dir, "point_lines", max_files_per_trigger)
-    run_to_end(stream, validator.merge, f"{root}/checkpoint")
+    validator = FirstArrivalPoints(spark, f"{root}/tables", point_files(spark, tables_dir))
+    _take_in(spark, tables_dir, "point_lines", root, validator.merge, max_files_per_trigger)
     return validator.points()
 
 
@@ -141,10 +114,8 @@ def online_logistic_stream(spark: SparkSession, tables_dir: str, state_dir: str
     """(file_id, feature_index, weight, n_points, n_steps): per-file weights after one step per batch."""
     root = _state(spark, tables_dir, "online-logistic-stream", ["point_lines", "point_files"], state_dir)
     files = point_files(spark, tables_dir)
-    online = OnlineLogistic(spark, f"{root}/store", files, max_dim(files))
-    workspace.check_unchanged(spark, root, [table_path(tables_dir, "point_lines")])
-    stream = stream_table(spark, tables_dir, "point_lines", max_files_per_trigger)
-    run_to_end(stream, online.merge, f"{root}/checkpoint")
+    online = OnlineLogistic(spark, f"{root}/tables", files)
+    _take_in(spark, tables_dir, "point_lines", root, online.merge, max_files_per_trigger)
     models = online.models()
     return models.select("file_id", "n_points", "n_steps", F.posexplode("w").alias("feature_index", "weight")).select(
         "file_id", F.col("feature_index").cast("int"), "weight", "n_points", "n_steps"
@@ -152,15 +123,10 @@ def online_logistic_stream(spark: SparkSession, tables_dir: str, state_dir: str
 
 
 def retrain_on_new_points(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                          batch_days: int = 7) -> DataFrame:
-    """(file_id, feature_index, weight, trained_through): per-file models retrained as points change.
-
-    Point lines are merged one ``batch_days``-long period of arrivals at a
-    time, in order.
-    """
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """(file_id, feature_index, weight, trained_through): per-file models retrained as points change."""
     root = _state(spark, tables_dir, "retrain-on-new-points", ["point_lines", "point_files"], state_dir)
     files = point_files(spark, tables_dir)
-    keeper = RetrainOnChange(spark, root, files, max_dim(files))
-    rows = read_table(spark, tables_dir, "point_lines")
-    merge_arrivals(keeper, rows, batch_days)
+    keeper = RetrainOnChange(spark, f"{root}/tables", files, max_dim(files))
+    _take_in(spark, tables_dir, "point_lines", root, keeper.merge, max_files_per_trigger)
     return keeper.models()

@@ -1,15 +1,11 @@
 """Counts derived from the current text of each line, maintained batch by batch.
 
 A line's current text is its latest delivery (latest ``ingested_at``, ties
-to the greatest text). When a batch brings a newer delivery with a
-different text, the counts of the old text are taken back and those of the
-new one added; a re-delivery of the same text changes no count. Counting is
-delegated to an ``emit`` function that maps lines to the keys they
-contribute (words, matching term ids, ...), one row per contribution.
-
-Per batch, only the batch's keys are looked up in the stored line state
-(a semi-join), the count changes are aggregated before they meet the
-stored counts, and the new versions are committed atomically.
+to the greatest text), in whatever order the deliveries are read. When a batch
+brings a newer one with a different text, the counts of the old text are taken
+back and those of the new one added; a re-delivery of the same text changes no
+count. Counting is delegated to an ``emit`` function that maps lines to the keys
+they contribute (words, matching term ids, ...), one row per contribution.
 """
 
 from __future__ import annotations
@@ -19,10 +15,41 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.streaming.store import BatchStore
+from corpusmill.streaming.changes import Changes
 
 KEY = ["file_id", "line_no"]
-LINE_STATE_SCHEMA = "file_id BIGINT, line_no BIGINT, ingested_at TIMESTAMP, line STRING"
+
+
+def latest_deliveries(rows: DataFrame) -> DataFrame:
+    """(file_id, line_no, ingested_at, line): the current delivery of each line."""
+    return rows.groupBy(*KEY).agg(F.max(F.struct("ingested_at", "line")).alias("w")).select(*KEY, "w.*")
+
+
+class CurrentLines:
+    """The current text of each line."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = "file_id BIGINT, line_no BIGINT, ingested_at TIMESTAMP, line STRING"
+        self.changes = Changes(spark, path, schema, latest_deliveries)
+
+    def newer(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """(file_id, line_no, old, new): the lines that a batch brings a newer delivery of, which earlier batches don't have."""
+        fresh = latest_deliveries(batch).select(*KEY, F.struct("ingested_at", "line").alias("new"))
+        known = latest_deliveries(self.changes.rows(batch_id).join(fresh, KEY, "left_semi")).select(
+            *KEY, F.struct("ingested_at", "line").alias("old")
+        )
+        return fresh.join(known, KEY, "left").where(F.col("old").isNull() | (F.col("new") > F.col("old")))
+
+    def write(self, batch_id: int, newer: DataFrame) -> None:
+        self.changes.write(batch_id, newer.select(*KEY, "new.*"))
+
+    def read(self) -> DataFrame:
+        return self.changes.read()
+
+
+def changed_texts(newer: DataFrame) -> DataFrame:
+    """The rows of ``CurrentLines.newer`` that bring another text."""
+    return newer.where(F.col("old").isNull() | ~F.col("new.line").eqNullSafe(F.col("old.line")))
 
 
 class CurrentLineCounts:
@@ -30,50 +57,22 @@ class CurrentLineCounts:
 
     def __init__(self, spark: SparkSession, root: str, emit: Callable[[DataFrame], DataFrame],
                  count_keys: list[str], count_key_schema: str):
-        self.spark = spark
-        self.emit = emit
-        self.count_keys = count_keys
-        self.store = BatchStore(spark, root, {
-            "lines": LINE_STATE_SCHEMA,
-            "counts": f"{count_key_schema}, count BIGINT",
-        })
-
-    def merge(self, batch: DataFrame, batch_id: int) -> bool:
+        self.emit, self.count_keys = emit, count_keys
+        self.lines = CurrentLines(spark, f"{root}/lines")
+        self.changes = Changes(spark, f"{root}/counts", f"{count_key_schema}, count BIGINT", self._summed)
+
+    def _summed(self, changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*self.count_keys).agg(F.sum("count").alias("count")).where(F.col("count") != 0)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one batch of delivered rows (file_id, line_no, line, ingested_at, ...) into the counts."""
-        if self.store.is_committed(batch_id):
-            return False
-        version = self.store.latest()
-        prev_lines = self.store.read("lines", version)
-        prev_counts = self.store.read("counts", version)
-        winner = F.struct("ingested_at", "line")
-        fresh = batch.groupBy(*KEY).agg(F.max(winner).alias("w"))
-        old = prev_lines.join(fresh.select(*KEY), KEY, "left_semi").select(*KEY, winner.alias("old"))
-        best = fresh.join(old, KEY, "left").select(
-            *KEY, "old", F.when(F.col("old").isNull() | (F.col("w") > F.col("old")), F.col("w"))
-            .otherwise(F.col("old")).alias("w"),
-        )
-        updated = best.where(~F.col("w").eqNullSafe(F.col("old")))
-        updated = updated.persist()
-        text_changed = updated.where(F.col("old").isNull() | ~F.col("w.line").eqNullSafe(F.col("old.line")))
-        plus = self.emit(text_changed.select(*KEY, F.col("w.line").alias("line"))).withColumn("d", F.lit(1))
-        minus = self.emit(
-            text_changed.where(F.col("old").isNotNull()).select(*KEY, F.col("old.line").alias("line"))
-        ).withColumn("d", F.lit(-1))
-        delta = plus.unionByName(minus).groupBy(*self.count_keys).agg(F.sum("d").alias("d"))
-        counts = prev_counts.join(delta, self.count_keys, "full_outer").select(
-            *self.count_keys,
-            (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("d"), F.lit(0))).cast("bigint").alias("count"),
-        ).where(F.col("count") != 0)
-        lines = prev_lines.join(updated.select(*KEY), KEY, "left_anti").unionByName(
-            updated.select(*KEY, "w.ingested_at", "w.line")
-        )
-        try:
-            return self.store.commit(batch_id, tables={"lines": lines, "counts": counts})
-        finally:
-            updated.unpersist()
+        newer = self.lines.newer(batch, batch_id).persist()
+        changed = changed_texts(newer)
+        plus = self.emit(changed.select(*KEY, "new.line")).withColumn("count", F.lit(1))
+        minus = self.emit(changed.where("old IS NOT NULL").select(*KEY, "old.line")).withColumn("count", F.lit(-1))
+        self.changes.write(batch_id, self._summed(plus.unionByName(minus)))
+        self.lines.write(batch_id, newer)
+        newer.unpersist()
 
     def counts(self) -> DataFrame:
-        return self.store.read("counts")
-
-    def lines(self) -> DataFrame:
-        return self.store.read("lines")
+        return self.changes.read()

@@ -14,7 +14,9 @@ from corpusmill.plans import points as P
 from corpusmill.plans import streams as ST
 from corpusmill.plans import streams_sql as SQ
 from corpusmill.sources.tables import read_table
+from corpusmill.streaming import changes
 from corpusmill.streaming.current_counts import CurrentLineCounts
+from corpusmill.streaming.incremental import HourlyWordCounts
 from tests.oracle import assert_same
 
 
@@ -24,20 +26,40 @@ def _split_table(spark, tables_dir, name, out_dir, parts, seed=7):
     rows.repartition(parts).write.parquet(os.path.join(out_dir, f"{name}.parquet"))
 
 
+def _batches(spark, path):
+    return [n for n in workspace.list_names(spark, path) if n.startswith("batch=")]
+
+
 def test_upsert_matches_batch_and_is_idempotent(spark, sf001, scratch_dir):
     state = os.path.join(scratch_dir, "upsert")
-    assert_same(ST.word_count_upsert(spark, sf001, state, batch_days=3), sf001, Q.WORD_COUNT_SPACE)
-    before = workspace.list_names(spark, f"{state}/commits")
-    assert_same(ST.word_count_upsert(spark, sf001, state, batch_days=3), sf001, Q.WORD_COUNT_SPACE)
-    assert workspace.list_names(spark, f"{state}/commits") == before
+    assert_same(ST.word_count_upsert(spark, sf001, state), sf001, Q.WORD_COUNT_SPACE)
+    before = _batches(spark, f"{state}/tables/counts/changes")
+    assert_same(ST.word_count_upsert(spark, sf001, state), sf001, Q.WORD_COUNT_SPACE)
+    assert _batches(spark, f"{state}/tables/counts/changes") == before
 
 
-def test_replayed_batch_changes_nothing(spark, odd, scratch_dir):
-    counter = CurrentLineCounts(spark, os.path.join(scratch_dir, "c"), ST.space_words, ["word"], "word STRING")
+def test_replayed_and_merged_batches_change_nothing(spark, odd, scratch_dir, monkeypatch):
+    monkeypatch.setattr(changes, "MERGE_EVERY", 2)
+    root = os.path.join(scratch_dir, "c")
+    counter = CurrentLineCounts(spark, root, ST.space_words, ["word"], "word STRING")
     rows = read_table(spark, odd, "text_lines")
-    assert counter.merge(rows, 0)
-    assert not counter.merge(rows, 0)
+    for batch in range(5):
+        part = rows.where(F.pmod(F.xxhash64("line", "ingested_at"), F.lit(5)) == batch)
+        counter.merge(part, batch)
+        counter.merge(part, batch)
     assert_same(counter.counts(), odd, Q.WORD_COUNT_SPACE)
+    assert _batches(spark, f"{root}/counts/merged") == ["batch=1", "batch=3"]
+
+
+def test_a_small_batch_writes_little(spark, sf001, scratch_dir):
+    root = os.path.join(scratch_dir, "c")
+    counter = CurrentLineCounts(spark, root, ST.space_words, ["word"], "word STRING")
+    rows = read_table(spark, sf001, "text_lines")
+    counter.merge(rows, 0)
+    again = rows.limit(3).withColumn("line", F.lit("three new words")).withColumn("ingested_at", F.expr("timestamp'2030-01-01'"))
+    counter.merge(again, 1)
+    assert spark.read.parquet(f"{root}/lines/changes").where("batch = 1").count() == 3
+    assert spark.read.parquet(f"{root}/counts/changes").where("batch = 1").count() < 500
 
 
 def test_word_count_stream_any_order_and_restart(spark, odd, scratch_dir):
@@ -55,7 +77,7 @@ def test_word_count_stream_any_order_and_restart(spark, odd, scratch_dir):
         os.rename(os.path.join(staged, "text_lines.parquet", n), os.path.join(table_dir, n))
     got = ST.word_count_stream(spark, src, state, max_files_per_trigger=1)
     assert_same(got, odd, Q.WORD_COUNT_SPACE)
-    assert len(workspace.list_names(spark, f"{state}/store/commits")) == 5
+    assert len(_batches(spark, f"{state}/tables/lines/changes")) == 5
 
 
 def test_match_counts_stream(spark, odd, scratch_dir):
@@ -84,7 +106,7 @@ def test_point_stream_validation(spark, request, which, scratch_dir):
 
 
 def test_retrain_matches_batch_fit(spark, sf001, scratch_dir):
-    got = ST.retrain_on_new_points(spark, sf001, os.path.join(scratch_dir, "r"), batch_days=10).toPandas()
+    got = ST.retrain_on_new_points(spark, sf001, os.path.join(scratch_dir, "r")).toPandas()
     want = P.fit_logistic_scaled_per_file(spark, sf001).toPandas()
     got = got.sort_values(["file_id", "feature_index"])
     want = want.sort_values(["file_id", "feature_index"])
@@ -108,28 +130,47 @@ def test_online_stream_first_step(spark, sf001, scratch_dir):
 
 JOBS = {
     "text_lines": [ST.word_count_upsert, ST.hourly_word_count_stream],
-    "point_lines": [ST.retrain_on_new_points],
+    "point_lines": [ST.retrain_on_new_points, ST.point_lines_stream_validate],
 }
 
 
+@pytest.mark.parametrize("newest_first", [False, True])
 @pytest.mark.parametrize("table, job", [(t, j) for t, jobs in JOBS.items() for j in jobs])
-def test_rows_that_arrive_between_runs_count(spark, sf0001, scratch_dir, table, job):
-    """Two runs, the second with later arrivals of the same week, equal one run over everything."""
+def test_files_in_any_order_give_the_same_result(spark, sf0001, scratch_dir, table, job, newest_first):
+    """Two runs, the second with another file of earlier or later deliveries, equal one run over everything."""
     rows = read_table(spark, sf0001, table)
     middle = rows.agg(F.expr("percentile_approx(unix_micros(ingested_at), 0.5)")).first()[0]
-    early = F.unix_micros("ingested_at") <= middle
+    first = (F.unix_micros("ingested_at") > middle) == newest_first
     grown, whole = os.path.join(scratch_dir, "grown"), os.path.join(scratch_dir, "whole")
     for folder in (grown, whole):
         read_table(spark, sf0001, "point_files").write.parquet(os.path.join(folder, "point_files.parquet"))
     rows.write.parquet(os.path.join(whole, f"{table}.parquet"))
-    rows.where(early).write.parquet(os.path.join(grown, f"{table}.parquet"))
+    rows.where(first).write.parquet(os.path.join(grown, f"{table}.parquet"))
     job(spark, grown, os.path.join(scratch_dir, "a")).count()
-    rows.where(~early).write.mode("append").parquet(os.path.join(grown, f"{table}.parquet"))
+    rows.where(~first).write.mode("append").parquet(os.path.join(grown, f"{table}.parquet"))
     got, want = job(spark, grown, os.path.join(scratch_dir, "a")), job(spark, whole, os.path.join(scratch_dir, "b"))
     key = lambda r: tuple(round(v, 9) if isinstance(v, float) else str(v) for v in r)
+    assert got.count() > 0
     assert sorted(map(key, got.collect()), key=str) == sorted(map(key, want.collect()), key=str)
 
 
+def test_closed_windows_are_emitted_and_corrected(spark, scratch_dir):
+    """Lines made up for the test: the second file holds an earlier delivery for a window that was emitted before."""
+    hourly = HourlyWordCounts(spark, scratch_dir)
+    line = lambda no, text, written, ingested: (1, no, text, f"2026-03-01 {written}", f"2026-03-01 {ingested}")
+    frame = lambda *rows: spark.createDataFrame(rows, "file_id long, line_no long, line string, w string, i string").selectExpr(
+        "file_id", "line_no", "line", "timestamp(w) written_at", "timestamp(i) ingested_at"
+    )
+    counts = lambda df: {(r.window_start.hour, r.word): r["count"] for r in df.collect()}
+    hourly.merge(frame(line(0, "a b", "10:05:00", "10:06:00"), line(1, "late", "10:10:00", "13:30:00"), line(2, "c", "13:20:00", "13:30:00")), 0)
+    assert counts(hourly.emitted()) == {(10, "a"): 1, (10, "b"): 1}
+    assert [r.line for r in hourly.late().collect()] == ["late"]
+    hourly.merge(frame(line(1, "late", "10:10:00", "10:20:00"), line(3, "a", "10:30:00", "10:31:00")), 1)
+    assert counts(hourly.emitted()) == {(10, "a"): 2, (10, "b"): 1, (10, "late"): 1}
+    assert counts(hourly.windows()) == counts(hourly.emitted()) | {(13, "c"): 1}
+    assert hourly.late().count() == 0
+
+
 def test_changed_input_is_an_error(spark, scratch_dir):
     path = os.path.join(scratch_dir, "t.parquet")
     spark.range(3).write.parquet(path)
