@@ -129,26 +129,43 @@ def _write_snapshot(spark: SparkSession, state_dir: str, k: int, frame: DataFram
     return path
 
 
-def _stored_points(spark: SparkSession, state_dir: str, points: DataFrame) -> DataFrame:
+def _stored_points(spark: SparkSession, state_dir: str, points: DataFrame, needed: DataFrame | None) -> DataFrame:
     """The training points, written once to the run's state folder and read from there.
 
     Every iteration rereads them, so parsing happens once, the lineage stays
-    short, and a resumed run trains on exactly the same points.
+    short, and a resumed run trains on exactly the same points. ``needed`` has
+    the number of iterations ``until`` which each group is needed; points of
+    other groups are left out. It partitions the table, so that an iteration
+    reads only groups that are still training. Without it, ``until`` is null.
     """
     marker = f"{state_dir}/commits/points"
+    stored = spark.read.schema("group_id BIGINT, y DOUBLE, x ARRAY<DOUBLE>, until INT")
     if workspace.path_exists(spark, marker):
-        return spark.read.parquet(workspace.read_marker(spark, marker))
+        return stored.parquet(workspace.read_marker(spark, marker))
     path = f"{state_dir}/points-{uuid.uuid4().hex[:8]}"
-    points.select(
-        "group_id", F.col("y").cast("double").alias("y"), F.col("x").cast("array<double>").alias("x")
-    ).write.mode("errorifexists").parquet(path)
+    points = points.select("group_id", F.col("y").cast("double").alias("y"), F.col("x").cast("array<double>").alias("x"))
+    if needed is None:
+        points.write.mode("errorifexists").parquet(path)
+    else:
+        points.join(needed, "group_id").hint("rebalance", F.col("until")).write.partitionBy("until").mode("errorifexists").parquet(path)
     try:
         workspace.write_marker(spark, marker, path)
     except Exception:
         if not workspace.path_exists(spark, marker):
             raise
         path = workspace.read_marker(spark, marker)
-    return spark.read.parquet(path)
+    return stored.parquet(path)
+
+
+def _write_start(spark: SparkSession, state_dir: str, models: DataFrame) -> str:
+    return _write_snapshot(spark, state_dir, 0, models.select(
+        F.col("model_id").cast("bigint"), F.col("group_id").cast("bigint"), F.col("dim").cast("int"),
+        F.col("iterations").cast("int"), F.col("divisor").cast("double"),
+        F.col("w").cast("array<double>").alias("w"),
+        F.lit(None).cast("array<double>").alias("gradient"),
+        F.lit(None).cast("double").alias("loss_before"),
+        F.lit(None).cast("bigint").alias("n_points"),
+    ))
 
 
 SNAPSHOT_SCHEMA = (
@@ -187,19 +204,15 @@ def train(spark: SparkSession, points: DataFrame, models: DataFrame | Callable[[
     """
     state_dir = state_dir or workspace.fresh_dir(spark, "training")
     commits = _commits(spark, state_dir)
-    pts = _stored_points(spark, state_dir, points)
+    needed = None
+    if not callable(models):
+        if 0 not in commits:
+            commits[0] = _write_start(spark, state_dir, models)
+        start = spark.read.schema(SNAPSHOT_SCHEMA).parquet(commits[0])
+        needed = start.groupBy("group_id").agg(F.max("iterations").alias("until"))
+    pts = _stored_points(spark, state_dir, points, needed)
     if 0 not in commits:
-        if callable(models):
-            models = models(pts)
-        start = models.select(
-            F.col("model_id").cast("bigint"), F.col("group_id").cast("bigint"), F.col("dim").cast("int"),
-            F.col("iterations").cast("int"), F.col("divisor").cast("double"),
-            F.col("w").cast("array<double>").alias("w"),
-            F.lit(None).cast("array<double>").alias("gradient"),
-            F.lit(None).cast("double").alias("loss_before"),
-            F.lit(None).cast("bigint").alias("n_points"),
-        )
-        commits[0] = _write_snapshot(spark, state_dir, 0, start)
+        commits[0] = _write_start(spark, state_dir, models(pts))
     first = spark.read.schema(SNAPSHOT_SCHEMA).parquet(commits[0]).agg(
         F.max("iterations").alias("iterations"), F.count(F.lit(1)).alias("n_models"),
         F.max("dim").alias("dim"),
@@ -218,7 +231,8 @@ def train(spark: SparkSession, points: DataFrame, models: DataFrame | Callable[[
         prev = spark.read.schema(SNAPSHOT_SCHEMA).parquet(commits[k - 1]).drop("iteration")
         active = prev.where(F.col("iterations") >= k - 1)
         model_side = active.select("model_id", "group_id", "dim", "w")
-        joined = pts.join(F.broadcast(model_side) if small else model_side, "group_id")
+        training = pts.where(F.col("until").isNull() | (F.col("until") >= k - 1))
+        joined = training.join(F.broadcast(model_side) if small else model_side, "group_id")
         # The margin gets its own projection: Catalyst does not merge a
         # projection into one that would repeat an expensive expression, so
         # the dot product is generated and evaluated once per point.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusmill import workspace
-from corpusmill.functions.jrandom import random_start_weights
+from corpusmill.functions.jrandom import java_random_doubles, random_start_weights
 from corpusmill.operators import logistic as LR
 from corpusmill.sources import points as P
 from corpusmill.sources.tables import read_table
@@ -178,9 +178,9 @@ def _file_models(spark: SparkSession, tables_dir: str, points: DataFrame, iterat
 
 
 def _fit_files(spark: SparkSession, tables_dir: str, iterations: int, start: str,
-               files: DataFrame | None = None) -> DataFrame:
+               files: DataFrame | None = None, points: DataFrame | None = None) -> DataFrame:
     files = point_files(spark, tables_dir) if files is None else files
-    points = parse_point_lines(spark, tables_dir).join(files.select("file_id"), "file_id", "left_semi")
+    points = parse_point_lines(spark, tables_dir) if points is None else points
 
     def models(stored: DataFrame) -> DataFrame:
         return _file_models(spark, tables_dir, stored.withColumnRenamed("group_id", "file_id"), iterations, start,
@@ -250,13 +250,19 @@ def train_tsv_points(spark: SparkSession, tables_dir: str, iterations: int = 3,
                      quarantine_path: str | None = None) -> DataFrame:
     """Classic tab-separated training: 6-feature tab files, 3 unit steps from the seed-42 start.
 
-    Invalid lines don't fail the job; they go to a quarantine table at
+    Prints each file's first and last weights. Invalid lines don't fail the job; they go to a quarantine table at
     ``quarantine_path`` (a new folder by default).
     """
     files = point_files(spark, tables_dir).where((F.col("delimiter") == "\t") & (F.col("dim") == 6))
-    parsed = parsed_lines(spark, tables_dir).join(files.select("file_id"), "file_id", "left_semi")
+    lines = P.current_point_lines(read_table(spark, tables_dir, "point_lines").join(files.select("file_id"), "file_id", "left_semi"))
+    path = workspace.fresh_dir(spark, "parsed-lines")
+    P.parse_point_lines(lines, files).write.parquet(path)
+    parsed = spark.read.parquet(path)
     write_rejects(parsed, quarantine_path or workspace.fresh_dir(spark, "point-rejects"))
-    return _fit_files(spark, tables_dir, iterations, "random", files)
+    weights = _fit_files(spark, tables_dir, iterations, "random", files, P.valid_points(parsed))
+    for file_id, last in weights.groupBy("file_id").agg(F.sort_array(F.collect_list(F.struct("feature_index", "weight"))).getField("weight")).toLocalIterator():
+        print(f"File {file_id}\nInitial weights: {[2 * u - 1 for u in java_random_doubles(CLASSIC_SEED, 6)]}\nFinal weights: {last}")
+    return weights
 
 
 def train_csv_points_scaled(spark: SparkSession, tables_dir: str, file_id: int | None = None,
@@ -316,9 +322,3 @@ def _fit_one(spark: SparkSession, parsed: DataFrame, dim: int, iterations: int,
     )
     result = LR.train(spark, points, models, int(dim), final_loss=False)
     return LR.explode_weights(LR.final_weights(spark, result), []).select("feature_index", "weight")
-
-
-def format_weights(weights: DataFrame) -> str:
-    """A printable listing of (feature_index, weight) rows, in feature order."""
-    rows = weights.orderBy("feature_index").collect()
-    return "[" + ", ".join(repr(r["weight"]) for r in rows) + "]"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pathlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -216,3 +218,29 @@ def test_unequal_lengths_are_an_error(spark, dim):
     assert rows.limit(1).select(LR.dot(F.col("w"), F.col("x"))).first()[0] == 2.0 * dim
     with pytest.raises(Exception, match="differ in length"):
         rows.select(LR.dot(F.col("w"), F.col("x"))).collect()
+
+
+def test_iterations_read_only_groups_in_training(spark, scratch_dir):
+    points = spark.createDataFrame([(g, 1.0, [float(g)]) for g in (1, 2, 3)], POINT_SCHEMA)
+    models = spark.createDataFrame([(1, 1, 1, 1, 1.0, [0.0]), (2, 2, 1, 6, 1.0, [0.0]), (3, 2, 1, 2, 1.0, [0.0])], MODEL_SCHEMA)
+    result = LR.train(spark, points, models, 1, state_dir=f"{scratch_dir}/run")
+    stored = spark.read.parquet(next(str(p) for p in pathlib.Path(f"{scratch_dir}/run").glob("points-*")))
+    # A partition for each number of iterations; the group without a model isn't stored.
+    assert {(r.until, r.group_id) for r in stored.collect()} == {(1, 1), (6, 2)}
+    assert "PartitionFilters: [isnotnull(until" in stored.where("until >= 3")._jdf.queryExecution().toString()
+    for r in LR.final_weights(spark, result).collect():
+        steps = {1: 1, 2: 6, 3: 2}[r.model_id]
+        assert r.w == pytest.approx(replay(np.array([[float(r.group_id)]]), np.array([1.0]), [0.0], steps, 1.0)[-1][0])
+
+
+def test_tab_training_prints_its_weights(spark, sf0001, capsys):
+    rows = P.train_tsv_points(spark, sf0001).toPandas().sort_values(["file_id", "feature_index"])
+    printed = capsys.readouterr().out
+    assert str(SEED42_START) in printed
+    files = spark.read.parquet(f"{sf0001}/point_files.parquet").where("delimiter = '\t' AND dim = 6").select("file_id")
+    points = P.parse_point_lines(spark, sf0001).join(files, "file_id").toPandas()
+    assert set(rows.file_id) == set(points.file_id)
+    for file_id, weights in rows.groupby("file_id").weight:
+        own = points[points.file_id == file_id]
+        expected = replay(np.array(own.x.tolist()), own.y.to_numpy(), SEED42_START, 3, 1.0)[-1][0]
+        assert weights.tolist() == pytest.approx(expected, rel=1e-9) and str(weights.tolist()) in printed
