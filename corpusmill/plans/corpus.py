@@ -17,6 +17,7 @@ from corpusmill.operators import entries as E
 from corpusmill.operators import lines as L
 from corpusmill.operators import matching as M
 from corpusmill.operators import words as W
+from corpusmill.operators.term_join import matching_lines
 from corpusmill.sources.count_files import read_counts, write_counts
 from corpusmill.sources.tables import read_table
 from corpusmill.sources.text import read_lines
@@ -199,11 +200,19 @@ def tokens_per_line_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- matching
 
 
+def _is_long(terms: DataFrame) -> bool:
+    """Whether there are more terms than one pass over the lines can compare with each of them."""
+    return terms.limit(M.MAX_INLINE_TERMS + 1).count() > M.MAX_INLINE_TERMS
+
+
 def count_matching_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(term_id, term, n_lines) for every match term, 0 when nothing matches."""
     terms_df = _terms(spark, tables_dir, "match")
-    terms = M.collect_terms(terms_df)
-    counts = M.match_counts(_lines(spark, tables_dir), terms)
+    if _is_long(terms_df):
+        found = matching_lines(_lines(spark, tables_dir), terms_df, ["file_id", "line_no"])
+        counts = found.groupBy("term_id").agg(F.count(F.lit(1)).alias("n_lines"))
+    else:
+        counts = M.match_counts(_lines(spark, tables_dir), M.collect_terms(terms_df))
     return terms_df.join(counts.select("term_id", "n_lines"), "term_id", "left").select(
         "term_id", "term", F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines")
     )
@@ -211,7 +220,12 @@ def count_matching_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lines_matching_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(term_id, file_id, line_no, line) for every line containing a match term."""
-    terms = [t for t in M.collect_terms(_terms(spark, tables_dir, "match")) if t[1] is not None]
+    terms_df = _terms(spark, tables_dir, "match")
+    if _is_long(terms_df):
+        lines = _lines(spark, tables_dir).select("file_id", "line_no", "line")
+        found = matching_lines(lines, terms_df, ["file_id", "line_no"])
+        return found.join(lines, ["file_id", "line_no"]).select("term_id", "file_id", "line_no", "line")
+    terms = [t for t in M.collect_terms(terms_df) if t[1] is not None]
     return M.matching_pairs(_lines(spark, tables_dir), terms, ["file_id", "line_no", "line"])
 
 
