@@ -125,7 +125,7 @@ def grow_forest(x: np.ndarray, trees: int = TREES, rows: int = ROWS_PER_TREE, se
     rows = min(rows, len(x))
     depth = max(1, int(np.ceil(np.log2(max(rows, 2)))))
     size = 2 ** (depth + 1) - 1
-    split, at, path = np.full((trees, size), -1), np.zeros((trees, size)), np.zeros((trees, size))
+    split, at, path = np.full((trees, size), -1, dtype=np.int8), np.zeros((trees, size)), np.zeros((trees, size), dtype=np.float32)
     for t in range(trees):
         todo = [(0, 0, x[rng.choice(len(x), rows, replace=False)])]
         while todo:
