@@ -1,185 +1,209 @@
 """Scoring texts with a probabilistic suffix tree.
 
-The model writes a text letter by letter: its words with one space between them,
-then an end mark. The next letter depends on the longest known context, up to
-``DEPTH`` letters back, across spaces into the words before. A context gets a
-state of its own only if its next letters differ enough from those of the
-shorter context (a likelihood-ratio test). A state's distribution is smoothed
-with that of the next shorter state, down to equal chances for all characters.
-
-Neither the runs of letters nor the states have a bound, so no task and no
-driver holds them all. Documents are dealt into blocks, and each block asks once
-for its different words and runs. Runs meet in one task with all others whose
-contexts end alike, which is all that the test and the smoothing of longer
-contexts need. The answers then meet the block's texts again.
+The model writes a text byte by byte: its words in UTF-8 with one space between
+them, then an end mark. The next byte depends on the longest known context, up
+to ``DEPTH`` bytes back, across spaces into the words before. A context gets a
+state of its own only if its next bytes differ enough from those of the shorter
+context (a likelihood-ratio test). A state's distribution is smoothed with that
+of the next shorter state, down to equal chances for all bytes.
+
+A context with its next byte (a run) fits into one number. Documents are dealt
+into blocks of about ``BLOCK_BYTES``, and each block asks once for its different
+words and runs, packed into arrays by drawer. Runs whose contexts end alike lie
+in the same drawer, so one task sees all that the test and the smoothing of
+longer contexts need. The answers then meet the block's texts again. Only the
+shortest contexts are known everywhere: there can't be more than 256 ** 3 runs
+of them.
 
 Odd input: null and empty texts consist of the end mark. A null id counts as
-training text if ``held_out`` is null for it. Without training texts all
-characters are equally likely.
+training text if ``held_out`` is null for it. Without training texts all bytes
+are equally likely. A text longer than a block is read as a whole by one task.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from math import log10
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.llm.tables import written
 
 DEPTH = 6
-#: Contexts up to this length are judged on short runs, longer ones on whole runs.
-SHORT = 3
+#: Contexts up to this length are judged once for all tasks.
+SHORT = 2
 LEAST_GAIN = 10.0
 SMOOTHING = 2.0
-CHARACTERS = 0x110000 + 1
-CODE_BITS = 21
-BLOCK_DOCS = 8_000
-#: Runs that a task judges at a time, about.
-TASK_RUNS = 1_000_000
+BLOCK_BYTES = 8_000_000
+#: Text whose runs one task judges, about.
+TASK_BYTES = 8_000_000
+DRAWERS = 1 << 14
 #: Stands before and after each text; no word has it.
-EDGE = "\n"
+EDGE = b"\n"
 
 
-def split_words(text: str | None) -> list[str]:
-    """Words between ASCII white space, with A-Z as a-z."""
-    return [w.decode("utf-8") for w in (text or "").encode("utf-8").lower().split()]
+def split_words(text: str | None) -> list[bytes]:
+    """Words between ASCII white space in UTF-8, with A-Z as a-z."""
+    return (text or "").encode("utf-8").lower().split()
 
 
-def _codes(letters: str) -> np.ndarray:
-    return np.frombuffer(letters.encode("utf-32-le"), dtype=np.uint32)
+def byte_runs(texts: list[list[bytes]], depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each byte of the texts and their end marks, and how many each text has.
 
+    From its highest byte down, a number holds the ``depth`` bytes before the
+    place, nearest first, then the byte at the place.
+    """
+    bodies = [b" ".join(words) for words in texts]
+    sizes = np.array([len(body) + 1 for body in bodies], dtype=np.int64)
+    held = np.frombuffer(EDGE * depth + b"".join(body + EDGE * depth for body in bodies), dtype=np.uint8)
+    number = np.zeros(len(held) - depth, dtype=np.int64)
+    for start in [*range(depth - 1, -1, -1), depth]:
+        number <<= 8
+        number |= held[start:start + len(number)]
+    # Of the marks after a text, only the first is a place.
+    place, ends = np.ones(len(number), dtype=bool), np.cumsum(sizes + depth - 1)
+    for back in range(1, depth):
+        place[ends - back] = False
+    return number[place], sizes
 
-class BlockRuns:
-    """The runs of ``depth`` letters and the next one at all places of some texts.
 
-    Runs are numbered in the order of their letters, so equal texts give equal
-    numbers, in whatever order they come.
-    """
+def shortened(runs: np.ndarray, length: int, depth: int = DEPTH) -> np.ndarray:
+    """Runs of ``depth`` bytes of context cut down to the nearest ``length``."""
+    return (runs >> 8 * (depth + 1 - length) << 8) | (runs & 255)
+
 
-    def __init__(self, texts: list[list[str]], depth: int = DEPTH):
-        bodies = [" ".join(words) for words in texts]
-        self.depth, self.sizes = depth, np.array([len(b) + 1 for b in bodies], dtype=np.int64)
-        codes = _codes(EDGE * depth + "".join(body + EDGE * depth for body in bodies))
-        seen = np.zeros(CHARACTERS, dtype=bool)
-        seen[codes] = True
-        self.letters = np.flatnonzero(seen).astype(np.uint32)
-        codes = (np.cumsum(seen, dtype=np.int32) - 1)[codes]
-        #: Numbers that grew too large were replaced by their places in these tables.
-        self.tables: dict[int, np.ndarray] = {}
-        base, most, places = len(self.letters), 1, len(codes) - depth
-        number = np.zeros(places, dtype=np.int64)
-        for back in range(depth, -1, -1):
-            if most * base >= 1 << 62:
-                self.tables[back], number = np.unique(number, return_inverse=True)
-                most = len(self.tables[back])
-            number *= base
-            number += codes[depth - back:depth - back + places]
-            most *= base
-        # A text's places end with its end mark; the other marks before the next text are none.
-        self.starts = np.cumsum(self.sizes + depth - 1) - (self.sizes + depth - 1)
-        self.number = number
-
-    def of(self, text: int) -> np.ndarray:
-        return self.number[self.starts[text]:self.starts[text] + self.sizes[text]]
-
-    def different(self, texts: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """The different numbers in ``texts``, in order, and how often each stands there."""
-        return np.unique(np.concatenate([self.of(t) for t in texts] or [self.number[:0]]), return_counts=True)
-
-    def spelled(self, numbers: np.ndarray) -> list[str]:
-        width, base = self.depth + 1, len(self.letters)
-        codes = np.empty((len(numbers), width), dtype=np.uint32)
-        for back in range(width):
-            codes[:, self.depth - back] = self.letters[numbers % base]
-            numbers = numbers // base
-            if back in self.tables:
-                numbers = self.tables[back][numbers]
-        letters = codes.tobytes().decode("utf-32-le")
-        return [letters[at:at + width] for at in range(0, len(letters), width)]
-
-
-def next_chances(runs: list[str], n: np.ndarray, before: np.ndarray, shortest: int) -> np.ndarray:
-    """Chance of each run's last letter after the others, which are its context.
+def next_chances(runs: np.ndarray, n: np.ndarray, before: np.ndarray, shortest: int, depth: int = DEPTH) -> np.ndarray:
+    """Chance of each run's last byte after the others, which are its context.
 
     ``n`` tells how often training texts have each run, ``before`` the chance
-    after the context's last ``shortest - 1`` letters. ``runs`` are different,
-    and all those with the same last ``shortest`` letters of context are there.
+    after the nearest ``shortest - 1`` bytes. ``runs`` are different and in
+    order, and all those with the same nearest ``shortest`` bytes are there.
     """
-    codes = _codes("".join(runs)).reshape(len(runs), -1).astype(np.int64)
-    last, context, chance = codes[:, -1], np.zeros(len(runs), dtype=np.int64), before
-    for length in range(1, codes.shape[1]):
-        _, context = np.unique((context << CODE_BITS) | codes[:, -1 - length], return_inverse=True)
-        if length < shortest:
-            continue
-        _, first, run = np.unique((context << CODE_BITS) | last, return_index=True, return_inverse=True)
-        count, shorter, owner = np.bincount(run, n), chance[first], context[first]
+    chance = before
+    for length in range(shortest, depth + 1):
+        short, first, run = np.unique(shortened(runs, length, depth), return_index=True, return_inverse=True)
+        _, owner = np.unique(short >> 8, return_inverse=True)
+        count, shorter = np.bincount(run, n), chance[first]
         total = np.bincount(owner, count)[owner]
         share = np.where(count > 0, count / np.maximum(total, 1), shorter)
-        state = np.bincount(owner, count * np.log(share / shorter)) >= LEAST_GAIN
+        state = (np.bincount(owner, count * np.log(share / shorter)) >= LEAST_GAIN) | (length == 0)
         chance = np.where(state[owner], (count + SMOOTHING * shorter) / (total + SMOOTHING), shorter)[run]
     return chance
 
 
-def _judged(shortest: int):
-    def judge(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = [part for part in parts if len(part)]
-        if held:
-            runs = pd.concat(held)
-            chance = next_chances(runs["run"].tolist(), runs["n"].to_numpy(), runs["chance"].to_numpy(), shortest)
-            yield pd.DataFrame({"run": runs["run"], "chance": chance})
+class Block:
+    """The different runs and words of some texts, in order of their drawers, and where they stand.
+
+    The same texts give the same order, however they are sorted.
+    """
+
+    def __init__(self, texts: pa.ChunkedArray):
+        split = [split_words(t) for t in texts.to_pylist()]
+        numbers, self.sizes = byte_runs(split)
+        runs, at = np.unique(numbers, return_inverse=True)
+        nearest = (runs >> 8 * (DEPTH - SHORT)).astype(np.uint64)
+        drawers = (nearest * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - DRAWERS.bit_length() + 1)
+        order, self.run_at, self.run_ends = self._dealt(drawers, at)
+        self.runs = runs[order]
+
+        self.word_sizes = np.array([len(words) for words in split], dtype=np.int64)
+        coded = pa.array([w for words in split for w in words], pa.binary()).dictionary_encode()
+        sort = pc.array_sort_indices(coded.dictionary).to_numpy()
+        place = np.empty(len(sort), dtype=np.int64)
+        place[sort] = np.arange(len(sort))
+        words = coded.dictionary.take(pa.array(sort))
+        drawers = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) % DRAWERS
+        order, self.word_at, self.word_ends = self._dealt(drawers, place[coded.indices.to_numpy()])
+        self.words = words.take(pa.array(order))
+
+    @staticmethod
+    def _dealt(drawers: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        drawers = drawers.astype(np.uint16)
+        order = np.argsort(drawers, kind="stable")
+        place = np.empty(len(order), dtype=np.int64)
+        place[order] = np.arange(len(order))
+        return order, place[at], np.searchsorted(drawers[order], np.arange(DRAWERS + 1)).astype(np.int32)
+
+
+def _lists(ends: np.ndarray, values: np.ndarray | pa.Array, kind: pa.DataType) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, kind) if isinstance(values, np.ndarray) else values)
+
+
+def _flat(table: pa.Table, column: str) -> pa.Array:
+    return pa.concat_arrays([chunk.flatten() for chunk in table[column].chunks])
+
+
+def _ends(table: pa.Table, column: str) -> np.ndarray:
+    return np.concatenate(([0], np.cumsum(pc.list_value_length(table[column]).to_numpy())))
+
+
+def _short_runs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in parts:
+        if part.num_rows:
+            numbers, sizes = byte_runs([split_words(t) for t in part["text"].to_pylist()], SHORT)
+            trained = np.repeat(~part["held_out"].to_numpy(zero_copy_only=False), sizes)
+            runs, at = np.unique(numbers, return_inverse=True)
+            yield pa.RecordBatch.from_pydict({"run": runs, "n": np.bincount(at, trained).astype(np.int64)})
+
+
+def _asked(docs: pa.Table) -> pa.Table:
+    """A block's different words and runs by drawer, with how often its training texts have them."""
+    block, trained = Block(docs["text"]), ~docs["held_out"].to_numpy()
+    run_n = np.bincount(block.run_at, np.repeat(trained, block.sizes), len(block.runs))
+    word_n = np.bincount(block.word_at, np.repeat(trained, block.word_sizes), len(block.words))
+    asked = pa.table({
+        "block": pa.array(np.full(DRAWERS, docs["block"][0].as_py()), pa.int32()),
+        "drawer": pa.array(np.arange(DRAWERS), pa.int32()),
+        "runs": _lists(block.run_ends, block.runs, pa.int64()), "run_n": _lists(block.run_ends, run_n.astype(np.int32), pa.int32()),
+        "words": _lists(block.word_ends, block.words, pa.binary()), "word_n": _lists(block.word_ends, word_n.astype(np.int32), pa.int32()),
+    })
+    return asked.filter(pa.array((np.diff(block.run_ends) > 0) | (np.diff(block.word_ends) > 0)))
+
+
+def _judged(short: np.ndarray, short_chances: np.ndarray):
+    """Log10 chances of runs and counts of words, as each block asked for them.
+
+    A row without a block tells how many different words of training texts there are.
+    """
+
+    def judge(asked: pa.Table) -> pa.Table:
+        runs, at = np.unique(_flat(asked, "runs").to_numpy(), return_inverse=True)
+        before = short_chances[np.searchsorted(short, shortened(runs, SHORT))]
+        chance = next_chances(runs, np.bincount(at, _flat(asked, "run_n").to_numpy(), len(runs)), before, SHORT + 1)
+        words = _flat(asked, "words").dictionary_encode()
+        count = np.bincount(words.indices.to_numpy(), _flat(asked, "word_n").to_numpy(), len(words.dictionary)).astype(np.int64)
+        answers = pa.table({
+            "block": asked["block"], "drawer": asked["drawer"],
+            "chances": _lists(_ends(asked, "runs"), np.log10(chance).astype(np.float32)[at], pa.float32()),
+            "counts": _lists(_ends(asked, "words"), count[words.indices.to_numpy()], pa.int64()),
+        })
+        different = {"block": [-1], "drawer": [0], "chances": [[]], "counts": [[int((count > 0).sum())]]}
+        return pa.concat_tables([answers, pa.table(different, schema=answers.schema)])
 
     return judge
 
 
-def run_chances(runs: DataFrame) -> DataFrame:
-    """``run`` and ``chance`` of its last letter, from different runs of ``DEPTH + 1`` letters with their counts ``n``."""
-    size, total = runs.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    ending = lambda length: F.expr(f"right(run, {length})")
-    alone = runs.groupBy(ending(1).alias("ending")).agg(((F.sum("n") + SMOOTHING / CHARACTERS) / (total + SMOOTHING)).alias("chance"))
-    short = runs.groupBy(ending(SHORT + 1).alias("run")).agg(F.sum("n").alias("n")).withColumn("ending", ending(1)).join(alone, "ending")
-    short = short.repartition(F.expr("left(right(run, 2), 1)")).select("run", "n", "chance").mapInPandas(_judged(1), "run string, chance double")
-    long = runs.withColumn("ending", ending(SHORT + 1)).join(short.withColumnRenamed("run", "ending"), "ending")
-    long = long.repartition(1 + size // TASK_RUNS, F.expr(f"left(right(run, {SHORT + 2}), {SHORT + 1})"))
-    return long.select("run", "n", "chance").mapInPandas(_judged(SHORT + 1), "run string, chance double")
-
-
-def _asked(docs: pd.DataFrame) -> pd.DataFrame:
-    """A block's different words and runs in order, with how often its training texts have them."""
-    texts, held_out = [split_words(t) for t in docs["text"]], docs["held_out"].tolist()
-    trained = Counter(w for words, held in zip(texts, held_out) if not held for w in words)
-    words = sorted({w for words in texts for w in words})
-    runs = BlockRuns(texts)
-    numbers, _ = runs.different(range(len(texts)))
-    known, times = runs.different([i for i, held in enumerate(held_out) if not held])
-    n = np.zeros(len(numbers), dtype=np.int64)
-    n[np.searchsorted(numbers, known)] = times
-    return pd.concat([
-        pd.DataFrame({"block": docs["block"].iloc[0], "is_word": True, "place": range(len(words)), "run": words, "n": [trained[w] for w in words]}),
-        pd.DataFrame({"block": docs["block"].iloc[0], "is_word": False, "place": range(len(numbers)), "run": runs.spelled(numbers), "n": n}),
-    ])
-
-
-def _text_scores(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-    """Sums over each text's words and letters; answers are word counts and log10 chances of runs."""
-    texts = [split_words(t) for t in docs["text"]]
-    is_word, at, values = (answers[c].to_numpy() for c in ("is_word", "place", "answer"))
-    count, chance = np.zeros(int(is_word.sum())), np.zeros(int((~is_word).sum()))
-    count[at[is_word]], chance[at[~is_word]] = values[is_word], values[~is_word]
-    place = {w: i for i, w in enumerate(sorted({w for words in texts for w in words}))}
-    runs = BlockRuns(texts)
-    numbers, _ = runs.different(range(len(texts)))
-    smoothed, rows = np.log10(count + 1.0), []
-    for i, words in enumerate(texts):
-        found = np.array([place[w] for w in words], dtype=np.int64)
-        score = float(chance[np.searchsorted(numbers, runs.of(i))].sum())
-        rows.append((len(found), int((count[found] > 0).sum()), float(smoothed[found].sum()), score))
-    made = pd.DataFrame(rows, columns=["words", "known", "base", "score"])
-    return pd.concat([docs[["id", "held_out"]].reset_index(drop=True), made], axis=1)
+def _text_scores(docs: pa.Table, answers: pa.Table) -> pa.Table:
+    """Sums over each text's words and bytes."""
+    answers = answers.sort_by("drawer")
+    counts = _flat(answers, "counts").to_numpy()
+    if not docs.num_rows:
+        row = {"id": [None], "held_out": [None], "words": [None], "known": [int(counts.sum())], "base": [None], "score": [None]}
+        return pa.table({c: pa.array(v, t) for (c, v), t in zip(row.items(), [docs["id"].type, pa.bool_(), *[pa.int64()] * 2, *[pa.float64()] * 2])})
+    block = Block(docs["text"])
+    owner = np.repeat(np.arange(docs.num_rows), block.word_sizes)
+    found = counts[block.word_at]
+    chances = _flat(answers, "chances").to_numpy().astype(np.float64)[block.run_at]
+    return pa.table({
+        "id": docs["id"], "held_out": docs["held_out"], "words": block.word_sizes,
+        "known": np.bincount(owner, found > 0, docs.num_rows).astype(np.int64),
+        "base": np.bincount(owner, np.log10(found + 1.0), docs.num_rows),
+        "score": np.add.reduceat(chances, np.cumsum(block.sizes) - block.sizes),
+    })
 
 
 def score_texts(docs: DataFrame, held_out: Column, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -188,29 +212,35 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", doc_id: s
     Returns ``id``, ``held_out``, ``n_tokens`` (words and the end mark),
     ``n_known`` (those that training texts have), ``train_tokens``,
     ``base_score`` (log10 chance by add-one word frequencies, with one chance
-    for all unknown words) and ``score`` (log10 chance of all letters by the
+    for all unknown words) and ``score`` (log10 chance of all bytes by the
     tree, those of unknown words too).
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    blocks = 1 + docs.count() // BLOCK_DOCS
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
-    asked = rows.select("block", "text", "held_out").groupBy("block").applyInPandas(_asked, "block int, is_word boolean, place int, run string, n long")
-    asked = written(asked, "block-runs")
-    counts = written(asked.groupBy("is_word", "run").agg(F.sum("n").alias("n")), "run-counts")
-    total = counts.where("is_word").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
-    texts = rows.where(~F.col("held_out")).count()
-    tokens, different = total[0] + texts, total[1] + (texts > 0)
-
-    known = counts.where("is_word").select("is_word", "run", F.col("n").cast("double").alias("answer"))
-    chances = run_chances(counts.where("NOT is_word").select("run", "n"))
-    found = known.unionByName(chances.select(F.lit(False).alias("is_word"), "run", F.log10("chance").alias("answer")))
-    answers = asked.drop("n").join(found, ["is_word", "run"]).select("block", "is_word", "place", "answer")
-    summed = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
-        _text_scores, f"id {dict(docs.dtypes)[doc_id]}, held_out boolean, words long, known long, base double, score double"
+    size = rows.agg(F.coalesce(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1), F.lit(0))).first()[0]
+    # At most 256 ** 3 rows.
+    short = rows.select("text", "held_out").mapInArrow(_short_runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toPandas().sort_values("run")
+    runs = short["run"].to_numpy(dtype=np.int64)
+    chances = next_chances(runs, short["n"].to_numpy(dtype=np.int64), np.full(len(runs), 1 / 256), 0, SHORT)
+
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(1 + size // BLOCK_BYTES)).cast("int"))
+    asked = rows.select("block", "text", "held_out").groupBy("block").applyInArrow(
+        _asked, "block int, drawer int, runs array<long>, run_n array<int>, words array<binary>, word_n array<int>"
     )
+    answers = asked.groupBy(F.pmod("drawer", F.lit(1 + size // TASK_BYTES)).alias("task")).applyInArrow(
+        _judged(runs, chances), "block int, drawer int, chances array<float>, counts array<long>"
+    )
+    summed = written(rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _text_scores, f"id {dict(docs.dtypes)[doc_id]}, held_out boolean, words long, known long, base double, score double"
+    ), "text-scores")
+    trained = ~F.col("held_out")
+    texts, tokens, different = summed.agg(
+        F.count(F.when(trained, 1)), F.coalesce(F.sum(F.when(trained, F.col("words") + 1)), F.lit(0)),
+        F.coalesce(F.sum(F.when(F.col("held_out").isNull(), F.col("known"))), F.lit(0)),
+    ).first()
+    different += texts > 0
     n_tokens = F.col("words") + 1
-    return summed.select(
+    return summed.where("held_out IS NOT NULL").select(
         "id", "held_out", n_tokens.alias("n_tokens"), (F.col("known") + int(texts > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + log10(texts + 1) - n_tokens * log10(tokens + different + 1)).alias("base_score"), "score",
+        (F.col("base") + float(np.log10(texts + 1)) - n_tokens * float(np.log10(tokens + different + 1))).alias("base_score"), "score",
     )

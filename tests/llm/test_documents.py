@@ -246,25 +246,23 @@ def test_licence_automaton_equals_brute_force():
         assert length == max(n for n in range(1, min(9, at + 1) + 1) if tuple(text[at - n + 1:at + 1]) in runs)
 
 
-def test_letter_runs_equal_brute_force():
+def test_byte_runs_equal_brute_force():
     rng = random.Random(3)
-    # Made-up texts with letters of one to four bytes; the second alphabet is too large to number runs without tables.
-    for alphabet in ("abé文😀\0", [chr(0x4E00 + i) for i in range(3000)]):
-        texts = [["".join(rng.choices(alphabet, k=rng.randint(1, 12))) for _ in range(i % 40)] for i in range(200)]
-        expected = Counter()
+    # Made-up texts with letters of one to four bytes.
+    texts = [["".join(rng.choices("abé文😀\0", k=rng.randint(1, 12))).encode() for _ in range(i % 40)] for i in range(200)]
+    for depth in (1, 2, 6):
+        expected = []
         for words in texts:
-            whole = suffix_tree.EDGE * 6 + " ".join(words) + suffix_tree.EDGE
-            expected.update(whole[end - 6:end + 1] for end in range(6, len(whole)))
-        runs = suffix_tree.BlockRuns(texts)
-        numbers, n = runs.different(range(len(texts)))
-        found = runs.spelled(numbers)
-        assert found == sorted(expected) and dict(zip(found, n.tolist())) == expected
+            whole = suffix_tree.EDGE * depth + b" ".join(words) + suffix_tree.EDGE
+            expected += [int.from_bytes(whole[end - depth:end][::-1] + whole[end:end + 1]) for end in range(depth, len(whole))]
+        runs, sizes = suffix_tree.byte_runs(texts, depth)
+        assert runs.tolist() == expected and sizes.tolist() == [len(b" ".join(words)) + 1 for words in texts]
 
 
 def tree_score(trained, text):
-    """Log10 chance of ``text``, context by context."""
+    """Log10 chance of the bytes of ``text``, context by context."""
     from math import log, log10
-    whole = lambda t: suffix_tree.EDGE * 6 + " ".join((t or "").lower().split()) + suffix_tree.EDGE
+    whole = lambda t: suffix_tree.EDGE * 6 + " ".join((t or "").lower().split()).encode() + suffix_tree.EDGE
     after = {}
     for t in map(whole, trained):
         for end in range(6, len(t)):
@@ -272,7 +270,7 @@ def tree_score(trained, text):
                 after.setdefault(t[end - length:end], Counter())[t[end]] += 1
 
     def chance(context, letter):
-        shorter = chance(context[1:], letter) if context else 1 / suffix_tree.CHARACTERS
+        shorter = chance(context[1:], letter) if context else 1 / 256
         counts = after.get(context, Counter())
         total = sum(counts.values())
         gain = sum(n * log(n / total / chance(context[1:], s)) for s, n in counts.items()) if context else suffix_tree.LEAST_GAIN
@@ -284,7 +282,7 @@ def tree_score(trained, text):
 
 def test_tree_reads_across_words(spark):
     trained = ["red fox ran home", "red fox sat", "blue owl sat", None, "a red fox"] * 4
-    asked = ["red fox sat", "fox sat red", "new red owl"]
+    asked = ["red fox sat", "fox sat red", "new red owl", "жук 文"]
     rows = suffix_tree.score_texts(documents(spark, trained + asked), F.col("doc_id") >= len(trained)).orderBy("id").collect()
     scores = [r.score for r in rows[len(trained):]]
     assert scores == pytest.approx([tree_score(trained, t) for t in asked])
