@@ -41,6 +41,7 @@ SMOOTHING = 2.0
 BLOCK_BYTES = 8_000_000
 #: Text whose runs one task judges, about.
 TASK_BYTES = 8_000_000
+PIECE_BYTES = 1_000_000
 DRAWERS = 1 << 14
 #: Stands before and after each text; no word has it.
 EDGE = b"\n"
@@ -76,18 +77,28 @@ def shortened(runs: np.ndarray, length: int, depth: int = DEPTH) -> np.ndarray:
     return (runs >> 8 * (depth + 1 - length) << 8) | (runs & 255)
 
 
+def counted(numbers: np.ndarray, trained: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different runs in order, and how often each stands at a ``trained`` place."""
+    # Sorting plain numbers is many times faster than finding the order of their places.
+    both = np.sort((numbers << 1) | trained)
+    runs = both >> 1
+    starts = np.flatnonzero(np.concatenate(([True], runs[1:] != runs[:-1])))
+    return runs[starts], np.add.reduceat(both & 1, starts)
+
+
 def next_chances(runs: np.ndarray, n: np.ndarray, before: np.ndarray, shortest: int, depth: int = DEPTH) -> np.ndarray:
     """Chance of each run's last byte after the others, which are its context.
 
     ``n`` tells how often training texts have each run, ``before`` the chance
-    after the nearest ``shortest - 1`` bytes. ``runs`` are different and in
-    order, and all those with the same nearest ``shortest`` bytes are there.
+    after the nearest ``shortest - 1`` bytes. ``runs`` are different, and all
+    those with the same nearest ``shortest`` bytes are there.
     """
     chance = before
     for length in range(shortest, depth + 1):
-        short, first, run = np.unique(shortened(runs, length, depth), return_index=True, return_inverse=True)
-        _, owner = np.unique(short >> 8, return_inverse=True)
-        count, shorter = np.bincount(run, n), chance[first]
+        run, short = pd.factorize(shortened(runs, length, depth))
+        owner, _ = pd.factorize(short >> 8)
+        count, shorter = np.bincount(run, n, len(short)), np.empty(len(short))
+        shorter[run] = chance
         total = np.bincount(owner, count)[owner]
         share = np.where(count > 0, count / np.maximum(total, 1), shorter)
         state = (np.bincount(owner, count * np.log(share / shorter)) >= LEAST_GAIN) | (length == 0)
@@ -95,38 +106,29 @@ def next_chances(runs: np.ndarray, n: np.ndarray, before: np.ndarray, shortest:
     return chance
 
 
-class Block:
-    """The different runs and words of some texts, in order of their drawers, and where they stand.
+def different_words(texts: list[list[bytes]]) -> tuple[np.ndarray, pa.Array]:
+    """The different words in order, and which of them stands at each place."""
+    coded = pa.array([w for words in texts for w in words], pa.binary()).dictionary_encode()
+    order = pc.array_sort_indices(coded.dictionary)
+    place = np.empty(len(order), dtype=np.int64)
+    place[order.to_numpy()] = np.arange(len(order))
+    return place[coded.indices.to_numpy()], coded.dictionary.take(order)
+
+
+def _dealt(drawers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order by drawer, and where each drawer starts and the last one ends in it."""
+    drawers = drawers.astype(np.uint16)
+    order = np.argsort(drawers, kind="stable")
+    return order, np.searchsorted(drawers[order], np.arange(DRAWERS + 1)).astype(np.int32)
 
-    The same texts give the same order, however they are sorted.
-    """
 
-    def __init__(self, texts: pa.ChunkedArray):
-        split = [split_words(t) for t in texts.to_pylist()]
-        numbers, self.sizes = byte_runs(split)
-        runs, at = np.unique(numbers, return_inverse=True)
-        nearest = (runs >> 8 * (DEPTH - SHORT)).astype(np.uint64)
-        drawers = (nearest * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - DRAWERS.bit_length() + 1)
-        order, self.run_at, self.run_ends = self._dealt(drawers, at)
-        self.runs = runs[order]
-
-        self.word_sizes = np.array([len(words) for words in split], dtype=np.int64)
-        coded = pa.array([w for words in split for w in words], pa.binary()).dictionary_encode()
-        sort = pc.array_sort_indices(coded.dictionary).to_numpy()
-        place = np.empty(len(sort), dtype=np.int64)
-        place[sort] = np.arange(len(sort))
-        words = coded.dictionary.take(pa.array(sort))
-        drawers = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) % DRAWERS
-        order, self.word_at, self.word_ends = self._dealt(drawers, place[coded.indices.to_numpy()])
-        self.words = words.take(pa.array(order))
-
-    @staticmethod
-    def _dealt(drawers: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        drawers = drawers.astype(np.uint16)
-        order = np.argsort(drawers, kind="stable")
-        place = np.empty(len(order), dtype=np.int64)
-        place[order] = np.arange(len(order))
-        return order, place[at], np.searchsorted(drawers[order], np.arange(DRAWERS + 1)).astype(np.int32)
+def dealt_runs(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    nearest = (runs >> 8 * (DEPTH - SHORT)).astype(np.uint64)
+    return _dealt((nearest * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48) & np.uint64(DRAWERS - 1))
+
+
+def dealt_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return _dealt(pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) % DRAWERS)
 
 
 def _lists(ends: np.ndarray, values: np.ndarray | pa.Array, kind: pa.DataType) -> pa.Array:
@@ -143,25 +145,37 @@ def _ends(table: pa.Table, column: str) -> np.ndarray:
 
 def _short_runs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in parts:
-        if part.num_rows:
-            numbers, sizes = byte_runs([split_words(t) for t in part["text"].to_pylist()], SHORT)
-            trained = np.repeat(~part["held_out"].to_numpy(zero_copy_only=False), sizes)
-            runs, at = np.unique(numbers, return_inverse=True)
-            yield pa.RecordBatch.from_pydict({"run": runs, "n": np.bincount(at, trained).astype(np.int64)})
+        ends = np.cumsum(pc.fill_null(pc.binary_length(part["text"]), 0).to_numpy().astype(np.int64))
+        # Texts are counted a few at a time, so that memory doesn't depend on the size of a batch.
+        for piece in np.split(np.arange(len(ends)), np.flatnonzero(np.diff(ends // PIECE_BYTES)) + 1):
+            if len(piece):
+                docs = part.slice(piece[0], len(piece))
+                numbers, sizes = byte_runs([split_words(t) for t in docs["text"].to_pylist()], SHORT)
+                runs, n = counted(numbers, np.repeat(~docs["held_out"].to_numpy(zero_copy_only=False), sizes))
+                yield pa.RecordBatch.from_pydict({"run": runs, "n": n})
 
 
 def _asked(docs: pa.Table) -> pa.Table:
-    """A block's different words and runs by drawer, with how often its training texts have them."""
-    block, trained = Block(docs["text"]), ~docs["held_out"].to_numpy()
-    run_n = np.bincount(block.run_at, np.repeat(trained, block.sizes), len(block.runs))
-    word_n = np.bincount(block.word_at, np.repeat(trained, block.word_sizes), len(block.words))
+    """A block's different words and runs by drawer, with how often its training texts have them.
+
+    The same texts give the same order, however they are sorted.
+    """
+    texts, trained = [split_words(t) for t in docs["text"].to_pylist()], ~docs["held_out"].to_numpy()
+    numbers, sizes = byte_runs(texts)
+    runs, run_n = counted(numbers, np.repeat(trained, sizes))
+    order, run_ends = dealt_runs(runs)
+    runs, run_n = runs[order], run_n[order].astype(np.int32)
+    at, words = different_words(texts)
+    word_n = np.bincount(at, np.repeat(trained, [len(t) for t in texts]), len(words)).astype(np.int32)
+    order, word_ends = dealt_words(words)
+    words, word_n = words.take(pa.array(order)), word_n[order]
     asked = pa.table({
         "block": pa.array(np.full(DRAWERS, docs["block"][0].as_py()), pa.int32()),
         "drawer": pa.array(np.arange(DRAWERS), pa.int32()),
-        "runs": _lists(block.run_ends, block.runs, pa.int64()), "run_n": _lists(block.run_ends, run_n.astype(np.int32), pa.int32()),
-        "words": _lists(block.word_ends, block.words, pa.binary()), "word_n": _lists(block.word_ends, word_n.astype(np.int32), pa.int32()),
+        "runs": _lists(run_ends, runs, pa.int64()), "run_n": _lists(run_ends, run_n, pa.int32()),
+        "words": _lists(word_ends, words, pa.binary()), "word_n": _lists(word_ends, word_n, pa.int32()),
     })
-    return asked.filter(pa.array((np.diff(block.run_ends) > 0) | (np.diff(block.word_ends) > 0)))
+    return asked.filter(pa.array((np.diff(run_ends) > 0) | (np.diff(word_ends) > 0)))
 
 
 def _judged(short: np.ndarray, short_chances: np.ndarray):
@@ -171,7 +185,7 @@ def _judged(short: np.ndarray, short_chances: np.ndarray):
     """
 
     def judge(asked: pa.Table) -> pa.Table:
-        runs, at = np.unique(_flat(asked, "runs").to_numpy(), return_inverse=True)
+        at, runs = pd.factorize(_flat(asked, "runs").to_numpy(), sort=True)
         before = short_chances[np.searchsorted(short, shortened(runs, SHORT))]
         chance = next_chances(runs, np.bincount(at, _flat(asked, "run_n").to_numpy(), len(runs)), before, SHORT + 1)
         words = _flat(asked, "words").dictionary_encode()
@@ -194,15 +208,21 @@ def _text_scores(docs: pa.Table, answers: pa.Table) -> pa.Table:
     if not docs.num_rows:
         row = {"id": [None], "held_out": [None], "words": [None], "known": [int(counts.sum())], "base": [None], "score": [None]}
         return pa.table({c: pa.array(v, t) for (c, v), t in zip(row.items(), [docs["id"].type, pa.bool_(), *[pa.int64()] * 2, *[pa.float64()] * 2])})
-    block = Block(docs["text"])
-    owner = np.repeat(np.arange(docs.num_rows), block.word_sizes)
-    found = counts[block.word_at]
-    chances = _flat(answers, "chances").to_numpy().astype(np.float64)[block.run_at]
+    texts = [split_words(t) for t in docs["text"].to_pylist()]
+    numbers, sizes = byte_runs(texts)
+    at, runs = pd.factorize(numbers, sort=True)
+    chances = np.empty(len(runs))
+    chances[dealt_runs(runs)[0]] = _flat(answers, "chances").to_numpy()
+    scores = np.add.reduceat(chances[at], np.cumsum(sizes) - sizes)
+
+    at, words = different_words(texts)
+    found, n_words = np.empty(len(words)), np.array([len(t) for t in texts], dtype=np.int64)
+    found[dealt_words(words)[0]] = counts
+    found, owner = found[at], np.repeat(np.arange(len(texts)), n_words)
     return pa.table({
-        "id": docs["id"], "held_out": docs["held_out"], "words": block.word_sizes,
-        "known": np.bincount(owner, found > 0, docs.num_rows).astype(np.int64),
-        "base": np.bincount(owner, np.log10(found + 1.0), docs.num_rows),
-        "score": np.add.reduceat(chances, np.cumsum(block.sizes) - block.sizes),
+        "id": docs["id"], "held_out": docs["held_out"], "words": n_words,
+        "known": np.bincount(owner, found > 0, len(texts)).astype(np.int64),
+        "base": np.bincount(owner, np.log10(found + 1.0), len(texts)), "score": scores,
     })
 
 
