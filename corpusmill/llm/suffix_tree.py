@@ -7,13 +7,12 @@ state of its own only if its next bytes differ enough from those of the shorter
 context (a likelihood-ratio test). A state's distribution is smoothed with that
 of the next shorter state, down to equal chances for all bytes.
 
-A context with its next byte (a run) fits into one number. Documents are dealt
-into blocks of about ``BLOCK_BYTES``, and each block asks once for its different
-words and runs, packed into arrays by drawer. Runs whose contexts end alike lie
-in the same drawer, so one task sees all that the test and the smoothing of
-longer contexts need. The answers then meet the block's texts again. Only the
-shortest contexts are known everywhere: there can't be more than 256 ** 3 runs
-of them.
+A context with its next byte (a run) fits into one number. Texts are stored in
+packed blocks of about ``BLOCK_BYTES``, and each block asks once for its
+different words and runs. Runs with the same nearest bytes of context go as one
+row, so one task sees all that the test and the smoothing of longer contexts
+need. The answers then meet the block's texts again. Only the shortest contexts
+are known everywhere: there can't be more than 256 ** 3 runs of them.
 
 Odd input: null and empty texts consist of the end mark. A null id counts as
 training text if ``held_out`` is null for it. Without training texts all bytes
@@ -41,8 +40,8 @@ SMOOTHING = 2.0
 BLOCK_BYTES = 8_000_000
 #: Text whose runs one task judges, about.
 TASK_BYTES = 8_000_000
-PIECE_BYTES = 1_000_000
-DRAWERS = 1 << 14
+#: Words of a block are asked for in so many rows.
+WORD_ROWS = 1 << 11
 #: Stands before and after each text; no word has it.
 EDGE = b"\n"
 
@@ -115,114 +114,146 @@ def different_words(texts: list[list[bytes]]) -> tuple[np.ndarray, pa.Array]:
     return place[coded.indices.to_numpy()], coded.dictionary.take(order)
 
 
-def _dealt(drawers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order by drawer, and where each drawer starts and the last one ends in it."""
-    drawers = drawers.astype(np.uint16)
-    order = np.argsort(drawers, kind="stable")
-    return order, np.searchsorted(drawers[order], np.arange(DRAWERS + 1)).astype(np.int32)
+def dealt_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """An order of words by hash, and where each row of them starts and the last one ends in it."""
+    rows = (pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) % WORD_ROWS).astype(np.uint16)
+    order = np.argsort(rows, kind="stable")
+    return order, np.searchsorted(rows[order], np.arange(WORD_ROWS + 1))
 
 
-def dealt_runs(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    nearest = (runs >> 8 * (DEPTH - SHORT)).astype(np.uint64)
-    return _dealt((nearest * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48) & np.uint64(DRAWERS - 1))
+def _lists(ends: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
 
-def dealt_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return _dealt(pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) % DRAWERS)
+def _flat(table: pa.Table, column: str) -> np.ndarray:
+    return pa.concat_arrays([chunk.flatten() for chunk in table[column].chunks]).to_numpy()
+
 
+def _packed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of documents; their words have one space between them and texts one end mark."""
+    docs, size, kind = [], 0, pa.null()
 
-def _lists(ends: np.ndarray, values: np.ndarray | pa.Array, kind: pa.DataType) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, kind) if isinstance(values, np.ndarray) else values)
+    def block() -> pa.RecordBatch:
+        ids, held_out, bodies = zip(*docs)
+        text = EDGE.join(bodies)
+        return pa.RecordBatch.from_pydict({
+            "ids": pa.array([ids], pa.list_(kind)), "held_out": pa.array([held_out], pa.list_(pa.bool_())),
+            "size": [len(text)], "texts": [pa.compress(text, "zstd", asbytes=True)],
+        })
 
+    for part in parts:
+        kind = part["id"].type
+        for doc_id, text, held_out in zip(part["id"].to_pylist(), part["text"], part["held_out"].to_pylist()):
+            docs.append((doc_id, held_out, b" ".join(split_words(text.as_py()))))
+            size += len(docs[-1][2]) + 1
+            if size >= BLOCK_BYTES:
+                yield block()
+                docs, size = [], 0
+    if docs:
+        yield block()
 
-def _flat(table: pa.Table, column: str) -> pa.Array:
-    return pa.concat_arrays([chunk.flatten() for chunk in table[column].chunks])
 
+def _texts(texts: pa.Scalar, size: pa.Scalar) -> list[list[bytes]]:
+    return [body.split() for body in pa.decompress(texts.as_py(), size.as_py(), "zstd", asbytes=True).split(EDGE)]
 
-def _ends(table: pa.Table, column: str) -> np.ndarray:
-    return np.concatenate(([0], np.cumsum(pc.list_value_length(table[column]).to_numpy())))
 
+def _short_runs(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in blocks:
+        for held_out, size, texts in zip(part["held_out"], part["size"], part["texts"]):
+            numbers, sizes = byte_runs(_texts(texts, size), SHORT)
+            runs, n = counted(numbers, np.repeat(~np.array(held_out.as_py()), sizes))
+            yield pa.RecordBatch.from_pydict({"run": runs, "n": n})
 
-def _short_runs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in parts:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(part["text"]), 0).to_numpy().astype(np.int64))
-        # Texts are counted a few at a time, so that memory doesn't depend on the size of a batch.
-        for piece in np.split(np.arange(len(ends)), np.flatnonzero(np.diff(ends // PIECE_BYTES)) + 1):
-            if len(piece):
-                docs = part.slice(piece[0], len(piece))
-                numbers, sizes = byte_runs([split_words(t) for t in docs["text"].to_pylist()], SHORT)
-                runs, n = counted(numbers, np.repeat(~docs["held_out"].to_numpy(zero_copy_only=False), sizes))
-                yield pa.RecordBatch.from_pydict({"run": runs, "n": n})
 
+def _by_nearest(runs: np.ndarray) -> np.ndarray:
+    """Where the nearest ``SHORT + 1`` bytes of context change in ordered runs, with both ends."""
+    nearest = runs >> 8 * (DEPTH - SHORT)
+    return np.concatenate(([0], np.flatnonzero(np.diff(nearest)) + 1, [len(runs)]))
 
-def _asked(docs: pa.Table) -> pa.Table:
-    """A block's different words and runs by drawer, with how often its training texts have them.
 
-    The same texts give the same order, however they are sorted.
+def _asked(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Different runs and words of each block, with how often its training texts have them.
+
+    ``part`` holds the nearest bytes of context of a row's runs, or a negative number for words.
     """
-    texts, trained = [split_words(t) for t in docs["text"].to_pylist()], ~docs["held_out"].to_numpy()
-    numbers, sizes = byte_runs(texts)
-    runs, run_n = counted(numbers, np.repeat(trained, sizes))
-    order, run_ends = dealt_runs(runs)
-    runs, run_n = runs[order], run_n[order].astype(np.int32)
-    at, words = different_words(texts)
-    word_n = np.bincount(at, np.repeat(trained, [len(t) for t in texts]), len(words)).astype(np.int32)
-    order, word_ends = dealt_words(words)
-    words, word_n = words.take(pa.array(order)), word_n[order]
-    asked = pa.table({
-        "block": pa.array(np.full(DRAWERS, docs["block"][0].as_py()), pa.int32()),
-        "drawer": pa.array(np.arange(DRAWERS), pa.int32()),
-        "runs": _lists(run_ends, runs, pa.int64()), "run_n": _lists(run_ends, run_n, pa.int32()),
-        "words": _lists(word_ends, words, pa.binary()), "word_n": _lists(word_ends, word_n, pa.int32()),
-    })
-    return asked.filter(pa.array((np.diff(run_ends) > 0) | (np.diff(word_ends) > 0)))
+    for part in blocks:
+        for block, held_out, size, packed in zip(part["block"], part["held_out"], part["size"], part["texts"]):
+            texts, trained = _texts(packed, size), ~np.array(held_out.as_py())
+            numbers, sizes = byte_runs(texts)
+            runs, n = counted(numbers, np.repeat(trained, sizes))
+            ends, rest = _by_nearest(runs), 8 * (DEPTH - SHORT)
+            yield pa.RecordBatch.from_pydict({
+                "block": np.full(len(ends) - 1, block.as_py()), "part": (runs[ends[:-1]] >> rest).astype(np.int32),
+                "runs": _lists(ends, (runs & (1 << rest) - 1).astype(np.uint32).view(np.int32)),
+                "words": pa.nulls(len(ends) - 1, pa.binary()), "n": _lists(ends, n.astype(np.int32)),
+            })
+            at, words = different_words(texts)
+            n = np.bincount(at, np.repeat(trained, [len(t) for t in texts]), len(words)).astype(np.int32)
+            order, ends = dealt_words(words)
+            words = words.take(pa.array(order)).to_pylist()
+            yield pa.RecordBatch.from_pydict({
+                "block": np.full(WORD_ROWS, block.as_py()), "part": np.arange(-WORD_ROWS, 0, dtype=np.int32),
+                "runs": pa.nulls(WORD_ROWS, pa.list_(pa.int32())),
+                "words": pa.array([EDGE.join(words[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.binary()), "n": _lists(ends, n[order]),
+            }).filter(pa.array(np.diff(ends) > 0))
 
 
 def _judged(short: np.ndarray, short_chances: np.ndarray):
     """Log10 chances of runs and counts of words, as each block asked for them.
 
-    A row without a block tells how many different words of training texts there are.
+    A row of block -1 tells how many different words of training texts there are.
     """
+    kinds = pa.schema({"block": pa.int64(), "part": pa.int32(), "chances": pa.list_(pa.float32()), "counts": pa.list_(pa.int64())})
 
     def judge(asked: pa.Table) -> pa.Table:
-        at, runs = pd.factorize(_flat(asked, "runs").to_numpy(), sort=True)
-        before = short_chances[np.searchsorted(short, shortened(runs, SHORT))]
-        chance = next_chances(runs, np.bincount(at, _flat(asked, "run_n").to_numpy(), len(runs)), before, SHORT + 1)
-        words = _flat(asked, "words").dictionary_encode()
-        count = np.bincount(words.indices.to_numpy(), _flat(asked, "word_n").to_numpy(), len(words.dictionary)).astype(np.int64)
-        answers = pa.table({
-            "block": asked["block"], "drawer": asked["drawer"],
-            "chances": _lists(_ends(asked, "runs"), np.log10(chance).astype(np.float32)[at], pa.float32()),
-            "counts": _lists(_ends(asked, "words"), count[words.indices.to_numpy()], pa.int64()),
-        })
-        different = {"block": [-1], "drawer": [0], "chances": [[]], "counts": [[int((count > 0).sum())]]}
-        return pa.concat_tables([answers, pa.table(different, schema=answers.schema)])
+        answers = []
+        for column in ("runs", "words"):
+            rows = asked.filter(pc.is_valid(asked[column]))
+            if not rows.num_rows:
+                continue
+            lengths, n = pc.list_value_length(rows["n"]).to_numpy(), _flat(rows, "n")
+            found = {"block": rows["block"], "part": rows["part"]}
+            if column == "runs":
+                numbers = np.repeat(rows["part"].to_numpy().astype(np.int64), lengths) << 8 * (DEPTH - SHORT)
+                at, runs = pd.factorize(numbers | _flat(rows, "runs").view(np.uint32), sort=True)
+                before = short_chances[np.searchsorted(short, shortened(runs, SHORT))]
+                chance = next_chances(runs, np.bincount(at, n, len(runs)), before, SHORT + 1)
+                found["chances"] = _lists(np.concatenate(([0], np.cumsum(lengths))), np.log10(chance).astype(np.float32)[at])
+                found["counts"] = pa.nulls(len(lengths), kinds.field("counts").type)
+            else:
+                words = pa.array([w for row in rows["words"].to_pylist() for w in row.split(EDGE)], pa.binary()).dictionary_encode()
+                at = words.indices.to_numpy()
+                count = np.bincount(at, n, len(words.dictionary)).astype(np.int64)
+                found["chances"] = pa.nulls(len(lengths), kinds.field("chances").type)
+                found["counts"] = _lists(np.concatenate(([0], np.cumsum(lengths))), count[at])
+                different = {"block": [-1], "part": [0], "chances": [None], "counts": [[int((count > 0).sum())]]}
+                answers.append(pa.table(different, schema=kinds))
+            answers.append(pa.table(found, schema=kinds))
+        return pa.concat_tables(answers)
 
     return judge
 
 
-def _text_scores(docs: pa.Table, answers: pa.Table) -> pa.Table:
+def _text_scores(blocks: pa.Table, answers: pa.Table) -> pa.Table:
     """Sums over each text's words and bytes."""
-    answers = answers.sort_by("drawer")
-    counts = _flat(answers, "counts").to_numpy()
-    if not docs.num_rows:
-        row = {"id": [None], "held_out": [None], "words": [None], "known": [int(counts.sum())], "base": [None], "score": [None]}
-        return pa.table({c: pa.array(v, t) for (c, v), t in zip(row.items(), [docs["id"].type, pa.bool_(), *[pa.int64()] * 2, *[pa.float64()] * 2])})
-    texts = [split_words(t) for t in docs["text"].to_pylist()]
+    answers = answers.sort_by("part")
+    counts, kind = _flat(answers, "counts"), blocks["ids"].type.value_type
+    if not blocks.num_rows:
+        row = {"id": None, "held_out": None, "words": None, "known": int(counts.sum()), "base": None, "score": None}
+        return pa.table({c: pa.array([v], t) for (c, v), t in zip(row.items(), [kind, pa.bool_(), *[pa.int64()] * 2, *[pa.float64()] * 2])})
+    texts = _texts(blocks["texts"][0], blocks["size"][0])
     numbers, sizes = byte_runs(texts)
-    at, runs = pd.factorize(numbers, sort=True)
-    chances = np.empty(len(runs))
-    chances[dealt_runs(runs)[0]] = _flat(answers, "chances").to_numpy()
-    scores = np.add.reduceat(chances[at], np.cumsum(sizes) - sizes)
+    at, _ = pd.factorize(numbers, sort=True)
+    scores = np.add.reduceat(_flat(answers, "chances").astype(np.float64)[at], np.cumsum(sizes) - sizes)
 
     at, words = different_words(texts)
     found, n_words = np.empty(len(words)), np.array([len(t) for t in texts], dtype=np.int64)
     found[dealt_words(words)[0]] = counts
     found, owner = found[at], np.repeat(np.arange(len(texts)), n_words)
     return pa.table({
-        "id": docs["id"], "held_out": docs["held_out"], "words": n_words,
+        "id": pa.array(blocks["ids"][0].as_py(), kind), "held_out": pa.array(blocks["held_out"][0].as_py(), pa.bool_()), "words": n_words,
         "known": np.bincount(owner, found > 0, len(texts)).astype(np.int64),
-        "base": np.bincount(owner, np.log10(found + 1.0), len(texts)), "score": scores,
+        "base": np.bincount(owner, np.log10(found + 1.0), len(texts)).astype(np.float64), "score": scores,
     })
 
 
@@ -236,21 +267,21 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", doc_id: s
     tree, those of unknown words too).
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    size = rows.agg(F.coalesce(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1), F.lit(0))).first()[0]
+    kind = dict(docs.dtypes)[doc_id]
+    blocks = rows.mapInArrow(_packed, f"ids array<{kind}>, held_out array<boolean>, size long, texts binary")
+    blocks = written(blocks.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
+    size = blocks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     # At most 256 ** 3 rows.
-    short = rows.select("text", "held_out").mapInArrow(_short_runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toPandas().sort_values("run")
+    short = blocks.mapInArrow(_short_runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toPandas().sort_values("run")
     runs = short["run"].to_numpy(dtype=np.int64)
     chances = next_chances(runs, short["n"].to_numpy(dtype=np.int64), np.full(len(runs), 1 / 256), 0, SHORT)
 
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(1 + size // BLOCK_BYTES)).cast("int"))
-    asked = rows.select("block", "text", "held_out").groupBy("block").applyInArrow(
-        _asked, "block int, drawer int, runs array<long>, run_n array<int>, words array<binary>, word_n array<int>"
-    )
-    answers = asked.groupBy(F.pmod("drawer", F.lit(1 + size // TASK_BYTES)).alias("task")).applyInArrow(
-        _judged(runs, chances), "block int, drawer int, chances array<float>, counts array<long>"
+    asked = blocks.mapInArrow(_asked, "block long, part int, runs array<int>, words binary, n array<int>")
+    answers = asked.groupBy(F.pmod(F.xxhash64("part"), F.lit(1 + size // TASK_BYTES)).alias("task")).applyInArrow(
+        _judged(runs, chances), "block long, part int, chances array<float>, counts array<long>"
     )
-    summed = written(rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _text_scores, f"id {dict(docs.dtypes)[doc_id]}, held_out boolean, words long, known long, base double, score double"
+    summed = written(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _text_scores, f"id {kind}, held_out boolean, words long, known long, base double, score double"
     ), "text-scores")
     trained = ~F.col("held_out")
     texts, tokens, different = summed.agg(
