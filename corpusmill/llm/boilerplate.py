@@ -36,16 +36,16 @@ def _line_key(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, text: str, site: str, doc_id: str) -> DataFrame:
-    """A row for each different line of a document."""
+    """A row for each line with a word, with its place ``at`` in its document."""
     return (
         docs.select(
             # Null ids sort after all others.
             F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_key")).alias("doc"),
             F.coalesce(F.concat(F.lit("site "), F.col(site).cast("string")), F.lit("none")).alias("site"),
-            F.explode(F.array_distinct(F.split(text, "\n", -1))).alias("line"),
+            F.posexplode(F.split(text, "\n", -1)).alias("at", "line"),
         )
         .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
-        .select("doc", "site", _line_key(F.col("line")).alias("line_key"))
+        .select("doc", "site", "at", _line_key(F.col("line")).alias("line_key"))
     )
 
 
@@ -79,18 +79,19 @@ def drop_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, text: str = "
     removed = (
         lines.join(shared, "line_key")
         .where(F.col("doc") != F.col("keeper"))
-        .groupBy("doc").agg(F.collect_set("line_key").alias("gone"))
+        .groupBy("doc").agg(F.collect_set("at").alias("gone"))
         .select(F.col("doc.id").alias("gone_id"), F.col("doc.text_key").alias("gone_key"), "gone")
     )
     whole = packed(docs, doc=F.col(doc_id), text_key=F.xxhash64(text), text=F.col(text))
     joined = whole.join(removed, F.col("doc").eqNullSafe(F.col("gone_id")) & (F.col("text_key") == F.col("gone_key")), "left")
-    parts = F.split("text", "\n", -1)
-    left = F.filter(parts, lambda line: ~F.array_contains(F.col("gone"), _line_key(line)))
-    changed = joined.withColumn("left", F.when(F.col("gone").isNotNull(), left))
+    # Lines are picked by place: the time for a text grows with its lines, not with their square.
+    split = joined.withColumn("parts", F.when(F.col("gone").isNotNull(), F.split("text", "\n", -1)))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), "gone")
+    changed = split.withColumn("left", F.when(F.col("gone").isNotNull(), F.transform(kept, lambda at: F.get("parts", at))))
     return unpacked(
         changed, docs.columns,
         **{
             text: F.when(F.col("left").isNull(), F.col("text")).otherwise(F.array_join("left", "\n")),
-            "removed_lines": F.coalesce(F.size(parts) - F.size("left"), F.lit(0)).cast("long"),
+            "removed_lines": F.coalesce(F.array_size("gone"), F.lit(0)).cast("long"),
         },
     )
