@@ -204,6 +204,14 @@ def test_generated_requests_are_chunked_consistently(spark):
     assert [r.id for r in small if r.request_id == 2] == list(range(7))
 
 
+def test_chunks_of_generated_points_are_spread_over_tasks(spark, scratch_dir):
+    reqs = spark.createDataFrame([(r, 400, 2, 0.5, 9) for r in range(4)],
+                                 "request_id BIGINT, n_points BIGINT, dim INT, shift DOUBLE, seed BIGINT")
+    generate_request_points(reqs, chunk_rows=20).write.parquet(f"{scratch_dir}/points")
+    # A task writes a file; one task for all points would never finish a large request.
+    assert len(list(pathlib.Path(f"{scratch_dir}/points").glob("part-*"))) > 20
+
+
 def test_request_validation_statuses(spark, odd):
     val = R.request_validation(spark, odd)
     assert val.count() == R.read_table(spark, odd, "fit_requests").select("request_id").distinct().count()
