@@ -212,6 +212,17 @@ def test_chunks_of_generated_points_are_spread_over_tasks(spark, scratch_dir):
     assert len(list(pathlib.Path(f"{scratch_dir}/points").glob("part-*"))) > 20
 
 
+def test_points_are_stored_in_blocks_without_loss(spark, scratch_dir):
+    points = [(g, 1.0 if i % 3 else -1.0, [i / 50.0, float(g)]) for g in (1, 2) for i in range(60)] + [(1, None, [1.0, 1.0]), (1, 1.0, [None, 1.0])]
+    models = spark.createDataFrame([(g, g, 2, 4, 10.0, [0.0, 0.0]) for g in (1, 2)], MODEL_SCHEMA)
+    run = LR.train(spark, spark.createDataFrame(points, POINT_SCHEMA), models, 2, state_dir=f"{scratch_dir}/run")
+    stored = spark.read.parquet(next(str(p) for p in pathlib.Path(f"{scratch_dir}/run").glob("points-*")))
+    assert stored.count() < 60 and stored.agg(F.sum("n")).first()[0] == 122
+    for r in LR.final_weights(spark, run).collect():
+        own = [(y, x) for g, y, x in points if g == r.group_id and y is not None and None not in x]
+        assert r.w == pytest.approx(replay(np.array([x for _, x in own]), np.array([y for y, _ in own]), [0.0, 0.0], 4, 10.0)[-1][0])
+
+
 def test_request_validation_statuses(spark, odd):
     val = R.request_validation(spark, odd)
     assert val.count() == R.read_table(spark, odd, "fit_requests").select("request_id").distinct().count()
