@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from corpusmill.operators import words as W
 from corpusmill.plans import corpus as C
 from corpusmill.plans import corpus_sql as Q
 from tests.oracle import assert_same
@@ -91,3 +92,11 @@ def test_term_batches_match_single_pass(spark, monkeypatch):
     assert sorted(M.match_counts(lines, terms).collect()) == sorted(one)
     assert sorted(M.matching_pairs(lines, [t for t in terms if t[1] is not None], ["line_no"]).collect()) == sorted(pairs)
     assert {r.term_id: r.n_lines for r in one} == {0: 2, 1: 2, 2: 4, 3: 0, 4: 1, 5: 0}
+
+
+def test_bags_of_words_need_no_shuffle(spark):
+    texts = ["b a b", " a", "", "   ", None, "x\ty x  x"]
+    lines = spark.createDataFrame(list(enumerate(texts)), "id long, line string")
+    bags = W.line_term_counts(lines, ["id"])
+    assert [r.counts for r in bags.orderBy("id").collect()] == [{"a": 1, "b": 2}, {"": 1, "a": 1}, {"": 1}, {}, {}, {"x": 3, "y": 1}]
+    assert "Exchange" not in bags._jdf.queryExecution().executedPlan().toString()
