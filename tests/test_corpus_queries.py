@@ -100,3 +100,11 @@ def test_bags_of_words_need_no_shuffle(spark):
     bags = W.line_term_counts(lines, ["id"])
     assert [r.counts for r in bags.orderBy("id").collect()] == [{"a": 1, "b": 2}, {"": 1, "a": 1}, {"": 1}, {}, {}, {"x": 3, "y": 1}]
     assert "Exchange" not in bags._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_with_equal_keys_share_a_bag(spark):
+    lines = spark.createDataFrame([(1, "a b"), (1, "b"), (2, ""), (3, None), (3, "c")], "id long, line string")
+    bags = W.gathered_term_counts(lines, ["id"])
+    # Lines are shuffled, not their words.
+    assert bags._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {r.id: r.counts for r in bags.collect()} == {1: {"a": 1, "b": 2}, 2: {"": 1}, 3: {"c": 1}}
