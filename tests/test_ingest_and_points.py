@@ -97,3 +97,9 @@ def test_invalid_lines_are_quarantined_when_training(spark, sf0001, scratch_dir)
     files = P.point_files(spark, sf0001).where("delimiter = '\t' AND dim = 6").select("file_id")
     expected = P.point_line_rejects(spark, sf0001).join(files, "file_id", "left_semi")
     assert sorted(map(tuple, spark.read.parquet(path).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_a_point_line_is_split_once(spark, sf0001):
+    # Each use of the fields would otherwise repeat the split and the number checks.
+    plan = P.parse_point_lines(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[0].count("split(") == 1
