@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pathlib
+import uuid
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpusmill import workspace
 from corpusmill.functions.jrandom import java_random_doubles, random_start_weights
 from corpusmill.operators import logistic as LR
 from corpusmill.plans import points as P
@@ -263,3 +265,10 @@ def test_tab_training_prints_its_weights(spark, sf0001, capsys):
         own = points[points.file_id == file_id]
         expected = replay(np.array(own.x.tolist()), own.y.to_numpy(), SEED42_START, 3, 1.0)[-1][0]
         assert weights.tolist() == pytest.approx(expected, rel=1e-9) and str(weights.tolist()) in printed
+
+
+def test_rows_are_stored_by_the_first_call(spark):
+    key = uuid.uuid4().hex
+    first = workspace.stored_once(spark, "rows", key, spark.range(3))
+    again = workspace.stored_once(spark, "rows", key, spark.range(3).where(F.raise_error(F.lit("worked out again")).isNotNull()))
+    assert sorted(r.id for r in first.collect()) == sorted(r.id for r in again.collect()) == [0, 1, 2]
