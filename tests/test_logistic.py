@@ -272,3 +272,8 @@ def test_rows_are_stored_by_the_first_call(spark):
     first = workspace.stored_once(spark, "rows", key, spark.range(3))
     again = workspace.stored_once(spark, "rows", key, spark.range(3).where(F.raise_error(F.lit("worked out again")).isNotNull()))
     assert sorted(r.id for r in first.collect()) == sorted(r.id for r in again.collect()) == [0, 1, 2]
+
+
+@pytest.mark.parametrize("job", [R.confusion_counts])
+def test_evaluations_do_not_parse_the_lines_again(spark, sf0001, job):
+    assert not [name for name in job(spark, sf0001).inputFiles() if "point_lines" in name]
