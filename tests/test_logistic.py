@@ -274,6 +274,6 @@ def test_rows_are_stored_by_the_first_call(spark):
     assert sorted(r.id for r in first.collect()) == sorted(r.id for r in again.collect()) == [0, 1, 2]
 
 
-@pytest.mark.parametrize("job", [R.confusion_counts, R.training_accuracy])
+@pytest.mark.parametrize("job", [R.confusion_counts, R.training_accuracy, R.request_report])
 def test_evaluations_do_not_parse_the_lines_again(spark, sf0001, job):
     assert not [name for name in job(spark, sf0001).inputFiles() if "point_lines" in name]
