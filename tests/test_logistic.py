@@ -277,3 +277,15 @@ def test_rows_are_stored_by_the_first_call(spark):
 @pytest.mark.parametrize("job", [R.confusion_counts, R.training_accuracy, R.request_report])
 def test_evaluations_do_not_parse_the_lines_again(spark, sf0001, job):
     assert not [name for name in job(spark, sf0001).inputFiles() if "point_lines" in name]
+
+
+def test_models_leave_out_the_fold_that_they_hold_out(spark, scratch_dir):
+    points = [(1, i % 3, 1.0 if i % 4 else -1.0, [i / 10.0, 1.0]) for i in range(30)]
+    models = [(k, 1, None if k == 3 else k, 2, 4, 10.0, [0.0, 0.0]) for k in range(4)]
+    run = LR.train(spark, spark.createDataFrame(points, POINT_SCHEMA.replace("y", "fold INT, y", 1)),
+                   spark.createDataFrame(models, MODEL_SCHEMA.replace("dim", "held_out INT, dim")), 2, state_dir=f"{scratch_dir}/run")
+    stored = spark.read.parquet(next(str(p) for p in pathlib.Path(f"{scratch_dir}/run").glob("points-*")))
+    assert stored.agg(F.sum("n")).first()[0] == 30  # not a copy for each model
+    for r in LR.final_weights(spark, run).collect():
+        own = [(y, x) for _, fold, y, x in points if fold != r.held_out]
+        assert r.w == pytest.approx(replay(np.array([x for _, x in own]), np.array([y for y, _ in own]), [0.0, 0.0], 4, 10.0)[-1][0])
