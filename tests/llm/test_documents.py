@@ -259,6 +259,16 @@ def test_byte_runs_equal_brute_force():
         assert runs.tolist() == expected and sizes.tolist() == [len(b" ".join(words)) + 1 for words in texts]
 
 
+def test_compressed_runs_come_back_and_are_small():
+    text = [str(i * i % 9973).encode() for i in range(40_000)]
+    runs, n = suffix_tree.counted(suffix_tree.byte_runs([text])[0], np.ones(sum(map(len, text)) + len(text), dtype=bool))
+    data = suffix_tree.shrunk_runs(runs), suffix_tree.shrunk(n)
+    assert (suffix_tree.restored_runs(data[0]) == runs).all()
+    assert (suffix_tree.restored(data[1], np.int64) == n).all()
+    assert sum(map(len, data)) < 3 * len(runs)
+    assert len(suffix_tree.restored_runs(suffix_tree.shrunk_runs(runs[:0]))) == 0
+
+
 def tree_score(trained, text):
     """Log10 chance of the bytes of ``text``, context by context."""
     from math import log, log10
