@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from corpusmill.operators import lines
 from corpusmill.operators import words as W
 from corpusmill.plans import corpus as C
 from corpusmill.plans import corpus_sql as Q
@@ -54,6 +55,17 @@ def test_line_term_counts_flat(spark, request, which):
     assert_same(flat, tables, Q.LINE_TERM_COUNTS_FLAT)
 
 
+def test_more_lines_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(lines, "LINES_PER_TASK", 100)
+    now = F.timestamp_seconds(F.lit(0))
+    delivered = spark.range(2000).select(
+        (F.col("id") % 3).alias("file_id"), F.col("id").alias("line_no"), F.lit("a").alias("line"), now.alias("written_at"), now.alias("ingested_at")
+    )
+    current = lines.current_lines(delivered)
+    assert current.rdd.getNumPartitions() == 21
+    assert current.count() == 2000
+
+
 def test_reports_are_printed(spark, sf001, capsys):
     counts = {r.needle: r.n_lines for r in C.lines_with_a_and_b(spark, sf001).collect()}
     assert f"Lines with a: {counts['a']}, Lines with b: {counts['b']}" in capsys.readouterr().out
