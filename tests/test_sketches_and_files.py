@@ -103,6 +103,15 @@ def test_text_folder_line_breaks(spark, scratch_dir):
     assert read_lines(spark, folder).count() == 8
 
 
+def test_text_saved_in_parts_is_one_file(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "texts")
+    spark.range(0, 100, 1, 4).select(F.col("id").cast("string")).write.text(f"{folder}/5.txt")
+    with open(os.path.join(folder, "6.txt"), "w") as f:
+        f.write("0\n1\n")
+    rows = sorted(tuple(r) for r in read_text_folder(spark, folder).collect())
+    assert rows == [(5, i, str(i)) for i in range(100)] + [(6, i, str(i)) for i in range(2)]
+
+
 def test_text_folder_large_file_split(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "big")
     os.makedirs(folder)
