@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -48,6 +49,25 @@ def test_bpe_equals_the_library_and_decodes(spark, vocabularies):
     assert bpe.encode(documents(spark, []), path).count() == 0
 
 
+def test_bpe_decodes_without_a_python_process(spark, vocabularies, capsys):
+    path = os.path.join(vocabularies, "word_bpe_49k.json")
+    ids = spark.range(1).selectExpr("id", "cast(null as array<int>) AS token_ids")
+    decoded = bpe.decode(ids, path)
+    decoded.explain()
+    assert "InArrow" not in capsys.readouterr().out
+    assert decoded.collect()[0].decoded == ""
+
+
+def test_bpe_forgets_words_without_losing_those_in_hand(vocabularies, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 4)
+    coder = bpe.TextCoder(bpe.read_vocabulary(os.path.join(vocabularies, "word_bpe_49k.json")))
+    first = coder.encode(pa.array(["one two three four five six"])).to_pylist()[0]
+    again = coder.encode(pa.array(["one two three four five six <|endoftext|>one"])).to_pylist()[0]
+    assert again[:len(first)] == first and again[-1] == first[0]
+    coder.encode(pa.array(["seven"]))
+    assert set(coder.pieces) == {"", "seven"}
+
+
 def test_shared_lines_stay_once(spark):
     shared = "Subscribe to our letter"
     texts = [f"own {i}\n{shared}\n" for i in range(6)] + ["on few\nsites", "on few\nother", None, ""]
